@@ -35,9 +35,13 @@ def keep_first(
     keys: Sequence[str],
     order: Sequence[Column | str],
     columns: Sequence[str] | None = None,
+    *,
+    last: bool = False,
 ) -> DataFrame:
     """One row per distinct ``keys`` (nulls form one group): the row smallest in ``order``.
 
+    With ``last`` the row largest in ``order`` is kept instead.
+
     ``order`` items are column names (ascending, nulls first) or expressions
     from :func:`order_key`. ``columns`` lists the output columns (default: all
     columns of ``df``); key columns keep their position.
@@ -48,6 +52,7 @@ def keep_first(
         F.col(o).alias(f"__ord{i}") if isinstance(o, str) else o.alias(f"__ord{i}") for i, o in enumerate(order)
     ]
     payload = [F.col(c).alias(f"__val_{c}") for c in columns if c not in keys]
-    best = F.min(F.struct(*order_fields, *payload)).alias("__best")
+    pick = F.max if last else F.min
+    best = pick(F.struct(*order_fields, *payload)).alias("__best")
     picked = df.groupBy(*keys).agg(best)
     return picked.select(*[F.col(c) if c in keys else F.col(f"__best.__val_{c}").alias(c) for c in columns])

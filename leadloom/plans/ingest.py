@@ -79,23 +79,26 @@ def companies(attributed: DataFrame) -> DataFrame:
     return company_winners(attributed).select(*COMPANY_COLUMNS)
 
 
-def contacts(attributed: DataFrame, winners: DataFrame | None = None) -> DataFrame:
+def contacts(attributed: DataFrame, winners: DataFrame | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
     """The contacts fact table.
 
     First attributed row per ``profileLink`` (nulls one group), minus the rows
     that are themselves the winning row of a company; ``companyId`` is always
     null. A company whose first row was incomplete, or that reacted under a
-    second link, therefore stays a contact.
+    second link, therefore stays a contact. ``extra`` attributed columns of the
+    winning row (such as ``postUrl``) are appended to the output.
     """
     winners = company_winners(attributed) if winners is None else winners
-    first = keep_first(attributed, ["profileLink"], ORDER, [*ORD_COLUMNS, *CONTACT_COLUMNS[:-1]])
+    kept = [*ORD_COLUMNS, *CONTACT_COLUMNS[:-1], *[c for c in extra if c not in CONTACT_COLUMNS]]
+    first = keep_first(attributed, ["profileLink"], ORDER, kept)
     taken = winners.select(*[F.col(c).alias(f"__w_{c}") for c in ORD_COLUMNS])
     cond = None
     for c in ORD_COLUMNS:
         term = first[c].eqNullSafe(taken[f"__w_{c}"])
         cond = term if cond is None else cond & term
     people = first.join(taken, cond, "left_anti")
-    return people.select(*CONTACT_COLUMNS[:-1], F.lit(None).cast("string").alias("companyId"))
+    extras = [c for c in extra if c not in CONTACT_COLUMNS]
+    return people.select(*CONTACT_COLUMNS[:-1], F.lit(None).cast("string").alias("companyId"), *extras)
 
 
 def posts(attributed: DataFrame) -> DataFrame:
