@@ -79,3 +79,17 @@ class Warehouse:
             .partitionBy(LOAD_COLUMN)
             .parquet(self.path(table))
         )
+
+    def read_all(self, table: str) -> DataFrame:
+        """Stored rows with their ``load_id``."""
+        return self.spark.read.schema(self._schema(table)).parquet(self.path(table))
+
+    def replace(self, table: str, df: DataFrame) -> None:
+        """Rewrite ``table`` with ``df`` (stored columns plus ``load_id``), keeping its load partitions.
+
+        ``df`` usually derives from the table itself, so it is checkpointed
+        first: the rewrite then reads the checkpoint, not the files it replaces.
+        """
+        cols = [*STORED_SCHEMAS[table].fieldNames(), LOAD_COLUMN]
+        staged = df.select(*cols).checkpoint()
+        staged.write.mode("overwrite").partitionBy(LOAD_COLUMN).parquet(self.path(table))
