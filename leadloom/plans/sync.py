@@ -235,10 +235,9 @@ def profile_urls_of(members: DataFrame) -> DataFrame:
 
 def duplicate_members_of(members: DataFrame) -> DataFrame:
     """Normalised profile URLs held by two or more distinct CRM contacts."""
-    url = lower_no_slash(crm.member_url(F.col("props")))
+    urls = members.select(crm.member_url(F.col("props")).alias("member_url"), "vid").where(F.col("member_url") != "")
     return (
-        members.select(url.alias("url"), "vid")
-        .where(F.col("url") != "")
+        urls.select(lower_no_slash("member_url").alias("url"), "vid")
         .groupBy("url")
         .agg(
             F.count_distinct("vid").alias("vids"),
