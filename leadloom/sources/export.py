@@ -18,6 +18,9 @@ CSV_OPTIONS = {
 }
 
 
+_NULL_MARK = "\u0000"
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Overwrite ``path`` with ``df`` as headed CSV.
 
@@ -32,5 +35,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read a CSV written by :func:`write_csv` back with every column as text."""
     schema = StructType([StructField(c, StringType()) for c in columns])
-    opts = dict(CSV_OPTIONS, emptyValue="", multiLine="true", enforceSchema="false")
+    # An unquoted empty field is null and a quoted one ("") is the empty
+    # string: the parser yields ``nullValue`` for the former and ``emptyValue``
+    # for the latter, so ``nullValue`` is set to a marker no text field holds.
+    opts = dict(CSV_OPTIONS, nullValue=_NULL_MARK, emptyValue="", multiLine="true", enforceSchema="false")
     return spark.read.options(**opts).schema(schema).csv(path)
