@@ -57,7 +57,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     spark = nodes.sparkSession
     if not spark.sparkContext.getCheckpointDir():
         scratch_dir(spark, "components")
-    e = _canonical(edges).checkpoint()
+    # Nodes ride along as self loops, so the inputs are computed once and
+    # every later step reads the checkpoint instead of the source tables.
+    graph = (
+        edges.select("a", "b")
+        .unionByName(nodes.select(F.col("node").alias("a"), F.col("node").alias("b")))
+        .distinct()
+        .checkpoint()
+    )
+    e = _canonical(graph).checkpoint()
     for _ in range(MAX_ROUNDS):
         e = _small_star(_large_star(e)).checkpoint()
         # Converged when the graph is a set of stars: no node is both a leaf
@@ -69,9 +77,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     else:
         raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
     labels = e.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
+    every_node = graph.select(F.col("a").alias("node")).unionByName(graph.select(F.col("b").alias("node"))).distinct()
     return (
-        nodes.select("node")
-        .distinct()
-        .join(labels, "node", "left")
+        every_node.join(labels, "node", "left")
         .select("node", F.coalesce("component", "node").alias("component"))
     )

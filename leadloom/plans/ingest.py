@@ -42,15 +42,28 @@ def clean_export(reactions: DataFrame) -> DataFrame:
     )
 
 
-def attribute(clean: DataFrame, links: DataFrame, platform: str = PLATFORM) -> DataFrame:
+def link_sheet(links: DataFrame, broadcast: bool | None = None) -> DataFrame:
+    """The sheet columns used for attribution, hinted for broadcast when small.
+
+    ``broadcast=None`` checks the size; ``True`` means the caller already
+    checked it (a stream checks once, not once per batch); ``False`` leaves
+    the join strategy to Spark.
+    """
+    sheet = links.select("link_ord", "link", F.col("post").alias("postName"), F.col("id").alias("postId"))
+    if broadcast is None:
+        return broadcast_if_small(sheet)
+    return F.broadcast(sheet) if broadcast else sheet
+
+
+def attribute(clean: DataFrame, links: DataFrame, platform: str = PLATFORM, sheet: DataFrame | None = None) -> DataFrame:
     """Left-join reactions to the link sheet on the exact post URL and tag the platform.
 
     A reaction matching k sheet rows yields k rows; none yields one row with
     null ``link_ord``, ``postName`` and ``postId``. The sheet is broadcast
-    only after its size is checked.
+    only after its size is checked (pass ``sheet`` from :func:`link_sheet`
+    to reuse one check).
     """
-    sheet = links.select("link_ord", "link", F.col("post").alias("postName"), F.col("id").alias("postId"))
-    sheet = broadcast_if_small(sheet)
+    sheet = link_sheet(links) if sheet is None else sheet
     joined = clean.join(sheet, clean["postUrl"] == sheet["link"], "left")
     cols = [c for c in clean.columns if c not in ("postName", "postId", "platform")]
     return joined.select(*cols, "link_ord", "postName", "postId", F.lit(platform).alias("platform"))
@@ -130,17 +143,19 @@ def run_ingest(
     warehouse: Warehouse,
     load_id: int,
     platform: str = PLATFORM,
+    sheet: DataFrame | None = None,
 ) -> DataFrame:
     """Append the unseen contacts, companies and posts of one export to ``warehouse``.
 
     Deltas are computed against the loads before ``load_id`` and written as
     load ``load_id`` (contacts, then companies, then posts), so re-running the
     same load after a failure rewrites it instead of appending twice. Returns
-    ``(table_name, rows_loaded)`` for the three tables, read back from the
-    written loads.
+    ``(table_name, rows_loaded)`` for the three tables, counted by the writes
+    themselves. The attributed export feeds all three tables, so it is
+    persisted (recomputable from its source if an executor is lost).
     """
     spark = reactions.sparkSession
-    attributed = attribute(clean_export(reactions), links, platform).persist(StorageLevel.MEMORY_AND_DISK)
+    attributed = attribute(clean_export(reactions), links, platform, sheet).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         winners = company_winners(attributed)
         deltas = {
@@ -148,11 +163,9 @@ def run_ingest(
             "companies": new_companies(winners.select(*COMPANY_COLUMNS), warehouse.read("companies", load_id)),
             "posts": new_posts(posts(attributed), warehouse.read("posts", load_id)),
         }
-        for table in warehouse.tables:
-            warehouse.append(table, deltas[table], load_id)
+        counts = [(table, warehouse.append(table, deltas[table], load_id)) for table in warehouse.tables]
     finally:
         attributed.unpersist()
-    counts = [(t, warehouse.read_load(t, load_id).count()) for t in warehouse.tables]
     return spark.createDataFrame(counts, "table_name string, rows_loaded bigint")
 
 

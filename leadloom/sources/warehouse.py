@@ -11,7 +11,7 @@ the rows of its partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -67,18 +67,24 @@ class Warehouse:
         df = self.spark.read.schema(self._schema(table)).parquet(self.path(table))
         return df.groupBy(LOAD_COLUMN).agg(F.count(F.lit(1)).alias("rows"))
 
-    def append(self, table: str, df: DataFrame, load_id: int) -> None:
-        """Write ``df`` as load ``load_id`` of ``table``, replacing an earlier attempt of the same load."""
+    def append(self, table: str, df: DataFrame, load_id: int) -> int:
+        """Write ``df`` as load ``load_id`` of ``table``, replacing an earlier attempt of the same load.
+
+        Returns the number of rows written, counted during the write.
+        """
         cols = STORED_SCHEMAS[table].fieldNames()
         out = df.select(*[F.col(c).cast("string").alias(c) for c in cols]).withColumn(
             LOAD_COLUMN, F.lit(load_id).cast("bigint")
         )
+        written = Observation(f"{table}_load_{load_id}")
         (
-            out.write.mode("overwrite")
+            out.observe(written, F.count(F.lit(1)).alias("rows"))
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(LOAD_COLUMN)
             .parquet(self.path(table))
         )
+        return int(written.get["rows"])
 
     def read_all(self, table: str) -> DataFrame:
         """Stored rows with their ``load_id``."""

@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadloom.plans.ingest import run_ingest
+from leadloom.plans.ingest import link_sheet, run_ingest
 from leadloom.sources.warehouse import LOAD_COLUMN, Warehouse
 from leadloom.streaming.landed import read_landed, run_per_batch
 
@@ -21,13 +21,15 @@ from leadloom.streaming.landed import read_landed, run_per_batch
 def ingest_batch(links: DataFrame, warehouse: Warehouse):
     """The ``foreachBatch`` handler: ingest each export in the batch, in ascending ``export_no``."""
 
+    sheet = link_sheet(links)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             exports = sorted(r[0] for r in batch.select("export_no").distinct().collect())
             for export_no in exports:
                 rows = batch.where(F.col("export_no") == F.lit(export_no))
-                run_ingest(rows, links, warehouse, load_id=int(export_no))
+                run_ingest(rows, links, warehouse, load_id=int(export_no), sheet=sheet)
         finally:
             batch.unpersist()
 
