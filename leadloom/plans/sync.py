@@ -20,6 +20,7 @@ from leadloom.functions.text import first_name, last_name, lower_no_slash
 from leadloom.functions.variant import json_text, unwrap_value
 from leadloom.operators.dedup import keep_first, order_key
 from leadloom.operators.delta import new_rows
+from leadloom.plans import sql as _sql
 from leadloom.sources import crm
 from leadloom.sources.schemas import CONTACT_COLUMNS, DELIVERY_LOG
 from leadloom.sources.tables import read_table
@@ -395,3 +396,83 @@ SELECT profileLink, count(*) AS created, min(attempted_at) AS first_created_at,
        max(attempted_at) AS last_created_at
 FROM push_log WHERE status = 201 GROUP BY profileLink HAVING count(*) >= 2
 """
+
+CRM_PAGE_ACCEPTANCE_SQL = _sql.CRM_CTES + """
+SELECT v.list_id,
+       count(*) FILTER (WHERE present AND usable) AS accepted_pages,
+       coalesce((SELECT count(*) FROM members m WHERE m.list_id = v.list_id), 0) AS members,
+       CASE WHEN bool_and(present AND usable) THEN NULL ELSE max(page_no) END AS stop_page,
+       CASE WHEN bool_and(present AND usable) THEN 'end'
+            WHEN NOT bool_and(present) THEN 'missing'
+            WHEN bool_or(status <> 200) THEN 'status' ELSE 'corrupt' END AS stop_reason,
+       bool_and(present AND usable) AS complete
+FROM visited v GROUP BY v.list_id
+"""
+
+CRM_LIST_MEMBERS_SQL = _sql.CRM_CTES + """
+SELECT m.list_id, m.page_no, m.pos, m.vid, m.p IS NOT NULL AS has_properties, CAST(m.p AS VARCHAR) AS properties_json
+FROM members m
+"""
+
+CRM_PROPERTY_VALUES_SQL = _sql.CRM_CTES + """, props AS (
+  SELECT list_id, page_no, pos, vid, p, unnest(json_keys(p)) AS property FROM members WHERE p IS NOT NULL
+), raw AS (
+  SELECT *, json_extract(p, '/' || replace(replace(property, '~', '~0'), '/', '~1')) AS r FROM props
+), unwrapped AS (
+  SELECT *, CASE WHEN json_type(r) = 'OBJECT' AND list_contains(json_keys(r), 'value')
+                 THEN json_extract(r, '$.value') ELSE r END AS u FROM raw
+)
+SELECT list_id, page_no, pos, vid, property, """ + _sql.json_text("u") + """ AS value FROM unwrapped
+"""
+
+CRM_PROFILE_URLS_SQL = _sql.CRM_CTES + """
+SELECT member_url, count(*) AS entries FROM member_urls GROUP BY member_url
+"""
+
+CRM_DUPLICATE_MEMBERS_SQL = _sql.CRM_CTES + """
+SELECT url, count(DISTINCT vid) AS vids, min(vid) AS min_vid, max(vid) AS max_vid FROM (
+  SELECT CASE WHEN suffix(lower(member_url), '/') THEN left(lower(member_url), length(member_url) - 1)
+              ELSE lower(member_url) END AS url, vid
+  FROM member_urls WHERE member_url <> ''
+) GROUP BY url HAVING count(DISTINCT vid) >= 2
+"""
+
+LEAD_SYNC_OUTBOX_SQL = _sql.CRM_CTES + """, leads AS (""" + DEDUPED_LEADS_SQL + """)
+SELECT profileLink, CAST(json_object('properties', json_object(
+    'post_id', postId, 'reaction_type', reactionType, 'platform', platform,
+    'company_id', coalesce(CAST(companyId AS VARCHAR), ''), 'post_name', postName,
+    'firstname', coalesce(split_part(name, ' ', 1), ''),
+    'lastname', CASE WHEN strpos(name, ' ') > 0 THEN substr(name, strpos(name, ' ') + 1) ELSE '' END,
+    'jobtitle', occupation,
+    'linkedin_profile_url_organic_social_pipeline', profileLink,
+    'hs_linkedin_url', profileLink, 'pb_linkedin_profile_url', profileLink,
+    'phantombuster_source_user_id', coalesce(CAST(sourceUserId AS VARCHAR), ''))) AS VARCHAR) AS body
+FROM leads l
+WHERE NOT EXISTS (SELECT 1 FROM member_urls u WHERE u.member_url = l.profileLink)
+"""
+
+SYNC_COUNTS_SQL = """
+SELECT 'contacts_retrieved' AS metric, (""" + _sql.CRM_CTES + """ SELECT count(*) FROM members) AS value
+UNION ALL
+SELECT 'leads_to_push', (SELECT count(*) FROM (""" + LEAD_SYNC_OUTBOX_SQL + """))
+"""
+
+LEAD_DELIVERY_PLAN_SQL = """
+SELECT o.profileLink, o.body,
+       (SELECT count(*) FROM push_log l WHERE l.profileLink IS NOT DISTINCT FROM o.profileLink) AS attempts,
+       (SELECT arg_max_null(l.status, (l.attempted_at, l.attempt_id)) FROM push_log l
+        WHERE l.profileLink IS NOT DISTINCT FROM o.profileLink) AS last_status
+FROM (""" + LEAD_SYNC_OUTBOX_SQL + """) o
+WHERE NOT EXISTS (SELECT 1 FROM push_log l WHERE l.status = 201 AND l.profileLink IS NOT DISTINCT FROM o.profileLink)
+"""
+
+CRM_URL_NEAR_MATCHES_SQL = """
+WITH o AS (""" + LEAD_SYNC_OUTBOX_SQL + """),
+u AS (""" + CRM_PROFILE_URLS_SQL + """),
+n AS (SELECT member_url, CASE WHEN suffix(lower(member_url), '/') THEN left(lower(member_url), length(member_url) - 1)
+                              ELSE lower(member_url) END AS norm FROM u)
+SELECT o.profileLink, count(DISTINCT n.member_url) AS matches
+FROM o JOIN n ON n.norm = CASE WHEN suffix(lower(o.profileLink), '/')
+                               THEN left(lower(o.profileLink), length(o.profileLink) - 1) ELSE lower(o.profileLink) END
+GROUP BY o.profileLink
+"""

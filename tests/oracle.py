@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import json
 import math
 import os
 from decimal import Decimal
@@ -47,11 +48,30 @@ def spark_rows(df) -> list[tuple]:
     return [tuple(r) for r in df.collect()]
 
 
-def assert_same_rows(spark_df, data_dir: str, query: str, digits: int = 6) -> int:
-    """Assert the Spark rows equal the DuckDB rows as multisets; returns the row count."""
+def _parse_json_columns(rows, columns, json_columns):
+    idx = [columns.index(c) for c in json_columns]
+    out = []
+    for r in rows:
+        r = list(r)
+        for i in idx:
+            if isinstance(r[i], str):
+                r[i] = json.dumps(json.loads(r[i]), sort_keys=True)
+        out.append(tuple(r))
+    return out
+
+
+def assert_same_rows(spark_df, data_dir: str, query: str, digits: int = 6, json_columns=()) -> int:
+    """Assert the Spark rows equal the DuckDB rows as multisets; returns the row count.
+
+    ``json_columns`` hold JSON text whose key order is free: they compare parsed.
+    """
     expected = duckdb_rows(data_dir, query)
-    got = normalized(spark_rows(spark_df), digits)
-    want = normalized([tuple(r) for r in expected.astype(object).itertuples(index=False)], digits)
+    got_rows = _parse_json_columns(spark_rows(spark_df), spark_df.columns, json_columns)
+    want_rows = _parse_json_columns(
+        [tuple(r) for r in expected.astype(object).itertuples(index=False)], spark_df.columns, json_columns
+    )
+    got = normalized(got_rows, digits)
+    want = normalized(want_rows, digits)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     assert spark_df.columns == list(expected.columns) or len(spark_df.columns) == len(expected.columns)
     for i, (g, w) in enumerate(zip(got, want)):
