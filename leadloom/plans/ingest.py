@@ -273,3 +273,73 @@ NEW_POSTS_SQL = f"""
 SELECT * FROM ({POSTS_TABLE_SQL}) p
 WHERE NOT EXISTS (SELECT 1 FROM stored_posts s WHERE s.postUrl IS NOT DISTINCT FROM p.postUrl)
 """
+
+INGEST_REACTIONS_SQL = f"""
+SELECT 'contacts' AS table_name, count(*) AS rows_loaded FROM ({NEW_CONTACTS_SQL})
+UNION ALL SELECT 'companies', count(*) FROM ({NEW_COMPANIES_SQL})
+UNION ALL SELECT 'posts', count(*) FROM ({NEW_POSTS_SQL})
+"""
+
+# Per-export tables, as each landed file is ingested on its own rows.
+_EXPORT_COMPANY_WINNERS_SQL = f"""
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY export_no, companyUrl ORDER BY {sql.EXPORT_ORDER}) AS rn
+  FROM (SELECT *, {sql.slug("companyName")} AS companyId FROM ({sql.ATTRIBUTED}))
+  WHERE companyId IS NOT NULL AND companyName IS NOT NULL AND companyUrl IS NOT NULL
+    AND followersCount IS NOT NULL
+) WHERE rn = 1
+"""
+
+_EXPORT_CONTACTS_SQL = f"""
+SELECT c.* FROM (
+  SELECT *, row_number() OVER (PARTITION BY export_no, profileLink ORDER BY {sql.EXPORT_ORDER}) AS rn
+  FROM ({sql.ATTRIBUTED})
+) c
+WHERE c.rn = 1 AND NOT EXISTS (
+  SELECT 1 FROM ({_EXPORT_COMPANY_WINNERS_SQL}) w
+  WHERE w.export_no = c.export_no AND w.row_no = c.row_no AND w.link_ord IS NOT DISTINCT FROM c.link_ord
+)
+"""
+
+_EXPORT_POSTS_SQL = f"""
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY export_no, postUrl ORDER BY {sql.EXPORT_ORDER}) AS rn
+  FROM ({sql.ATTRIBUTED})
+) WHERE rn = 1
+"""
+
+# Ingesting the files one by one appends, for file k, the rows whose key is
+# neither stored before the run nor held by the table of any earlier file:
+# every key of an earlier file's table is stored by the time file k runs.
+INGEST_REACTIONS_STREAM_SQL = f"""
+WITH ec AS ({_EXPORT_CONTACTS_SQL}), eco AS ({_EXPORT_COMPANY_WINNERS_SQL}), ep AS ({_EXPORT_POSTS_SQL}),
+exports AS (SELECT DISTINCT export_no FROM reactions),
+loads AS (
+  SELECT export_no, 'contacts' AS table_name FROM ec c
+  WHERE NOT EXISTS (SELECT 1 FROM stored_contacts s WHERE s.profileLink IS NOT DISTINCT FROM c.profileLink)
+    AND NOT EXISTS (SELECT 1 FROM ec e WHERE e.export_no < c.export_no AND e.profileLink IS NOT DISTINCT FROM c.profileLink)
+  UNION ALL
+  SELECT export_no, 'companies' FROM eco c
+  WHERE NOT EXISTS (SELECT 1 FROM stored_companies s WHERE s.companyId = c.companyId)
+    AND NOT EXISTS (SELECT 1 FROM eco e WHERE e.export_no < c.export_no AND e.companyId = c.companyId)
+  UNION ALL
+  SELECT export_no, 'posts' FROM ep p
+  WHERE NOT EXISTS (SELECT 1 FROM stored_posts s WHERE s.postUrl IS NOT DISTINCT FROM p.postUrl)
+    AND NOT EXISTS (SELECT 1 FROM ep e WHERE e.export_no < p.export_no AND e.postUrl IS NOT DISTINCT FROM p.postUrl)
+)
+SELECT x.export_no, t.table_name,
+       (SELECT count(*) FROM loads l WHERE l.export_no = x.export_no AND l.table_name = t.table_name) AS rows_loaded
+FROM exports x, (VALUES ('contacts'), ('companies'), ('posts')) t(table_name)
+"""
+
+# Contacts with the post that credited them, for the per-post funnel.
+CONTACT_POSTS_SQL = f"""
+SELECT c.profileLink, c.postUrl FROM (
+  SELECT *, row_number() OVER (PARTITION BY profileLink ORDER BY {sql.EXPORT_ORDER}) AS rn
+  FROM ({sql.ATTRIBUTED})
+) c
+WHERE c.rn = 1 AND NOT EXISTS (
+  SELECT 1 FROM ({_COMPANY_WINNERS_SQL}) w
+  WHERE w.export_no = c.export_no AND w.row_no = c.row_no AND w.link_ord IS NOT DISTINCT FROM c.link_ord
+)
+"""

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from leadloom.functions.text import na_to_null
+from leadloom.plans import sql as _sql
 from leadloom.streaming.landed import read_landed, run_per_batch
 
 LATENESS = "INTERVAL 24 HOURS"
@@ -102,3 +103,20 @@ def stream_hourly(spark: SparkSession, landed_glob: str, state_dir: str, checkpo
 def final_counts(state: HourlyState) -> DataFrame:
     """``(postUrl, window_start, reactions)`` summed over all processed files."""
     return state.counts().groupBy("postUrl", "window_start").agg(F.sum("reactions").cast("bigint").alias("reactions"))
+
+
+# Reference SQL over the whole export: each row is judged against the latest
+# scraped_at of the earlier files.
+POST_REACTIONS_HOURLY_SQL = f"""
+WITH r AS (
+  SELECT {_sql.na("postUrl")} AS postUrl, scraped_at, export_no FROM reactions
+), marks AS (
+  SELECT DISTINCT e.export_no,
+         (SELECT max(scraped_at) FROM reactions x WHERE x.export_no < e.export_no) - {LATENESS} AS watermark
+  FROM reactions e
+)
+SELECT r.postUrl, date_trunc('hour', r.scraped_at) AS window_start, count(*) AS reactions
+FROM r JOIN marks m ON m.export_no = r.export_no
+WHERE r.scraped_at IS NOT NULL AND (m.watermark IS NULL OR r.scraped_at >= m.watermark)
+GROUP BY 1, 2
+"""
