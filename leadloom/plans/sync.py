@@ -27,6 +27,10 @@ from leadloom.sources.tables import read_table
 
 LEAD_COLUMNS = [*CONTACT_COLUMNS, "postName"]
 
+# Upper bound on property names turned into columns of the wide CRM table: the
+# names are the CRM's schema, gathered on the driver to plan the projection.
+MAX_WIDE_COLUMNS = 10_000
+
 # CRM create-request properties and the lead column each comes from, in request order.
 PAYLOAD_FIELDS = (
     ("post_id", "postId"),
@@ -154,17 +158,11 @@ def run_delivery(plan: DataFrame, sender: Sender, log_path: str, parallelism: in
     log back. Re-running after a stop skips every lead already created.
     """
     spark = plan.sparkSession
-    done = _read_log(spark, log_path).where("ok").select("profileLink")
+    spark.createDataFrame([], DELIVERY_LOG).write.mode("append").parquet(log_path)
+    done = spark.read.schema(DELIVERY_LOG).parquet(log_path).where("ok").select("profileLink")
     todo = new_rows(plan, done, ["profileLink"], null_safe=True)
     deliver(todo, sender, parallelism).write.mode("append").parquet(log_path)
-    return _read_log(spark, log_path)
-
-
-def _read_log(spark: SparkSession, log_path: str) -> DataFrame:
-    try:
-        return spark.read.schema(DELIVERY_LOG).parquet(log_path)
-    except Exception:  # no attempt logged yet
-        return spark.createDataFrame([], DELIVERY_LOG)
+    return spark.read.schema(DELIVERY_LOG).parquet(log_path)
 
 
 def ensure_complete(walks: DataFrame) -> None:
@@ -214,12 +212,13 @@ def contacts_wide_of(members: DataFrame) -> DataFrame:
     """One column per property name seen in any member, each cell unwrapped.
 
     The distinct property names (a small set: the CRM's schema, not its data)
-    are gathered first; the wide table is then a single projection of the map,
-    with no shuffle.
+    are gathered first, refusing more than :data:`MAX_WIDE_COLUMNS`; the wide
+    table is then a single projection of the map, with no shuffle.
     """
-    names = sorted(
-        r[0] for r in members.select(F.explode(F.map_keys("props")).alias("k")).distinct().collect()
-    )
+    found = members.select(F.explode(F.map_keys("props")).alias("k")).distinct().limit(MAX_WIDE_COLUMNS + 1).collect()
+    if len(found) > MAX_WIDE_COLUMNS:
+        raise ValueError(f"more than {MAX_WIDE_COLUMNS} distinct CRM property names; use the long form instead")
+    names = sorted(r[0] for r in found)
     keys = ["list_id", "page_no", "pos", "vid"]
     cols = [crm.property_value(F.col("props"), n).alias(n if n not in keys else f"{n}_property") for n in names]
     return members.select(*keys, *cols)

@@ -45,11 +45,14 @@ class HourlyState:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def create(self) -> HourlyState:
+        """Create the empty state tables (a restart keeps the existing ones)."""
+        for name, schema in (("counts", COUNTS), ("progress", PROGRESS)):
+            self.write(name, self.spark.createDataFrame([], schema))
+        return self
+
     def _read(self, name: str, schema: StructType) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
-        except Exception:  # nothing written yet
-            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
 
     def counts(self) -> DataFrame:
         return self._read("counts", COUNTS)
@@ -92,7 +95,7 @@ def hourly_batch(state: HourlyState):
 
 def stream_hourly(spark: SparkSession, landed_glob: str, state_dir: str, checkpoint_dir: str) -> DataFrame:
     """Process every landed file not yet counted and return the hourly counts so far."""
-    state = HourlyState(spark, state_dir)
+    state = HourlyState(spark, state_dir).create()
     query = run_per_batch(read_landed(spark, landed_glob), hourly_batch(state), checkpoint_dir, "post_reactions_hourly")
     query.awaitTermination()
     if query.exception() is not None:
