@@ -2,10 +2,9 @@
 
 A person's rows, in export order, are cut into maximal runs of the same
 headline; each run is one history row valid from the export of its first row
-until the export where the next run starts. Run starts are found with
-``lag`` over a window partitioned by person, and the history of new exports
-is merged into a stored history by closing the open row and inserting the
-new runs.
+until the export where the next run starts. The history of new exports is
+merged into a stored history by closing the open row and inserting the new
+runs.
 """
 
 from __future__ import annotations
@@ -20,17 +19,52 @@ from leadloom.sources.tables import read_table
 HISTORY_COLUMNS = ["profileLink", "occupation", "valid_from_export", "valid_to_export", "is_current"]
 
 
-def _runs(rows: DataFrame) -> DataFrame:
-    """History rows from ``(profileLink, occupation, export_no, row_no)`` rows."""
-    w = Window.partitionBy("profileLink").orderBy("export_no", "row_no")
-    starts = rows.select(
-        "profileLink", "occupation", "export_no",
-        F.coalesce(F.lag("occupation").over(w) != F.col("occupation"), F.lit(True)).alias("start"),
-        "row_no",
-    ).where("start")
-    nxt = Window.partitionBy("profileLink").orderBy("export_no", "row_no")
-    valid_to = F.lead("export_no").over(nxt)
-    return starts.select(
+# Rows of one export per ordering block: run detection sorts at most this many
+# rows of one person in one window partition, however active the person is.
+BLOCK_ROWS = 1 << 16
+
+
+def _runs(rows: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """History rows from ``(profileLink, occupation, export_no, row_no)`` rows.
+
+    A row starts a run when its headline differs from the previous row of the
+    same person in ``(export_no, row_no)`` order. Rows are cut into blocks of
+    ``(person, export_no, row_no // block_rows)``; runs are found with ``lag``
+    inside each block, and only the per-block summaries (the last headline of
+    a block, the export of a block's first run start) are ordered per person
+    to stitch blocks together. No window partition holds more than one block
+    of rows, so a person with a third of all rows is still spread over many
+    tasks.
+    """
+    block = ["profileLink", "export_no", "blk"]
+    blocked = rows.withColumn("blk", F.floor(F.col("row_no") / F.lit(block_rows)).cast("bigint"))
+    in_block = Window.partitionBy(*block).orderBy("row_no")
+    x = blocked.select(
+        *block, "occupation", "row_no",
+        F.lag("occupation").over(in_block).alias("prev"),
+        (F.row_number().over(in_block) == 1).alias("first_in_block"),
+    )
+    across = Window.partitionBy("profileLink").orderBy("export_no", "blk")
+    last_of_block = (
+        blocked.groupBy(*block)
+        .agg(F.max(F.struct("row_no", "occupation")).getField("occupation").alias("last_occ"))
+        .select(*block, F.lag("last_occ").over(across).alias("prev_block_occ"))
+    )
+    flagged = x.join(last_of_block, block)
+    start = F.when(
+        F.col("first_in_block"),
+        F.col("prev_block_occ").isNull() | (F.col("prev_block_occ") != F.col("occupation")),
+    ).otherwise(F.col("prev") != F.col("occupation"))
+    starts = flagged.where(start).select(*block, "occupation", "row_no")
+    later_in_block = F.lead("row_no").over(Window.partitionBy(*block).orderBy("row_no")).isNotNull()
+    starts = starts.withColumn("later_in_block", later_in_block)
+    next_block = (
+        starts.select(*block)
+        .distinct()
+        .select(*block, F.lead("export_no").over(across).alias("next_block_export"))
+    )
+    valid_to = F.when(F.col("later_in_block"), F.col("export_no")).otherwise(F.col("next_block_export"))
+    return starts.join(next_block, block).select(
         "profileLink",
         "occupation",
         F.col("export_no").alias("valid_from_export"),

@@ -24,7 +24,8 @@ ROWS = [
 
 
 def as_set(df):
-    return sorted(tuple(r) for r in df.collect())
+    rows = [tuple(r) for r in df.collect()]
+    return sorted(rows, key=lambda r: tuple((v is None, "" if v is None else v) for v in r))
 
 
 def test_runs(spark):
@@ -43,3 +44,21 @@ def test_merge_equals_full_history(spark):
     stored = history.occupation_history_of(export(spark, first))
     merged = history.merge_history(stored, export(spark, later))
     assert as_set(merged) == as_set(history.occupation_history_of(export(spark, ROWS)))
+
+
+def test_block_boundaries_do_not_change_runs(spark):
+    import random
+
+    rnd = random.Random(7)
+    rows = []
+    for e in (1, 2, 3):
+        for r in range(300):
+            person = "u/hot" if r % 3 else f"u/{r % 7}"
+            rows.append((e, r, person, rnd.choice(["A", "B"]) if rnd.random() < 0.2 else "A"))
+    df = export(spark, rows)
+    clean = df.where("profileLink IS NOT NULL AND occupation IS NOT NULL").select(
+        "profileLink", "occupation", "export_no", "row_no"
+    )
+    whole = as_set(history._runs(clean, block_rows=1 << 20))
+    for size in (1, 2, 5, 64):
+        assert as_set(history._runs(clean, block_rows=size)) == whole
