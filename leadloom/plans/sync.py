@@ -46,6 +46,23 @@ PAYLOAD_FIELDS = (
     ("pb_linkedin_profile_url", "profileLink"),
     ("phantombuster_source_user_id", "sourceUserId"),
 )
+# CRM contact properties read into fixed columns, in column order.
+CRM_FIXED_PROPERTIES = (
+    "firstname",
+    "lastname",
+    "email",
+    "company",
+    "createdate",
+    "organic_social_stage",
+    "organic_social_outreached",
+    "linkedin_profile_url_organic_social_pipeline",
+    "latest_funding_date",
+    "latest_funding_stage",
+    "total_funding",
+    "post_id",
+    "post",
+)
+
 # Properties sent as text of an id; a missing id is sent as ``null_text``.
 STRINGIFIED = ("company_id", "phantombuster_source_user_id")
 
@@ -224,6 +241,15 @@ def contacts_wide_of(members: DataFrame) -> DataFrame:
     return members.select(*keys, *cols)
 
 
+def contacts_fixed_of(members: DataFrame, names=CRM_FIXED_PROPERTIES) -> DataFrame:
+    """One row per member entry with ``vid`` and a fixed set of properties, each unwrapped.
+
+    A property the member lacks is null; properties not named are ignored.
+    """
+    cols = [crm.property_value(F.col("props"), n).alias(n) for n in names]
+    return members.select("list_id", "page_no", "pos", "vid", *cols)
+
+
 def profile_urls_of(members: DataFrame) -> DataFrame:
     """Distinct member profile URLs (stripped; ``""`` when missing) with the entries giving each."""
     return (
@@ -311,6 +337,11 @@ def crm_property_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return property_values_of(_members(spark, data_dir))
 
 
+def crm_contacts_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CRM members with the fixed set of sales properties as columns."""
+    return contacts_fixed_of(_members(spark, data_dir))
+
+
 def crm_profile_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The member profile URLs the sync treats as already in the CRM."""
     return profile_urls_of(_members(spark, data_dir))
@@ -475,3 +506,16 @@ FROM o JOIN n ON n.norm = CASE WHEN suffix(lower(o.profileLink), '/')
                                THEN left(lower(o.profileLink), length(o.profileLink) - 1) ELSE lower(o.profileLink) END
 GROUP BY o.profileLink
 """
+
+CRM_CONTACTS_FIXED_SQL = _sql.CRM_CTES + """, cols AS (
+  SELECT list_id, page_no, pos, vid""" + "".join(
+    f""",
+    CASE WHEN json_type(p, '$.{n}') = 'OBJECT' AND list_contains(json_keys(json_extract(p, '$.{n}')), 'value')
+         THEN json_extract(p, '$.{n}.value') ELSE json_extract(p, '$.{n}') END AS {n}"""
+    for n in CRM_FIXED_PROPERTIES
+) + """
+  FROM members
+)
+SELECT list_id, page_no, pos, vid, """ + ", ".join(f"{_sql.json_text(n)} AS {n}" for n in CRM_FIXED_PROPERTIES) + """
+FROM cols
+"""
