@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
 
 # RFC 4180 style: quotes doubled inside quoted fields, padding kept, null as an
 # empty field and the empty string as "".
@@ -21,14 +22,32 @@ CSV_OPTIONS = {
 _NULL_MARK = "\u0000"
 
 
+def plain_number_text(c: Column) -> Column:
+    """A double as plain decimal text (``470000000.0``, ``2708885.8``).
+
+    Spark renders doubles of 1e7 and above in scientific notation
+    (``4.7E8``); spreadsheets and most CSV tools expect plain digits, so those
+    go through an exact decimal cast with trailing zeros trimmed.
+    """
+    big = (F.abs(c) >= F.lit(1e7)) & (F.abs(c) < F.lit(1e16))
+    digits = F.regexp_replace(c.cast("decimal(38,10)").cast("string"), "0+$", "")
+    digits = F.when(digits.endswith("."), F.concat(digits, F.lit("0"))).otherwise(digits)
+    return F.when(big, digits).otherwise(c.cast("string"))
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Overwrite ``path`` with ``df`` as headed CSV.
+    """Overwrite ``path`` with ``df`` as headed CSV; doubles are written as plain decimal text.
 
     By default every task writes its own headed part file, so the export scales
     with the data; ``single_file`` funnels the rows through one task for a
     one-file hand-off and is meant for small results only.
     """
-    out = df.coalesce(1) if single_file else df
+    cols = [
+        plain_number_text(F.col(f.name)).alias(f.name) if isinstance(f.dataType, (DoubleType, FloatType)) else F.col(f.name)
+        for f in df.schema.fields
+    ]
+    out = df.select(*cols)
+    out = out.coalesce(1) if single_file else out
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 

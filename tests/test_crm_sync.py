@@ -194,3 +194,10 @@ def test_csv_export_round_trips_text(spark, tmp_path):
         ("1", 'quote " and, comma', "line\nbreak", None, "  padded  ", ""),
         ("2", None, "x", "1.5", "", "y"),
     ]
+
+
+def test_csv_writes_doubles_as_plain_text(spark, tmp_path):
+    values = [470000000.0, 2708885.8, 1.5, 12345678.9, -5e15, 0.25, None]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id bigint, x double")
+    back = [r["x"] for r in enrich.export_enriched(df, str(tmp_path / "csv")).orderBy(F.col("id").cast("int")).collect()]
+    assert back == ["470000000.0", "2708885.8", "1.5", "12345678.9", "-5000000000000000.0", "0.25", None]
