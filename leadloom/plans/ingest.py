@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from leadloom.functions.text import company_slug, na_to_null
 from leadloom.operators.dedup import keep_first
 from leadloom.operators.delta import new_rows
-from leadloom.operators.joins import broadcast_if_small
+from leadloom.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from leadloom.plans import sql
 from leadloom.sources.schemas import COMPANY_COLUMNS, CONTACT_COLUMNS, EXPORT_COLUMNS, POST_COLUMNS
 from leadloom.sources.tables import read_table
@@ -119,19 +119,25 @@ def posts(attributed: DataFrame) -> DataFrame:
     return keep_first(attributed, ["postUrl"], ORDER, list(POST_COLUMNS))
 
 
-def new_contacts(contacts_df: DataFrame, stored: DataFrame) -> DataFrame:
+# Key and null-safety of the novelty test of each stored table: contacts by
+# profile link and posts by URL (a null matches a stored null), companies by
+# slug id.
+NOVELTY = {"contacts": ("profileLink", True), "companies": ("companyId", False), "posts": ("postUrl", True)}
+
+
+def new_contacts(contacts_df: DataFrame, stored: DataFrame, key_filter: DataFrame | None = None) -> DataFrame:
     """Contacts whose ``profileLink`` is not stored (a null link matches a stored null)."""
-    return new_rows(contacts_df, stored, ["profileLink"], null_safe=True)
+    return new_rows(contacts_df, stored, ["profileLink"], null_safe=True, key_filter=key_filter)
 
 
-def new_companies(companies_df: DataFrame, stored: DataFrame) -> DataFrame:
+def new_companies(companies_df: DataFrame, stored: DataFrame, key_filter: DataFrame | None = None) -> DataFrame:
     """Companies whose slug id is not stored: novelty is by ``companyId``, not URL."""
-    return new_rows(companies_df, stored, ["companyId"], null_safe=False)
+    return new_rows(companies_df, stored, ["companyId"], null_safe=False, key_filter=key_filter)
 
 
-def new_posts(posts_df: DataFrame, stored: DataFrame) -> DataFrame:
+def new_posts(posts_df: DataFrame, stored: DataFrame, key_filter: DataFrame | None = None) -> DataFrame:
     """Posts whose URL is not stored (a null URL matches a stored null)."""
-    return new_rows(posts_df, stored, ["postUrl"], null_safe=True)
+    return new_rows(posts_df, stored, ["postUrl"], null_safe=True, key_filter=key_filter)
 
 
 # --------------------------------------------------------------------------- the ingest job
@@ -144,6 +150,7 @@ def run_ingest(
     load_id: int,
     platform: str = PLATFORM,
     sheet: DataFrame | None = None,
+    broadcast_keys_below: int | None = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Append the unseen contacts, companies and posts of one export to ``warehouse``.
 
@@ -152,18 +159,37 @@ def run_ingest(
     same load after a failure rewrites it instead of appending twice. Returns
     ``(table_name, rows_loaded)`` for the three tables, counted by the writes
     themselves. The attributed export feeds all three tables, so it is
-    persisted (recomputable from its source if an executor is lost).
+    persisted (recomputable from its source if an executor is lost). When the
+    attributed export has fewer rows than ``broadcast_keys_below``, each
+    stored table is filtered map-side by a broadcast of the keys appearing in
+    the export (a superset of the table's keys) instead of being shuffled
+    whole (see :func:`leadloom.operators.delta.new_rows`).
     """
     spark = reactions.sparkSession
     attributed = attribute(clean_export(reactions), links, platform, sheet).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = []
     try:
+        # Every table of the export has at most as many rows as the attributed
+        # export, so one count (which also fills the cache) bounds all three.
+        small = broadcast_keys_below is not None and attributed.count() < broadcast_keys_below
         winners = company_winners(attributed)
-        deltas = {
-            "contacts": new_contacts(contacts(attributed, winners), warehouse.read("contacts", load_id)),
-            "companies": new_companies(winners.select(*COMPANY_COLUMNS), warehouse.read("companies", load_id)),
-            "posts": new_posts(posts(attributed), warehouse.read("posts", load_id)),
+        tables = {
+            "contacts": contacts(attributed, winners),
+            "companies": winners.select(*COMPANY_COLUMNS),
+            "posts": posts(attributed),
+        }
+        # Keys each table could hold, read straight from the cached export.
+        export_keys = {
+            "contacts": attributed.select("profileLink"),
+            "companies": attributed.select(company_slug("companyName").alias("companyId")),
+            "posts": attributed.select("postUrl"),
         }
-        counts = [(table, warehouse.append(table, deltas[table], load_id)) for table in warehouse.tables]
+        for table in warehouse.tables:
+            key, null_safe = NOVELTY[table]
+            stored = warehouse.read(table, load_id)
+            key_filter = export_keys[table] if small else None
+            delta = new_rows(tables[table], stored, [key], null_safe=null_safe, key_filter=key_filter)
+            counts.append((table, warehouse.append(table, delta, load_id)))
     finally:
         attributed.unpersist()
     return spark.createDataFrame(counts, "table_name string, rows_loaded bigint")
