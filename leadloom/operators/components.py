@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.sources.tables import scratch_dir
+from leadloom.sources.tables import ensure_checkpoint_dir
 
 MAX_ROUNDS = 64
 
@@ -54,9 +54,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     (same type as ``node``, both non-null). Returns ``(node, component)`` for
     every distinct node, isolated nodes being their own component.
     """
-    spark = nodes.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        scratch_dir(spark, "components")
+    ensure_checkpoint_dir(nodes.sparkSession)
     # Nodes ride along as self loops, so the inputs are computed once and
     # every later step reads the checkpoint instead of the source tables.
     graph = (

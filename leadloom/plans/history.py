@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from leadloom.plans import ingest
 from leadloom.plans import sql as _sql
-from leadloom.sources.tables import read_table
+from leadloom.sources.tables import ensure_checkpoint_dir, read_table
 
 HISTORY_COLUMNS = ["profileLink", "occupation", "valid_from_export", "valid_to_export", "is_current"]
 
@@ -100,6 +100,25 @@ def merge_history(history: DataFrame, clean_new: DataFrame) -> DataFrame:
     return closed.select(*HISTORY_COLUMNS).unionByName(merged)
 
 
+HISTORY_SCHEMA = "profileLink string, occupation string, valid_from_export bigint, valid_to_export bigint, is_current boolean"
+
+
+def update_history_table(spark: SparkSession, path: str, clean_new: DataFrame) -> DataFrame:
+    """Merge later exports into the history table stored at ``path`` and write it back.
+
+    Open rows are closed where the headline changed and new runs are
+    inserted; closed rows are untouched. The merged table is checkpointed
+    before it replaces the stored one, so the rewrite never reads the files it
+    overwrites. A missing table starts empty. Returns the merged history.
+    """
+    spark.createDataFrame([], HISTORY_SCHEMA).write.mode("append").parquet(path)
+    stored = spark.read.schema(HISTORY_SCHEMA).parquet(path)
+    ensure_checkpoint_dir(spark)
+    merged = merge_history(stored, clean_new).checkpoint()
+    merged.write.mode("overwrite").parquet(path)
+    return merged
+
+
 def reactor_occupation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline history of every person across exports."""
     return occupation_history_of(ingest.clean_export(read_table(spark, data_dir, "reactions")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.operators.dedup import keep_first
-from leadloom.sources.tables import read_table
+from leadloom.sources.tables import ensure_checkpoint_dir, read_table
 from leadloom.sources.warehouse import LOAD_COLUMN, Warehouse
 
 
@@ -36,6 +36,7 @@ def rewrite_posts_from_sheet(warehouse: Warehouse, links: DataFrame) -> DataFram
 
     Returns the merged rows (stored columns and ``updated``).
     """
+    ensure_checkpoint_dir(warehouse.spark)
     merged = merge_sheet_into_posts(warehouse.read_all("posts"), links).checkpoint()
     warehouse.replace("posts", merged)
     return merged.drop(LOAD_COLUMN)

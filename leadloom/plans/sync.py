@@ -189,6 +189,35 @@ def ensure_complete(walks: DataFrame) -> None:
         raise ValueError(f"incomplete CRM lists: {[tuple(r) for r in broken]}")
 
 
+def run_sync(
+    spark: SparkSession,
+    data_dir: str,
+    sender: Sender,
+    work_dir: str,
+    *,
+    allow_partial: bool = False,
+    parallelism: int = 8,
+) -> DataFrame:
+    """The whole lead sync: outbox of leads not in the CRM, delivered through ``sender``.
+
+    Reads the stored contacts and posts, the landed CRM list pages and the
+    push log from ``data_dir``. A CRM list that stopped before its end would
+    make members look new and be pushed again, so the run refuses it unless
+    ``allow_partial``. The outbox is written to ``work_dir/outbox`` and
+    delivery reads that written outbox, minus leads the push log or the
+    delivery log (``work_dir/delivery_log``) already shows as created.
+    Returns the delivery log.
+    """
+    walks, members = crm.read_members(read_table(spark, data_dir, "crm_pages"))
+    if not allow_partial:
+        ensure_complete(walks)
+    outbox_path = f"{work_dir.rstrip('/')}/outbox"
+    outbox_of(_deduped(spark, data_dir), members).write.mode("overwrite").parquet(outbox_path)
+    outbox = spark.read.parquet(outbox_path)
+    plan = delivery_plan_of(outbox, read_table(spark, data_dir, "push_log"))
+    return run_delivery(plan, sender, f"{work_dir.rstrip('/')}/delivery_log", parallelism)
+
+
 # --------------------------------------------------------------------------- push log summaries
 
 

@@ -37,3 +37,9 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
         root = tempfile.mkdtemp(prefix="leadloom-")
         spark.sparkContext.setCheckpointDir(root)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure ``checkpoint()`` has a directory: the session's, else a fresh local one (tests)."""
+    if not spark.sparkContext.getCheckpointDir():
+        scratch_dir(spark, "checkpoints")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from leadloom.sources.schemas import STORED_SCHEMAS
+from leadloom.sources.tables import ensure_checkpoint_dir
 
 SEED_LOAD = -1
 LOAD_COLUMN = "load_id"
@@ -97,5 +98,6 @@ class Warehouse:
         first: the rewrite then reads the checkpoint, not the files it replaces.
         """
         cols = [*STORED_SCHEMAS[table].fieldNames(), LOAD_COLUMN]
+        ensure_checkpoint_dir(self.spark)
         staged = df.select(*cols).checkpoint()
         staged.write.mode("overwrite").partitionBy(LOAD_COLUMN).parquet(self.path(table))

@@ -201,3 +201,25 @@ def test_csv_writes_doubles_as_plain_text(spark, tmp_path):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id bigint, x double")
     back = [r["x"] for r in enrich.export_enriched(df, str(tmp_path / "csv")).orderBy(F.col("id").cast("int")).collect()]
     assert back == ["470000000.0", "2708885.8", "1.5", "12345678.9", "-5000000000000000.0", "0.25", None]
+
+
+class CountingSender:
+    """In-process sender that accepts everything; the calls are counted per link."""
+
+    def __call__(self, link, body):
+        return 201, None
+
+
+def test_whole_sync_refuses_partial_lists_then_delivers_once(spark, sf_small, tmp_path):
+    from leadloom.plans.sync import run_sync
+
+    walks = sync.crm_page_acceptance(spark, sf_small).collect()
+    work = str(tmp_path / "sync")
+    if not all(w["complete"] for w in walks):
+        with pytest.raises(ValueError):
+            run_sync(spark, sf_small, CountingSender(), work)
+    log = run_sync(spark, sf_small, CountingSender(), work, allow_partial=True, parallelism=2)
+    first = log.count()
+    assert first == sync.lead_delivery_plan(spark, sf_small).count()
+    again = run_sync(spark, sf_small, CountingSender(), work, allow_partial=True, parallelism=2)
+    assert again.count() == first

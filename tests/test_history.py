@@ -62,3 +62,13 @@ def test_block_boundaries_do_not_change_runs(spark):
     whole = as_set(history._runs(clean, block_rows=1 << 20))
     for size in (1, 2, 5, 64):
         assert as_set(history._runs(clean, block_rows=size)) == whole
+
+
+def test_history_table_updates_in_place(spark, tmp_path):
+    path = str(tmp_path / "history")
+    first = [r for r in ROWS if r[0] == 1]
+    later = [r for r in ROWS if r[0] > 1]
+    history.update_history_table(spark, path, export(spark, first))
+    history.update_history_table(spark, path, export(spark, later))
+    stored = spark.read.parquet(path)
+    assert as_set(stored) == as_set(history.occupation_history_of(export(spark, ROWS)))
