@@ -1,7 +1,5 @@
 """Streaming ingest and hourly counts: restart safety and agreement with batch runs."""
 
-import datetime as dt
-
 import pandas as pd
 from pyspark.sql import functions as F
 
