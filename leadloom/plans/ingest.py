@@ -119,6 +119,11 @@ def posts(attributed: DataFrame) -> DataFrame:
     return keep_first(attributed, ["postUrl"], ORDER, list(POST_COLUMNS))
 
 
+# A load filters a stored table by a broadcast of its keys only when the stored
+# table has at least this many times the export's rows; below that, shuffling
+# the stored keys costs less than the extra broadcast jobs.
+REDUCTION_RATIO = 10
+
 # Key and null-safety of the novelty test of each stored table: contacts by
 # profile link and posts by URL (a null matches a stored null), companies by
 # slug id.
@@ -151,6 +156,8 @@ def run_ingest(
     platform: str = PLATFORM,
     sheet: DataFrame | None = None,
     broadcast_keys_below: int | None = DEFAULT_BROADCAST_ROWS,
+    export_rows: int | None = None,
+    reduction_ratio: int = REDUCTION_RATIO,
 ) -> DataFrame:
     """Append the unseen contacts, companies and posts of one export to ``warehouse``.
 
@@ -159,19 +166,26 @@ def run_ingest(
     same load after a failure rewrites it instead of appending twice. Returns
     ``(table_name, rows_loaded)`` for the three tables, counted by the writes
     themselves. The attributed export feeds all three tables, so it is
-    persisted (recomputable from its source if an executor is lost). When the
-    attributed export has fewer rows than ``broadcast_keys_below``, each
-    stored table is filtered map-side by a broadcast of the keys appearing in
-    the export (a superset of the table's keys) instead of being shuffled
-    whole (see :func:`leadloom.operators.delta.new_rows`).
+    persisted (recomputable from its source if an executor is lost).
+
+    Join strategy per table: when the export provably has fewer than
+    ``broadcast_keys_below`` rows (``export_rows`` if the caller knows it,
+    else a count of the attributed export) and the stored table holds at
+    least ``reduction_ratio`` times as many rows, the stored table is
+    filtered map-side by a broadcast of the keys appearing in the export (a
+    superset of the table's keys) instead of being shuffled whole (see
+    :func:`leadloom.operators.delta.new_rows`). Results are the same either
+    way.
     """
     spark = reactions.sparkSession
     attributed = attribute(clean_export(reactions), links, platform, sheet).persist(StorageLevel.MEMORY_AND_DISK)
     counts = []
     try:
-        # Every table of the export has at most as many rows as the attributed
-        # export, so one count (which also fills the cache) bounds all three.
-        small = broadcast_keys_below is not None and attributed.count() < broadcast_keys_below
+        # Every key set of the export has at most as many rows as the export,
+        # so one count bounds all three broadcasts.
+        n = None
+        if broadcast_keys_below is not None:
+            n = export_rows if export_rows is not None else attributed.count()
         winners = company_winners(attributed)
         tables = {
             "contacts": contacts(attributed, winners),
@@ -187,7 +201,9 @@ def run_ingest(
         for table in warehouse.tables:
             key, null_safe = NOVELTY[table]
             stored = warehouse.read(table, load_id)
-            key_filter = export_keys[table] if small else None
+            small = n is not None and n < broadcast_keys_below
+            worth_it = small and warehouse.stored_rows(table) >= reduction_ratio * max(n, 1)
+            key_filter = export_keys[table] if worth_it else None
             delta = new_rows(tables[table], stored, [key], null_safe=null_safe, key_filter=key_filter)
             counts.append((table, warehouse.append(table, delta, load_id)))
     finally:

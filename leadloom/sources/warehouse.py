@@ -30,6 +30,17 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._rows: dict[str, int] = {}
+
+    def stored_rows(self, table: str) -> int:
+        """Rows stored in ``table`` (all loads): known from :meth:`create` or counted once,
+        then kept up to date by :meth:`append`.
+
+        Used only to choose join strategies, never to decide results.
+        """
+        if table not in self._rows:
+            self._rows[table] = self.read_all(table).count()
+        return self._rows[table]
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -38,14 +49,14 @@ class Warehouse:
         return StructType([*STORED_SCHEMAS[table].fields, StructField(LOAD_COLUMN, LongType())])
 
     def create(self, seeds: dict[str, DataFrame] | None = None) -> Warehouse:
-        """Create the tables, holding ``seeds[table]`` (if given) as the pre-existing rows."""
+        """Create new tables, holding ``seeds[table]`` (if given) as the pre-existing rows."""
         seeds = seeds or {}
         for table in self.tables:
             cols = STORED_SCHEMAS[table].fieldNames()
             seed = seeds.get(table)
             if seed is None:
                 seed = self.spark.createDataFrame([], STORED_SCHEMAS[table])
-            self.append(table, seed.select(*cols), SEED_LOAD)
+            self._rows[table] = self.append(table, seed.select(*cols), SEED_LOAD)
         return self
 
     def read(self, table: str, before_load: int | None = None) -> DataFrame:
@@ -85,7 +96,12 @@ class Warehouse:
             .partitionBy(LOAD_COLUMN)
             .parquet(self.path(table))
         )
-        return int(written.get["rows"])
+        rows = int(written.get["rows"])
+        if table in self._rows:
+            # A re-run of the same load counts its rows twice here; the figure
+            # only steers join strategies.
+            self._rows[table] += rows
+        return rows
 
     def read_all(self, table: str) -> DataFrame:
         """Stored rows with their ``load_id``."""

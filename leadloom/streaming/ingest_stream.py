@@ -26,10 +26,10 @@ def ingest_batch(links: DataFrame, warehouse: Warehouse):
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            exports = sorted(r[0] for r in batch.select("export_no").distinct().collect())
-            for export_no in exports:
+            sizes = sorted(tuple(r) for r in batch.groupBy("export_no").count().collect())
+            for export_no, n in sizes:
                 rows = batch.where(F.col("export_no") == F.lit(export_no))
-                run_ingest(rows, links, warehouse, load_id=int(export_no), sheet=sheet)
+                run_ingest(rows, links, warehouse, load_id=int(export_no), sheet=sheet, export_rows=int(n))
         finally:
             batch.unpersist()
 

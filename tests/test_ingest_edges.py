@@ -75,3 +75,25 @@ def test_results_do_not_depend_on_partitioning(spark):
         return tuple("" if v is None else str(v) for v in r)
 
     assert sorted(a, key=key) == sorted(b, key=key)
+
+
+def test_broadcast_filtered_loads_match_shuffled_loads(spark, sf_small, tmp_path):
+    from pyspark.sql import functions as F
+
+    from leadloom.sources.tables import read_table
+
+    reactions = read_table(spark, sf_small, "reactions")
+    links = read_table(spark, sf_small, "post_links")
+    results = {}
+    for mode, ratio in (("shuffled", None), ("filtered", 0)):
+        wh = ingest.warehouse_from_stored(spark, sf_small, str(tmp_path / mode))
+        out = []
+        for e in sorted(r[0] for r in reactions.select("export_no").distinct().collect()):
+            rows = reactions.where(F.col("export_no") == e)
+            if ratio is None:
+                report = ingest.run_ingest(rows, links, wh, e, broadcast_keys_below=None)
+            else:
+                report = ingest.run_ingest(rows, links, wh, e, reduction_ratio=ratio)
+            out.extend((e, t, n) for t, n in report.collect())
+        results[mode] = (sorted(out), {t: sorted(map(str, wh.read(t).collect())) for t in Warehouse.tables})
+    assert results["shuffled"] == results["filtered"]
