@@ -223,3 +223,20 @@ def test_whole_sync_refuses_partial_lists_then_delivers_once(spark, sf_small, tm
     assert first == sync.lead_delivery_plan(spark, sf_small).count()
     again = run_sync(spark, sf_small, CountingSender(), work, allow_partial=True, parallelism=2)
     assert again.count() == first
+
+
+def test_wide_table_equals_pivot_of_long_form(spark, odd_dir):
+    long = sync.crm_property_values(spark, odd_dir).toPandas()
+    wide = sync.crm_contacts_wide(spark, odd_dir).toPandas()
+    keys = ["list_id", "page_no", "pos"]
+    pivot = long.pivot_table(index=keys, columns="property", values="value", aggfunc="first", dropna=False)
+    names = sorted(long["property"].unique())
+    assert [c for c in wide.columns if c not in keys + ["vid"]] == names
+    assert len(wide) == sync.crm_list_members(spark, odd_dir).count()
+    by_key = wide.set_index(keys)
+    for key, row in pivot.iterrows():
+        for name in names:
+            want, got = row[name], by_key.loc[key, name]
+            assert (want is None or want != want) == (got is None or got != got), (key, name, want, got)
+            if want == want and want is not None:
+                assert got == want
