@@ -17,6 +17,8 @@ the same final result.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
@@ -25,7 +27,8 @@ from leadloom.functions.text import na_to_null
 from leadloom.plans import sql as _sql
 from leadloom.streaming.landed import read_landed, run_per_batch
 
-LATENESS = "INTERVAL 24 HOURS"
+ALLOWED_LATENESS = datetime.timedelta(hours=24)
+LATENESS = f"INTERVAL {int(ALLOWED_LATENESS.total_seconds() // 3600)} HOURS"
 
 COUNTS = StructType(
     [
@@ -70,25 +73,38 @@ class HourlyState:
 
 
 def hourly_batch(state: HourlyState):
-    """The ``foreachBatch`` handler: count one file's on-time rows per post and hour."""
+    """The ``foreachBatch`` handler: count one file's on-time rows per post and hour.
+
+    The latest ``scraped_at`` of every processed file is written to the
+    progress partitions and also kept in memory; the memory copy is loaded
+    from the progress partitions when the stream starts (or restarts), so the
+    watermark never needs a read per batch.
+    """
+    seen: dict[int, object] = {}
+    loaded = []
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        exports = sorted(r[0] for r in batch.select("export_no").distinct().collect())
-        for export_no in exports:
+        if not loaded:
+            seen.update({int(r["export_no"]): r["max_scraped"] for r in state.progress().collect()})
+            loaded.append(True)
+        per_export = batch.groupBy("export_no").agg(F.max("scraped_at").alias("max_scraped")).collect()
+        for export_no, latest in sorted((int(r["export_no"]), r["max_scraped"]) for r in per_export):
+            earlier = [m for e, m in seen.items() if e < export_no and m is not None]
             rows = batch.where(F.col("export_no") == F.lit(export_no)).select(
                 na_to_null("postUrl").alias("postUrl"), "scraped_at", "export_no"
             )
-            earlier = state.progress().where(F.col("export_no") < F.lit(export_no))
-            watermark = earlier.agg((F.max("max_scraped") - F.expr(LATENESS)).alias("w")).first()["w"]
             kept = rows.where(F.col("scraped_at").isNotNull())
-            if watermark is not None:
-                kept = kept.where(F.col("scraped_at") >= F.lit(watermark).cast("timestamp_ntz"))
-            counts = kept.groupBy("postUrl", F.date_trunc("hour", "scraped_at").cast("timestamp_ntz").alias("window_start")).agg(
-                F.count(F.lit(1)).alias("reactions")
-            )
+            if earlier:
+                watermark = max(earlier) - ALLOWED_LATENESS
+                # Text to timestamp_ntz: no time zone takes part.
+                kept = kept.where(F.col("scraped_at") >= F.lit(watermark.isoformat(sep=" ")).cast("timestamp_ntz"))
+            counts = kept.groupBy(
+                "postUrl", F.date_trunc("hour", "scraped_at").cast("timestamp_ntz").alias("window_start")
+            ).agg(F.count(F.lit(1)).alias("reactions"))
             state.write("counts", counts.withColumn("export_no", F.lit(export_no).cast("bigint")))
-            latest = rows.agg(F.max("scraped_at").alias("max_scraped")).withColumn("export_no", F.lit(export_no).cast("bigint"))
-            state.write("progress", latest)
+            progress = batch.sparkSession.createDataFrame([(latest, export_no)], PROGRESS)
+            state.write("progress", progress)
+            seen[export_no] = latest
 
     return handle
 
