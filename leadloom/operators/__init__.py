@@ -3,6 +3,6 @@
 from leadloom.operators.components import connected_components
 from leadloom.operators.dedup import keep_first
 from leadloom.operators.delta import new_rows
-from leadloom.operators.joins import broadcast_if_small
+from leadloom.operators.joins import skew_join
 
-__all__ = ["broadcast_if_small", "connected_components", "keep_first", "new_rows"]
+__all__ = ["connected_components", "keep_first", "new_rows", "skew_join"]

@@ -4,8 +4,10 @@ Uses the alternating large-star / small-star algorithm (Kiveris et al.,
 "Connected Components in MapReduce and Beyond", SoCC 2014), which converges in
 O(log^2 n) rounds. Each round is a grouped minimum plus a join, so no node's
 neighbourhood is ever collected into one task, and no pairs are enumerated
-within a group: every edge maps to at most one new edge per step. The edge set
-is checkpointed after each round to keep the lineage short.
+within a group: every edge maps to at most one new edge per step. The joins
+are ones that adaptive execution can split, so a hub node with much of all
+edges spreads over tasks. The edge set is checkpointed after each round to
+keep the lineage short.
 """
 
 from __future__ import annotations
@@ -13,10 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadloom.operators.joins import skew_join
 from leadloom.sources.tables import ensure_checkpoint_dir
 
-MAX_ROUNDS = 64
-
 
 def _canonical(edges: DataFrame) -> DataFrame:
     """Undirected edges as (hi, lo) with hi > lo, without self loops or repeats."""
@@ -34,49 +35,47 @@ def _large_star(e: DataFrame) -> DataFrame:
         e.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
     )
     m = both.groupBy("u").agg(F.min("v").alias("nm")).select("u", F.least("u", "nm").alias("m"))
-    out = both.where(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+    out = skew_join(both.where(F.col("v") > F.col("u")), m, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
     return _canonical(out)
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     # Every node and its smaller neighbours link to the smallest of them.
     m = e.groupBy("hi").agg(F.min("lo").alias("m"))
-    j = e.join(m, "hi")
-    moved = j.select(F.col("lo").alias("a"), F.col("m").alias("b"))
+    moved = skew_join(e, m, "hi").select(F.col("lo").alias("a"), F.col("m").alias("b"))
     own = m.select(F.col("hi").alias("a"), F.col("m").alias("b"))
     return _canonical(moved.unionByName(own))
 
 
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every edge end that is not itself the smallest node of its component.
+
+    ``edges`` has columns ``a`` and ``b`` of one type; edges with a null end
+    are ignored. Rounds run until the graph is a set of stars.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    e = _canonical(edges).checkpoint()
+    while True:
+        # In a set of stars no node is both a leaf (a "hi" end, once) and the
+        # centre of another node (a "lo" end).
+        leaves = e.groupBy(F.col("hi").alias("n")).agg(F.count(F.lit(1)).alias("links"))
+        centres = e.select(F.col("lo").alias("n"), F.lit(True).alias("centre")).distinct()
+        if leaves.join(centres, "n", "left").where((F.col("links") > 1) | F.col("centre")).isEmpty():
+            return e.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
+        e = _small_star(_large_star(e)).checkpoint()
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``nodes`` has one column ``node``; ``edges`` has columns ``a`` and ``b``
-    (same type as ``node``, both non-null). Returns ``(node, component)`` for
-    every distinct node, isolated nodes being their own component.
+    of the same type. Returns ``(node, component)`` for every distinct node of
+    ``nodes``; a node without edges is its own component. Only the edges take
+    part in the rounds, so isolated nodes cost one join at the end.
     """
-    ensure_checkpoint_dir(nodes.sparkSession)
-    # Nodes ride along as self loops, so the inputs are computed once and
-    # every later step reads the checkpoint instead of the source tables.
-    graph = (
-        edges.select("a", "b")
-        .unionByName(nodes.select(F.col("node").alias("a"), F.col("node").alias("b")))
-        .distinct()
-        .checkpoint()
-    )
-    e = _canonical(graph).checkpoint()
-    for _ in range(MAX_ROUNDS):
-        e = _small_star(_large_star(e)).checkpoint()
-        # Converged when the graph is a set of stars: no node is both a leaf
-        # (a "hi" end) and the centre of another node (a "lo" end).
-        his = e.select(F.col("hi").alias("n")).distinct()
-        los = e.select(F.col("lo").alias("n")).distinct()
-        if his.join(los, "n").limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
-    labels = e.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
-    every_node = graph.select(F.col("a").alias("node")).unionByName(graph.select(F.col("b").alias("node"))).distinct()
+    labels = component_labels(edges)
     return (
-        every_node.join(labels, "node", "left")
+        nodes.select("node").distinct()
+        .join(labels, "node", "left")
         .select("node", F.coalesce("component", "node").alias("component"))
     )

@@ -2,21 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Row bound under which a lookup side is shipped to every task.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+_SPREAD = "__spread"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint ``df`` for a broadcast join only when it provably has at most ``max_rows`` rows.
+def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str] | str, how: str = "inner") -> DataFrame:
+    """Equi-join that adaptive execution may split when one key holds much of ``left``.
 
-    The bound is checked with a bounded count (``limit(max_rows + 1)``), so the
-    check itself never scans more than ``max_rows + 1`` rows. A larger side is
-    returned unhinted and Spark plans a shuffle join (adaptive execution may
-    still broadcast it from runtime sizes).
+    Adaptive execution splits a hot partition only where both sides are
+    shuffled for the join itself. A side that was just grouped or
+    de-duplicated on the join keys is already partitioned by them, so Spark
+    reuses that partitioning and the hot key stays in one task. A derived key
+    column, equal on both sides whenever the keys are equal, makes Spark
+    shuffle both for the join. Rows with a null key never match, as in any
+    equi-join; on the left side of an outer or anti join they are spread by
+    their content instead of meeting in one task.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    on = [on] if isinstance(on, str) else list(on)
+    keys = F.xxhash64(*[F.col(k) for k in on])
+    has_null = F.lit(False)
+    for k in on:
+        has_null = has_null | F.col(k).isNull()
+    others = [F.col(c) for c, kind in left.dtypes if c not in on and not kind.startswith(("map", "variant", "struct", "array"))]
+    spread = F.when(has_null, F.xxhash64(*others)).otherwise(keys) if others else keys
+    joined = left.withColumn(_SPREAD, spread).join(right.withColumn(_SPREAD, keys), [*on, _SPREAD], how)
+    return joined.drop(_SPREAD)

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from leadloom.functions.text import company_slug, na_to_null
 from leadloom.operators.dedup import keep_first
 from leadloom.operators.delta import new_rows
-from leadloom.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from leadloom.plans import sql
 from leadloom.sources.schemas import COMPANY_COLUMNS, CONTACT_COLUMNS, EXPORT_COLUMNS, POST_COLUMNS
 from leadloom.sources.tables import read_table
@@ -42,28 +41,19 @@ def clean_export(reactions: DataFrame) -> DataFrame:
     )
 
 
-def link_sheet(links: DataFrame, broadcast: bool | None = None) -> DataFrame:
-    """The sheet columns used for attribution, hinted for broadcast when small.
-
-    ``broadcast=None`` checks the size; ``True`` means the caller already
-    checked it (a stream checks once, not once per batch); ``False`` leaves
-    the join strategy to Spark.
-    """
-    sheet = links.select("link_ord", "link", F.col("post").alias("postName"), F.col("id").alias("postId"))
-    if broadcast is None:
-        return broadcast_if_small(sheet)
-    return F.broadcast(sheet) if broadcast else sheet
+def link_sheet(links: DataFrame) -> DataFrame:
+    """The sheet columns used for attribution, named as in the warehouse."""
+    return links.select("link_ord", "link", F.col("post").alias("postName"), F.col("id").alias("postId"))
 
 
-def attribute(clean: DataFrame, links: DataFrame, platform: str = PLATFORM, sheet: DataFrame | None = None) -> DataFrame:
+def attribute(clean: DataFrame, links: DataFrame, platform: str = PLATFORM) -> DataFrame:
     """Left-join reactions to the link sheet on the exact post URL and tag the platform.
 
     A reaction matching k sheet rows yields k rows; none yields one row with
-    null ``link_ord``, ``postName`` and ``postId``. The sheet is broadcast
-    only after its size is checked (pass ``sheet`` from :func:`link_sheet`
-    to reuse one check).
+    null ``link_ord``, ``postName`` and ``postId``. Spark broadcasts the sheet
+    when its size allows, and splits hot posts when it does not.
     """
-    sheet = link_sheet(links) if sheet is None else sheet
+    sheet = link_sheet(links)
     joined = clean.join(sheet, clean["postUrl"] == sheet["link"], "left")
     cols = [c for c in clean.columns if c not in ("postName", "postId", "platform")]
     return joined.select(*cols, "link_ord", "postName", "postId", F.lit(platform).alias("platform"))
@@ -119,30 +109,25 @@ def posts(attributed: DataFrame) -> DataFrame:
     return keep_first(attributed, ["postUrl"], ORDER, list(POST_COLUMNS))
 
 
-# A load filters a stored table by a broadcast of its keys only when the stored
-# table has at least this many times the export's rows; below that, shuffling
-# the stored keys costs less than the extra broadcast jobs.
-REDUCTION_RATIO = 10
-
 # Key and null-safety of the novelty test of each stored table: contacts by
 # profile link and posts by URL (a null matches a stored null), companies by
 # slug id.
 NOVELTY = {"contacts": ("profileLink", True), "companies": ("companyId", False), "posts": ("postUrl", True)}
 
 
-def new_contacts(contacts_df: DataFrame, stored: DataFrame, key_filter: DataFrame | None = None) -> DataFrame:
+def new_contacts(contacts_df: DataFrame, stored: DataFrame) -> DataFrame:
     """Contacts whose ``profileLink`` is not stored (a null link matches a stored null)."""
-    return new_rows(contacts_df, stored, ["profileLink"], null_safe=True, key_filter=key_filter)
+    return new_rows(contacts_df, stored, ["profileLink"], null_safe=True)
 
 
-def new_companies(companies_df: DataFrame, stored: DataFrame, key_filter: DataFrame | None = None) -> DataFrame:
+def new_companies(companies_df: DataFrame, stored: DataFrame) -> DataFrame:
     """Companies whose slug id is not stored: novelty is by ``companyId``, not URL."""
-    return new_rows(companies_df, stored, ["companyId"], null_safe=False, key_filter=key_filter)
+    return new_rows(companies_df, stored, ["companyId"], null_safe=False)
 
 
-def new_posts(posts_df: DataFrame, stored: DataFrame, key_filter: DataFrame | None = None) -> DataFrame:
+def new_posts(posts_df: DataFrame, stored: DataFrame) -> DataFrame:
     """Posts whose URL is not stored (a null URL matches a stored null)."""
-    return new_rows(posts_df, stored, ["postUrl"], null_safe=True, key_filter=key_filter)
+    return new_rows(posts_df, stored, ["postUrl"], null_safe=True)
 
 
 # --------------------------------------------------------------------------- the ingest job
@@ -154,57 +139,29 @@ def run_ingest(
     warehouse: Warehouse,
     load_id: int,
     platform: str = PLATFORM,
-    sheet: DataFrame | None = None,
-    broadcast_keys_below: int | None = DEFAULT_BROADCAST_ROWS,
-    export_rows: int | None = None,
-    reduction_ratio: int = REDUCTION_RATIO,
 ) -> DataFrame:
     """Append the unseen contacts, companies and posts of one export to ``warehouse``.
 
-    Deltas are computed against the loads before ``load_id`` and written as
+    Deltas are computed against every other load and written as
     load ``load_id`` (contacts, then companies, then posts), so re-running the
     same load after a failure rewrites it instead of appending twice. Returns
     ``(table_name, rows_loaded)`` for the three tables, counted by the writes
     themselves. The attributed export feeds all three tables, so it is
     persisted (recomputable from its source if an executor is lost).
-
-    Join strategy per table: when the export provably has fewer than
-    ``broadcast_keys_below`` rows (``export_rows`` if the caller knows it,
-    else a count of the attributed export) and the stored table holds at
-    least ``reduction_ratio`` times as many rows, the stored table is
-    filtered map-side by a broadcast of the keys appearing in the export (a
-    superset of the table's keys) instead of being shuffled whole (see
-    :func:`leadloom.operators.delta.new_rows`). Results are the same either
-    way.
     """
     spark = reactions.sparkSession
-    attributed = attribute(clean_export(reactions), links, platform, sheet).persist(StorageLevel.MEMORY_AND_DISK)
+    attributed = attribute(clean_export(reactions), links, platform).persist(StorageLevel.MEMORY_AND_DISK)
     counts = []
     try:
-        # Every key set of the export has at most as many rows as the export,
-        # so one count bounds all three broadcasts.
-        n = None
-        if broadcast_keys_below is not None:
-            n = export_rows if export_rows is not None else attributed.count()
         winners = company_winners(attributed)
         tables = {
             "contacts": contacts(attributed, winners),
             "companies": winners.select(*COMPANY_COLUMNS),
             "posts": posts(attributed),
         }
-        # Keys each table could hold, read straight from the cached export.
-        export_keys = {
-            "contacts": attributed.select("profileLink"),
-            "companies": attributed.select(company_slug("companyName").alias("companyId")),
-            "posts": attributed.select("postUrl"),
-        }
         for table in warehouse.tables:
             key, null_safe = NOVELTY[table]
-            stored = warehouse.read(table, load_id)
-            small = n is not None and n < broadcast_keys_below
-            worth_it = small and warehouse.stored_rows(table) >= reduction_ratio * max(n, 1)
-            key_filter = export_keys[table] if worth_it else None
-            delta = new_rows(tables[table], stored, [key], null_safe=null_safe, key_filter=key_filter)
+            delta = new_rows(tables[table], warehouse.read(table, except_load=load_id), [key], null_safe=null_safe)
             counts.append((table, warehouse.append(table, delta, load_id)))
     finally:
         attributed.unpersist()

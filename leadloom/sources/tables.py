@@ -29,17 +29,20 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
 
     On a cluster the checkpoint directory is a shared, fault-tolerant folder
     named by ``spark.checkpoint.dir``; jobs that cut lineage or stage tables
-    write there. Only when the session names none (a local test session) is a
-    private temporary folder created and registered as the checkpoint directory.
+    write there. A session on one machine (``local[...]``) that names none gets
+    a private temporary folder; a cluster session that names none is refused,
+    because executors could not see each other's files.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="leadloom-")
         spark.sparkContext.setCheckpointDir(root)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure ``checkpoint()`` has a directory: the session's, else a fresh local one (tests)."""
+    """Make sure ``checkpoint()`` has a directory: the session's, else a fresh one on a single machine."""
     if not spark.sparkContext.getCheckpointDir():
-        scratch_dir(spark, "checkpoints")
+        spark.sparkContext.setCheckpointDir(scratch_dir(spark, "checkpoints"))

@@ -30,17 +30,6 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._rows: dict[str, int] = {}
-
-    def stored_rows(self, table: str) -> int:
-        """Rows stored in ``table`` (all loads): known from :meth:`create` or counted once,
-        then kept up to date by :meth:`append`.
-
-        Used only to choose join strategies, never to decide results.
-        """
-        if table not in self._rows:
-            self._rows[table] = self.read_all(table).count()
-        return self._rows[table]
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -56,17 +45,18 @@ class Warehouse:
             seed = seeds.get(table)
             if seed is None:
                 seed = self.spark.createDataFrame([], STORED_SCHEMAS[table])
-            self._rows[table] = self.append(table, seed.select(*cols), SEED_LOAD)
+            self.append(table, seed.select(*cols), SEED_LOAD)
         return self
 
-    def read(self, table: str, before_load: int | None = None) -> DataFrame:
-        """Stored rows (stored columns only); with ``before_load``, only loads earlier than it.
+    def read(self, table: str, except_load: int | None = None) -> DataFrame:
+        """Stored rows (stored columns only); with ``except_load``, without those of that load.
 
-        The load filter is a partition filter, so later partitions are never scanned.
+        A load compares its rows with every load but its own earlier attempt,
+        so exports may land in any order. The load filter is a partition filter.
         """
         df = self.spark.read.schema(self._schema(table)).parquet(self.path(table))
-        if before_load is not None:
-            df = df.where(F.col(LOAD_COLUMN) < F.lit(before_load))
+        if except_load is not None:
+            df = df.where(F.col(LOAD_COLUMN) != F.lit(except_load))
         return df.select(*STORED_SCHEMAS[table].fieldNames())
 
     def read_load(self, table: str, load_id: int) -> DataFrame:
@@ -96,12 +86,7 @@ class Warehouse:
             .partitionBy(LOAD_COLUMN)
             .parquet(self.path(table))
         )
-        rows = int(written.get["rows"])
-        if table in self._rows:
-            # A re-run of the same load counts its rows twice here; the figure
-            # only steers join strategies.
-            self._rows[table] += rows
-        return rows
+        return int(written.get["rows"])
 
     def read_all(self, table: str) -> DataFrame:
         """Stored rows with their ``load_id``."""

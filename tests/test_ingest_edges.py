@@ -2,6 +2,8 @@
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from leadloom.plans import ingest
 from leadloom.sources.warehouse import Warehouse
 from tests import fixtures
@@ -77,23 +79,14 @@ def test_results_do_not_depend_on_partitioning(spark):
     assert sorted(a, key=key) == sorted(b, key=key)
 
 
-def test_broadcast_filtered_loads_match_shuffled_loads(spark, sf_small, tmp_path):
-    from pyspark.sql import functions as F
-
-    from leadloom.sources.tables import read_table
-
-    reactions = read_table(spark, sf_small, "reactions")
-    links = read_table(spark, sf_small, "post_links")
-    results = {}
-    for mode, ratio in (("shuffled", None), ("filtered", 0)):
-        wh = ingest.warehouse_from_stored(spark, sf_small, str(tmp_path / mode))
-        out = []
-        for e in sorted(r[0] for r in reactions.select("export_no").distinct().collect()):
-            rows = reactions.where(F.col("export_no") == e)
-            if ratio is None:
-                report = ingest.run_ingest(rows, links, wh, e, broadcast_keys_below=None)
-            else:
-                report = ingest.run_ingest(rows, links, wh, e, reduction_ratio=ratio)
-            out.extend((e, t, n) for t, n in report.collect())
-        results[mode] = (sorted(out), {t: sorted(map(str, wh.read(t).collect())) for t in Warehouse.tables})
-    assert results["shuffled"] == results["filtered"]
+def test_late_lower_numbered_export_adds_no_duplicates(spark, sf_small, tmp_path):
+    reactions = spark.read.parquet(f"{sf_small}/reactions.parquet")
+    links = spark.read.parquet(f"{sf_small}/post_links.parquet")
+    wh = ingest.warehouse_from_stored(spark, sf_small, str(tmp_path / "wh"))
+    one = reactions.where(F.col("export_no") == reactions.agg(F.min("export_no")).first()[0])
+    first = {r[0]: r[1] for r in ingest.run_ingest(one, links, wh, 5).collect()}
+    assert first["contacts"] > 0
+    # The same rows landing later under a lower number hold nothing new.
+    assert {r[1] for r in ingest.run_ingest(one, links, wh, 3).collect()} == {0}
+    # A repeated load replaces its own rows instead of adding to them.
+    assert {r[0]: r[1] for r in ingest.run_ingest(one, links, wh, 5).collect()} == first
