@@ -1,18 +1,20 @@
 """Language-model scores of whole texts: a smoothed word model and a causal attention model.
 
 Word counts come from all training documents. The attention model reads the
-subword ids that a public tokenizer gives to each word. It predicts a group of
-ids: each frequent id is a group of its own and the others share some. The id
-within its group then has its share of the group's count. That keeps the
-output small enough to score every subword of a large corpus on CPUs.
+subword ids that a public tokenizer gives to frequent words, and one id for
+any rare word, whose own chance then comes from the counts. The model predicts
+a group of ids: each of the most used ids is a group of its own and the others
+share some. The id within its group has its share of the group's count. That
+keeps the output small enough to score every subword of a large corpus on CPUs.
 
 Tasks train the attention model from common first weights on one training
 document in ``TRAIN_ONE_IN`` each, and their weights are averaged, so the text
 it learns from grows with the corpus.
 
-Frequent words are looked up in a table of bounded size; the occurrences of
-all other words are joined with the full counts by shuffling. Frequent words,
-which would make hot keys, never reach that join.
+Frequent words are those with at least a 2**20th of all words, so there can be
+no more than 2**20 of them, and their table fits every task. Occurrences of
+rare words are joined with the counts by shuffling; without the frequent words
+that join has no hot keys.
 """
 
 from __future__ import annotations
@@ -20,10 +22,10 @@ from __future__ import annotations
 import os
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,19 +34,19 @@ from leadloom.operators.joins import skew_join
 from leadloom.sources.tables import ensure_checkpoint_dir, read_table
 
 VOCABULARY = "byte_bpe_50k.json"
-FREQUENT_WORDS = 1 << 17
+FREQUENT_SHARE = 1 / (1 << 20)
 OWN_GROUPS, SHARED_GROUPS = 47, 16
 TRAIN_ONE_IN = 16
 SMOOTHING = 0.1
-# Words that a worker counts or remembers before it hands them on or starts afresh.
-REMEMBERED = 1 << 19
+# Distinct words that a task counts before it hands them on.
+HELD_WORDS = 1 << 19
 # Subwords that are windowed and scored together.
 CHUNK = 1 << 18
 
 
-def text_words(text: str | None) -> list[str]:
+def text_words(text: str | None) -> list[bytes]:
     """Lower-cased (A-Z) runs of characters other than ASCII white space."""
-    return [w.decode("utf-8", "replace") for w in (text or "").encode("utf-8", "replace").lower().split()]
+    return (text or "").encode("utf-8", "replace").lower().split()
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -54,8 +56,8 @@ def word_counts(texts: DataFrame) -> DataFrame:
         held: Counter = Counter()
         for batch in batches:
             for text in batch["text"]:
-                held.update((text or "").encode("utf-8", "replace").lower().split())
-                if len(held) > REMEMBERED:
+                held.update(text_words(text))
+                if len(held) > HELD_WORDS:
                     yield table(held)
                     held = Counter()
         yield table(held)
@@ -67,52 +69,35 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInPandas(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-class Subwords:
-    """Subword ids of words, remembered; id 0 of the result ends a text and others are shifted by one."""
+class Lexicon:
+    """Frequent words with their counts and subword ids; id 0 ends a text, id 1 is any rare word."""
 
-    def __init__(self, path: str):
+    def __init__(self, counts: dict[str, int], total: int, ends: int, tokenizer_path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.size = self.tokenizer.get_vocab_size() + 1
-        self.known: dict[str, list[int]] = {}
-
-    def learn(self, words: set[str]) -> None:
-        new = list(words.difference(self.known))
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = list(words)
-        encoded = self.tokenizer.encode_batch_fast([" " + w for w in new], add_special_tokens=False)
-        self.known.update((w, [i + 1 for i in e.ids]) for w, e in zip(new, encoded, strict=True))
-
-    def of(self, words: list[str]) -> np.ndarray:
-        """Ids of a text's words and the end."""
-        self.learn(set(words))
-        return np.fromiter(chain(chain.from_iterable(map(self.known.__getitem__, words)), (0,)), np.int64)
-
-
-def subword_counts(counts: DataFrame, path: str, ends: int) -> np.ndarray:
-    """Occurrences of every subword id in the counted words, and of the end."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        subwords = Subwords(path)
-        total = np.zeros(subwords.size, np.int64)
-        for batch in batches:
-            for at in range(0, len(batch), 10_000):
-                part = batch.iloc[at : at + 10_000]
-                encoded = subwords.tokenizer.encode_batch_fast([" " + w for w in part["word"]], add_special_tokens=False)
-                for e, n in zip(encoded, part["n"].tolist(), strict=True):
-                    for i in e.ids:
-                        total[i + 1] += n
-        used = np.flatnonzero(total)
-        yield pd.DataFrame({"id": used, "n": total[used]})
-
-    rows = counts.mapInPandas(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).collect()
-    total = np.zeros(Subwords(path).size, np.int64)
-    total[[r["id"] for r in rows]] = [r["n"] for r in rows]
-    total[0] = ends
-    return total
+        tokenizer = Tokenizer.from_file(tokenizer_path)
+        words = sorted(counts)
+        self.number = {w.encode(): i for i, w in enumerate(words, 1)}
+        encoded = tokenizer.encode_batch_fast([" " + w for w in words], add_special_tokens=False)
+        ids = [[1], *[[i + 2 for i in e.ids] for e in encoded], [0]]
+        self.counts = np.array([total - ends - sum(counts.values()), *[counts[w] for w in words], ends], np.int64)
+        self.length = np.array(list(map(len, ids)))
+        self.start = np.cumsum(self.length) - self.length
+        self.ids = np.concatenate(ids)
+        used = np.bincount(self.ids, np.repeat(self.counts, self.length), tokenizer.get_vocab_size() + 2)
+        self.groups, self.within = id_groups(used)
+
+    def numbers(self, words: list[bytes]) -> np.ndarray:
+        """Number of each word (0: rare) and of the end."""
+        get = self.number.get
+        return np.array([*[get(w, 0) for w in words], len(self.counts) - 1])
+
+    def subwords(self, numbers: np.ndarray) -> np.ndarray:
+        """Ids of all words, one after the other."""
+        length = self.length[numbers]
+        first = self.start[numbers] - (np.cumsum(length) - length)
+        return self.ids[np.repeat(first, length) + np.arange(length.sum())]
 
 
 def id_groups(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -123,18 +108,17 @@ def id_groups(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return groups, np.log(smoothed / np.bincount(groups, smoothed)[groups])
 
 
-def train_attention(texts: DataFrame, path: str, groups: np.ndarray) -> dict[str, np.ndarray]:
+def train_attention(texts: DataFrame, lexicon: Broadcast) -> dict[str, np.ndarray]:
     """Weights averaged over tasks, each weighted by the windows that it learned from."""
     symbols = OWN_GROUPS + SHARED_GROUPS + 1
     first = attention.initial(symbols)
-    shared = texts.sparkSession.sparkContext.broadcast(groups)
 
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        subwords, trainer, seen = Subwords(path), attention.Trainer(symbols), 0
+        known, trainer, seen = lexicon.value, attention.Trainer(symbols), 0
         for batch in batches:
             held, size = [], 0
             for number, text in enumerate(batch["text"], 1):
-                held.append(shared.value[subwords.of(text_words(text))])
+                held.append(known.groups[known.subwords(known.numbers(text_words(text)))])
                 size += len(held[-1])
                 if size >= CHUNK or number == len(batch):
                     inputs, targets, _ = attention.windows(held)
@@ -156,19 +140,18 @@ def train_attention(texts: DataFrame, path: str, groups: np.ndarray) -> dict[str
     return weights
 
 
-def _attention_scores(subwords: Subwords, model: tuple, texts: list[list[str]]) -> list[float]:
-    """Log10 probability of each text, end included."""
-    weights, groups, within = model
+def _attention_scores(lexicon: Lexicon, weights: dict[str, np.ndarray], texts: list[np.ndarray]) -> list[float]:
+    """Log10 probability of each text of word numbers, its rare words counted as such."""
     scores: list[float] = []
     held: list[np.ndarray] = []
     size = 0
-    for number, words in enumerate(texts, 1):
-        held.append(subwords.of(words))
+    for number, numbers in enumerate(texts, 1):
+        held.append(lexicon.subwords(numbers))
         size += len(held[-1])
         if size >= CHUNK or number == len(texts):
-            inputs, targets, owner = attention.windows([groups[ids] for ids in held])
+            inputs, targets, owner = attention.windows([lexicon.groups[ids] for ids in held])
             rows = attention.log_chances(weights, inputs, targets).sum(axis=1, dtype=np.float64)
-            sums = np.bincount(owner, rows, len(held)) + [within[ids].sum() for ids in held]
+            sums = np.bincount(owner, rows, len(held)) + [lexicon.within[ids].sum() for ids in held]
             scores += (sums / np.log(10)).tolist()
             held, size = [], 0
     return scores
@@ -192,49 +175,49 @@ def score_documents(documents: DataFrame, training: Column, tokenizer_path: str)
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     total, distinct = total + ends, distinct + (ends > 0)
     norm = total + SMOOTHING * (distinct + 1)
-    frequent = dict(map(tuple, counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()))
+    frequent = dict(map(tuple, counts.where(F.col("n") >= total * FREQUENT_SHARE).collect()))
 
-    groups, within = id_groups(subword_counts(counts, tokenizer_path, ends))
+    words = Lexicon(frequent, total, ends, tokenizer_path)
+    lexicon = spark.sparkContext.broadcast(words)
     taken = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(TRAIN_ONE_IN)) == 0)
-    weights = train_attention(taken, tokenizer_path, groups)
-    table = {w: float(np.log10((n + SMOOTHING) / norm)) for w, n in frequent.items()}
-    end = float(np.log10((ends + SMOOTHING) / norm))
-    shared = spark.sparkContext.broadcast((table, (weights, groups, within)))
+    weights = train_attention(taken, lexicon)
+    logs = np.log10((words.counts + SMOOTHING) / norm)
+    logs[0] = 0  # rare words get theirs from the join
+    rare_norm = int(words.counts[0]) + SMOOTHING * (distinct - (ends > 0) - len(frequent) + 1)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, model = shared.value
-        subwords = Subwords(tokenizer_path)
+        known = lexicon.value
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.iloc[at : at + 1000]
-                texts = [text_words(t) for t in part["text"]]
-                rare_words, rare_rows, sums, found = [], [], [], []
-                for row, words in zip(part["row"], texts, strict=True):
-                    logs = [known.get(w) for w in words]
-                    rare = [w for w, x in zip(words, logs, strict=True) if x is None]
-                    rare_words += rare
-                    rare_rows += [row] * len(rare)
-                    sums.append(end + sum(x for x in logs if x is not None))
-                    found.append(len(words) - len(rare) + (ends > 0))
+                rows, texts, rare_words, rare_rows = part["row"].to_numpy(), [], [], []
+                for row, text in zip(rows, part["text"], strict=True):
+                    found = text_words(text)
+                    texts.append(known.numbers(found))
+                    rare = np.flatnonzero(texts[-1] == 0)
+                    rare_words += [found[i].decode("utf-8", "replace") for i in rare]
+                    rare_rows.append(np.full(len(rare), row))
                 yield pd.DataFrame(
                     {
-                        "row": part["row"].to_numpy(),
+                        "row": rows,
                         "word": None,
                         "doc_id": part["doc_id"].astype("Int64").to_numpy(dtype=object, na_value=None),
-                        "n_tokens": [len(w) + 1 for w in texts],
-                        "known": found,
-                        "logs": sums,
-                        "score": _attention_scores(subwords, model, texts),
+                        "n_tokens": list(map(len, texts)),
+                        "known": [int((t > 0).sum()) - (ends == 0) for t in texts],
+                        "logs": [logs[t].sum() for t in texts],
+                        "score": _attention_scores(known, weights, texts),
                     }
                 )
                 yield pd.DataFrame(
-                    {"row": rare_rows, "word": rare_words, "doc_id": None, "n_tokens": 0, "known": 0, "logs": 0.0, "score": 0.0}
+                    {"row": np.concatenate(rare_rows), "word": pd.Series(rare_words, dtype=object), "doc_id": None}
+                    | {"n_tokens": 0, "known": 0, "logs": 0.0, "score": 0.0}
                 )
 
     kind = "row bigint, word string, doc_id bigint, n_tokens bigint, known bigint, logs double, score double"
     rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint"), "text")
     joined = skew_join(rows.mapInPandas(score, kind), counts, "word", "left")
-    rare = F.log10((F.coalesce("n", F.lit(0)) + SMOOTHING) / F.lit(norm))
+    smoothed = F.coalesce("n", F.lit(0)) + SMOOTHING
+    is_word = F.col("word").isNotNull()
     return (
         joined.groupBy("row")
         .agg(
@@ -242,8 +225,8 @@ def score_documents(documents: DataFrame, training: Column, tokenizer_path: str)
             F.sum("n_tokens").alias("n_tokens"),
             F.sum(F.col("known") + F.col("n").isNotNull().cast("bigint")).alias("n_known"),
             F.lit(int(total)).cast("bigint").alias("train_tokens"),
-            F.sum(F.when(F.col("word").isNull(), F.col("logs")).otherwise(rare)).alias("base_score"),
-            F.sum("score").alias("score"),
+            F.sum(F.when(is_word, F.log10(smoothed / norm)).otherwise(F.col("logs"))).alias("base_score"),
+            F.sum(F.when(is_word, F.log10(smoothed / rare_norm)).otherwise(F.col("score"))).alias("score"),
         )
         .drop("row")
     )
