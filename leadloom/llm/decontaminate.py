@@ -180,7 +180,7 @@ def without_spans(text: Column, spans: Column) -> Column:
             dtype=object,
         )
 
-    return F.when(F.size(spans) == 0, text).otherwise(cut(text, spans))
+    return cut(text, spans)
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

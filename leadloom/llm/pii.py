@@ -171,11 +171,11 @@ def sanitised(text: Column, spans: Column) -> Column:
     def replace(texts: pd.Series, all_spans: pd.Series) -> pd.Series:
         words = {k: f"[{k.upper()}]" for k in KINDS} | {"generalise": "[TERM]", "remove": ""}
         return pd.Series(
-            [t if t is None else redact(t, [(s["start"], s["end"], words[s["kind"]]) for s in x]) for t, x in zip(texts, all_spans, strict=True)],
+            [redact(t, [(s["start"], s["end"], words[s["kind"]]) for s in x]) for t, x in zip(texts, all_spans, strict=True)],
             dtype=object,
         )
 
-    return F.when(F.size(spans) == 0, text).otherwise(replace(text, spans))
+    return replace(text, spans)
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

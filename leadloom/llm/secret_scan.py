@@ -175,11 +175,11 @@ def masked(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
     @F.pandas_udf("string")
     def replace(texts: pd.Series, all_spans: pd.Series) -> pd.Series:
         return pd.Series(
-            [t if t is None else redact(t, [(s["start"], s["end"], mask) for s in x]) for t, x in zip(texts, all_spans, strict=True)],
+            [redact(t, [(s["start"], s["end"], mask) for s in x]) for t, x in zip(texts, all_spans, strict=True)],
             dtype=object,
         )
 
-    return F.when(F.size(spans) == 0, text).otherwise(replace(text, spans))
+    return replace(text, spans)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,8 +34,10 @@ def hashed(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
-def redact(text: str, spans: list[tuple[int, int, str]]) -> str:
+def redact(text: str | None, spans: list[tuple[int, int, str]]) -> str | None:
     """``text`` with every ``(start, end, replacement)`` span replaced; overlapping spans merge into the first."""
+    if not spans:
+        return text
     out, at = [], 0
     for start, end, replacement in sorted(spans):
         if start >= at:
