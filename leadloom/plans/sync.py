@@ -10,7 +10,7 @@ every attempt; a restart skips leads already logged as created.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -23,14 +23,10 @@ from leadloom.operators.delta import new_rows
 from leadloom.plans import sql as _sql
 from leadloom.sources import crm
 from leadloom.sources.schemas import CONTACT_COLUMNS, DELIVERY_LOG
-from leadloom.sources.tables import read_table
+from leadloom.sources.tables import ensure_checkpoint_dir, read_table
 
 LEAD_COLUMNS = [*CONTACT_COLUMNS, "postName"]
 
-# Upper bound on property names turned into columns of the wide CRM table: the
-# names are the CRM's schema, gathered on the driver to plan the projection.
-MAX_WIDE_COLUMNS = 10_000
-
 # CRM create-request properties and the lead column each comes from, in request order.
 PAYLOAD_FIELDS = (
     ("post_id", "postId"),
@@ -41,7 +37,6 @@ PAYLOAD_FIELDS = (
     ("firstname", "name"),
     ("lastname", "name"),
     ("jobtitle", "occupation"),
-    ("linkedin_profile_url_organic_social_pipeline", "profileLink"),
     ("hs_linkedin_url", "profileLink"),
     ("pb_linkedin_profile_url", "profileLink"),
     ("phantombuster_source_user_id", "sourceUserId"),
@@ -55,7 +50,6 @@ CRM_FIXED_PROPERTIES = (
     "createdate",
     "organic_social_stage",
     "organic_social_outreached",
-    "linkedin_profile_url_organic_social_pipeline",
     "latest_funding_date",
     "latest_funding_stage",
     "total_funding",
@@ -63,6 +57,9 @@ CRM_FIXED_PROPERTIES = (
     "post",
 )
 
+# Leads whose attempts are logged together.
+LEADS_PER_STEP = 2_000
+
 # Properties sent as text of an id; a missing id is sent as ``null_text``.
 STRINGIFIED = ("company_id", "phantombuster_source_user_id")
 
@@ -88,15 +85,20 @@ def dedupe_leads(leads: DataFrame) -> DataFrame:
     return keep_first(leads, ["profileLink"], order, LEAD_COLUMNS)
 
 
-def crm_payload(leads: DataFrame, null_text: str = "") -> DataFrame:
+def crm_payload(
+    leads: DataFrame, null_text: str = "", fields: Sequence[tuple[str, str]] = PAYLOAD_FIELDS
+) -> DataFrame:
     """``(profileLink, body)``: the JSON body of a CRM create request for each lead.
 
     Null values are sent as JSON nulls; the two id properties are sent as text,
-    with ``null_text`` for a missing id.
+    with ``null_text`` for a missing id. ``fields`` lists the properties and the
+    lead column of each; a column that the leads lack is sent as ``""``.
     """
     props = []
-    for prop, src in PAYLOAD_FIELDS:
-        if prop == "firstname":
+    for prop, src in fields:
+        if src not in leads.columns:
+            value = F.lit("")
+        elif prop == "firstname":
             value = first_name(src)
         elif prop == "lastname":
             value = last_name(src)
@@ -109,11 +111,13 @@ def crm_payload(leads: DataFrame, null_text: str = "") -> DataFrame:
     return leads.select("profileLink", body.alias("body"))
 
 
-def outbox_of(deduped: DataFrame, members: DataFrame) -> DataFrame:
+def outbox_of(
+    deduped: DataFrame, members: DataFrame, fields: Sequence[tuple[str, str]] = PAYLOAD_FIELDS
+) -> DataFrame:
     """Leads whose ``profileLink`` equals no member URL (exact text; a null link always passes)."""
     urls = members.select(crm.member_url(F.col("props")).alias("__url")).distinct()
     pending = deduped.join(urls, deduped["profileLink"] == urls["__url"], "left_anti")
-    return crm_payload(pending)
+    return crm_payload(pending, fields=fields)
 
 
 def delivery_plan_of(outbox: DataFrame, push_log: DataFrame) -> DataFrame:
@@ -171,20 +175,29 @@ def deliver(plan: DataFrame, sender: Sender, parallelism: int = 8) -> DataFrame:
 def run_delivery(plan: DataFrame, sender: Sender, log_path: str, parallelism: int = 8) -> DataFrame:
     """Deliver the leads of ``plan`` not yet logged as created in ``log_path``, appending the attempts.
 
-    The attempts are written in one action; the returned DataFrame reads the
-    log back. Re-running after a stop skips every lead already created.
+    The plan is sent in steps of about :data:`LEADS_PER_STEP` leads, and each
+    step's attempts are in the log before the next one starts. A run that was
+    stopped and started again skips every lead already logged as created, so
+    at most the leads of the broken step are sent twice; the profile link lets
+    the receiver recognise them. The returned DataFrame reads the log back.
     """
     spark = plan.sparkSession
     spark.createDataFrame([], DELIVERY_LOG).write.mode("append").parquet(log_path)
     done = spark.read.schema(DELIVERY_LOG).parquet(log_path).where("ok").select("profileLink")
     todo = new_rows(plan, done, ["profileLink"], null_safe=True)
-    deliver(todo, sender, parallelism).write.mode("append").parquet(log_path)
+    # The steps must not change while the log grows under them.
+    ensure_checkpoint_dir(spark)
+    todo = todo.select("profileLink", "body").checkpoint()
+    steps = todo.count() // LEADS_PER_STEP + 1
+    for step in range(steps):
+        part = todo.where(F.pmod(F.xxhash64("profileLink", "body"), F.lit(steps)) == step)
+        deliver(part, sender, parallelism).write.mode("append").parquet(log_path)
     return spark.read.schema(DELIVERY_LOG).parquet(log_path)
 
 
 def ensure_complete(walks: DataFrame) -> None:
     """Raise when any CRM list stopped before its end: a partial member list re-sends members."""
-    broken = walks.where(~F.col("complete")).select("list_id", "stop_page", "stop_reason").limit(20).collect()
+    broken = walks.where(~F.col("complete")).select("list_id", "stop_page", "stop_reason").collect()
     if broken:
         raise ValueError(f"incomplete CRM lists: {[tuple(r) for r in broken]}")
 
@@ -258,15 +271,19 @@ def contacts_wide_of(members: DataFrame) -> DataFrame:
     """One column per property name seen in any member, each cell unwrapped.
 
     The distinct property names (a small set: the CRM's schema, not its data)
-    are gathered first, refusing more than :data:`MAX_WIDE_COLUMNS`; the wide
-    table is then a single projection of the map, with no shuffle.
+    are gathered first; the wide table is then a single projection of the map,
+    with no shuffle. A name that equals an earlier column but for its case gets
+    a number, because tables cannot hold both.
     """
-    found = members.select(F.explode(F.map_keys("props")).alias("k")).distinct().limit(MAX_WIDE_COLUMNS + 1).collect()
-    if len(found) > MAX_WIDE_COLUMNS:
-        raise ValueError(f"more than {MAX_WIDE_COLUMNS} distinct CRM property names; use the long form instead")
-    names = sorted(r[0] for r in found)
+    found = members.select(F.explode(F.map_keys("props")).alias("k")).distinct().collect()
     keys = ["list_id", "page_no", "pos", "vid"]
-    cols = [crm.property_value(F.col("props"), n).alias(n if n not in keys else f"{n}_property") for n in names]
+    taken, cols = set(keys), []
+    for name in sorted(r[0] for r in found):
+        column, number = (f"{name}_property" if name in keys else name), 2
+        while column.lower() in taken:
+            column, number = f"{name}_{number}", number + 1
+        taken.add(column.lower())
+        cols.append(crm.property_value(F.col("props"), name).alias(column))
     return members.select(*keys, *cols)
 
 
@@ -503,7 +520,6 @@ SELECT profileLink, CAST(json_object('properties', json_object(
     'firstname', coalesce(split_part(name, ' ', 1), ''),
     'lastname', CASE WHEN strpos(name, ' ') > 0 THEN substr(name, strpos(name, ' ') + 1) ELSE '' END,
     'jobtitle', occupation,
-    'linkedin_profile_url_organic_social_pipeline', profileLink,
     'hs_linkedin_url', profileLink, 'pb_linkedin_profile_url', profileLink,
     'phantombuster_source_user_id', coalesce(CAST(sourceUserId AS VARCHAR), ''))) AS VARCHAR) AS body
 FROM leads l

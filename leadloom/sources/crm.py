@@ -14,7 +14,7 @@ Identical re-landed pages count once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.functions.text import email_domain, strip_ws
@@ -25,13 +25,20 @@ def _bool_true(v: Column) -> Column:
     return F.coalesce((F.schema_of_variant(v) == "BOOLEAN") & F.try_variant_get(v, "$", "boolean"), F.lit(False))
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let this session parse JSON objects that repeat a key, as some responses do."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """One row per ``(list_id, page_no)`` with the parsed body and its page flags.
 
     Columns: ``list_id, page_no, status, doc`` (VARIANT, null unless a 200
     body parses), ``usable`` (200 and a JSON object), ``continues`` (usable,
-    ``has-more`` is true and ``vid-offset`` is a number).
+    ``has-more`` is true and ``vid-offset`` is a number). A repeated key in a
+    body is no error: Spark keeps its last value.
     """
+    allow_repeated_keys(pages.sparkSession)
     unique = pages.select("list_id", "page_no", "status", "body").dropDuplicates(["list_id", "page_no"])
     doc = F.when(F.col("status") == 200, F.try_parse_json("body"))
     parsed = unique.select("list_id", "page_no", "status", doc.alias("doc"))

@@ -1,18 +1,17 @@
 """Streaming hourly reactions per post, with a one-day lateness allowance.
 
-Files arrive in export order, one per micro-batch. The watermark after file
-``k`` is the latest ``scraped_at`` seen in files up to ``k`` minus the
-allowance; a row of a later file that is older than it (or has no
+The watermark of an export is the latest ``scraped_at`` of all lower-numbered
+exports minus the allowance. A row that is older than it (or has no
 ``scraped_at``) is dropped, every other row counts in the hour holding its
 ``scraped_at``.
 
 Spark's built-in watermark judges lateness by the end of the row's window, so
 a late row whose hour is still open would be counted; the rule here is per
-row. The job therefore keeps its watermark as data: each file's batch writes
-its hourly counts and its latest ``scraped_at`` into partitions keyed by
-``export_no``, and the next file derives the watermark from the earlier
-partitions. A replayed batch rewrites its own partitions, so a restart gives
-the same final result.
+row. The job therefore keeps its watermarks as data: each export has its
+hourly counts, its latest ``scraped_at`` and the watermark used in partitions
+of its own. When an export lands late, the exports after it whose watermark
+changes are counted again, so the result does not depend on the order of
+landing, and a replayed batch changes nothing.
 """
 
 from __future__ import annotations
@@ -25,7 +24,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from leadloom.functions.text import na_to_null
 from leadloom.plans import sql as _sql
-from leadloom.streaming.landed import read_landed, run_per_batch
+from leadloom.streaming.landed import read_exports, run_per_batch
 
 ALLOWED_LATENESS = datetime.timedelta(hours=24)
 LATENESS = f"INTERVAL {int(ALLOWED_LATENESS.total_seconds() // 3600)} HOURS"
@@ -38,7 +37,13 @@ COUNTS = StructType(
         StructField("export_no", LongType()),
     ]
 )
-PROGRESS = StructType([StructField("max_scraped", TimestampNTZType()), StructField("export_no", LongType())])
+PROGRESS = StructType(
+    [
+        StructField("max_scraped", TimestampNTZType()),
+        StructField("watermark", TimestampNTZType()),
+        StructField("export_no", LongType()),
+    ]
+)
 
 
 class HourlyState:
@@ -72,50 +77,37 @@ class HourlyState:
         )
 
 
-def hourly_batch(state: HourlyState):
-    """The ``foreachBatch`` handler: count one file's on-time rows per post and hour.
-
-    The latest ``scraped_at`` of every processed file is written to the
-    progress partitions and also kept in memory; the memory copy is loaded
-    from the progress partitions when the stream starts (or restarts), so the
-    watermark never needs a read per batch.
-    """
-    seen: dict[int, object] = {}
-    loaded = []
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if not loaded:
-            seen.update({int(r["export_no"]): r["max_scraped"] for r in state.progress().collect()})
-            loaded.append(True)
-        per_export = batch.groupBy("export_no").agg(F.max("scraped_at").alias("max_scraped")).collect()
-        for export_no, latest in sorted((int(r["export_no"]), r["max_scraped"]) for r in per_export):
-            earlier = [m for e, m in seen.items() if e < export_no and m is not None]
-            rows = batch.where(F.col("export_no") == F.lit(export_no)).select(
-                na_to_null("postUrl").alias("postUrl"), "scraped_at", "export_no"
-            )
-            kept = rows.where(F.col("scraped_at").isNotNull())
-            if earlier:
-                watermark = max(earlier) - ALLOWED_LATENESS
-                # Text to timestamp_ntz: no time zone takes part.
-                kept = kept.where(F.col("scraped_at") >= F.lit(watermark.isoformat(sep=" ")).cast("timestamp_ntz"))
-            counts = kept.groupBy(
-                "postUrl", F.date_trunc("hour", "scraped_at").cast("timestamp_ntz").alias("window_start")
-            ).agg(F.count(F.lit(1)).alias("reactions"))
-            state.write("counts", counts.withColumn("export_no", F.lit(export_no).cast("bigint")))
-            progress = batch.sparkSession.createDataFrame([(latest, export_no)], PROGRESS)
-            state.write("progress", progress)
-            seen[export_no] = latest
-
-    return handle
-
-
-def stream_hourly(spark: SparkSession, landed_glob: str, state_dir: str, checkpoint_dir: str) -> DataFrame:
-    """Process every landed file not yet counted and return the hourly counts so far."""
+def count_exports(state: HourlyState, landed: DataFrame, exports: list[int]) -> None:
+    """Count the given exports of ``landed``, and again those whose watermark they change."""
+    spark = state.spark
+    marks = {int(r["export_no"]): (r["max_scraped"], r["watermark"]) for r in state.progress().collect()}
+    latest = landed.where(F.col("export_no").isin(exports)).groupBy("export_no").agg(F.max("scraped_at").alias("latest"))
+    found = {int(r["export_no"]): r["latest"] for r in latest.collect()}
+    known = {e: m for e, (m, _) in marks.items()} | found
+    newest = None
+    for export_no in sorted(known):
+        watermark = newest - ALLOWED_LATENESS if newest else None
+        newest = max(filter(None, (newest, known[export_no])), default=None)
+        if export_no not in found and marks[export_no][1] == watermark:
+            continue
+        rows = landed.where(F.col("export_no") == export_no).where("scraped_at IS NOT NULL")
+        if watermark is not None:
+            # Text to timestamp_ntz: no time zone takes part.
+            rows = rows.where(F.col("scraped_at") >= F.lit(watermark.isoformat(sep=" ")).cast("timestamp_ntz"))
+        hour = F.date_trunc("hour", "scraped_at").cast("timestamp_ntz").alias("window_start")
+        counts = rows.groupBy(na_to_null("postUrl").alias("postUrl"), hour).agg(F.count(F.lit(1)).alias("reactions"))
+        state.write("counts", counts.withColumn("export_no", F.lit(export_no).cast("bigint")))
+        state.write("progress", spark.createDataFrame([(known[export_no], watermark, export_no)], PROGRESS))
+
+
+def stream_hourly(spark: SparkSession, root: str, state_dir: str, checkpoint_dir: str) -> DataFrame:
+    """Count every announced export below ``root`` that is not yet counted; returns the hourly counts so far."""
     state = HourlyState(spark, state_dir).create()
-    query = run_per_batch(read_landed(spark, landed_glob), hourly_batch(state), checkpoint_dir, "post_reactions_hourly")
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+
+    def handle(exports: list[int]) -> None:
+        count_exports(state, read_exports(spark, root), exports)
+
+    run_per_batch(spark, root, handle, checkpoint_dir, "post_reactions_hourly")
     return final_counts(state)
 
 

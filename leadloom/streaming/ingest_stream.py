@@ -1,52 +1,31 @@
-"""Incremental ingest: each landed export file is one load of the warehouse.
+"""Incremental ingest: each landed export is one load of the warehouse.
 
-The stream hands one file per micro-batch to :func:`leadloom.plans.ingest.run_ingest`
-with ``load_id = export_no``. Because a load writes its own warehouse
-partition (dynamic partition overwrite), a batch replayed after a crash
-rewrites the same rows instead of appending them twice, and the rows each
-file added are read back from its partition.
+The stream hands every announced export to :func:`leadloom.plans.ingest.run_ingest`
+with ``load_id = export_no``, ascending within what has landed. A load writes
+its own warehouse partition and is compared with all other loads. So a batch
+replayed after a crash rewrites the same rows instead of appending them twice,
+and an export that lands late or in several files adds no row twice.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.plans.ingest import run_ingest
 from leadloom.sources.warehouse import LOAD_COLUMN, Warehouse
-from leadloom.streaming.landed import read_landed, run_per_batch
-
-
-def ingest_batch(links: DataFrame, warehouse: Warehouse):
-    """The ``foreachBatch`` handler: ingest each export in the batch, in ascending ``export_no``."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            sizes = sorted(tuple(r) for r in batch.groupBy("export_no").count().collect())
-            for export_no, n in sizes:
-                rows = batch.where(F.col("export_no") == F.lit(export_no))
-                run_ingest(rows, links, warehouse, load_id=int(export_no))
-        finally:
-            batch.unpersist()
-
-    return handle
-
-
-def stream_ingest(
-    spark: SparkSession,
-    landed_glob: str,
-    links: DataFrame,
-    warehouse: Warehouse,
-    checkpoint_dir: str,
-) -> None:
-    """Ingest every landed export not yet processed, one file per batch, and wait until done."""
-    query = run_per_batch(
-        read_landed(spark, landed_glob), ingest_batch(links, warehouse), checkpoint_dir, "ingest_reactions_stream"
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+from leadloom.streaming.landed import read_exports, run_per_batch
+
+
+def stream_ingest(spark: SparkSession, root: str, links: DataFrame, warehouse: Warehouse, checkpoint_dir: str) -> None:
+    """Ingest every announced export below ``root`` that is not yet processed, and wait until done."""
+
+    def handle(exports: list[int]) -> None:
+        for export_no in exports:
+            rows = read_exports(spark, root).where(F.col("export_no") == export_no)
+            run_ingest(rows, links, warehouse, load_id=export_no)
+
+    run_per_batch(spark, root, handle, checkpoint_dir, "ingest_reactions_stream")
 
 
 def load_report(exports: DataFrame, warehouse: Warehouse) -> DataFrame:

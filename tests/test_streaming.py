@@ -7,13 +7,13 @@ from leadloom.plans import ingest
 from leadloom.sources.tables import read_table
 from leadloom.sources.warehouse import Warehouse
 from leadloom.streaming.hourly import stream_hourly
+from leadloom.streaming.landed import land_exports, read_exports
 from leadloom.streaming.ingest_stream import load_report, stream_ingest
 
 
-def land(spark, reactions, root, exports):
-    for e in exports:
-        reactions.where(F.col("export_no") == e).coalesce(1).write.parquet(f"{root}/export-{e:06d}")
-    return f"{root}/export-*"
+def land(reactions, root, exports):
+    land_exports(reactions.where(F.col("export_no").isin(exports)), root)
+    return root
 
 
 def exports_of(reactions):
@@ -26,14 +26,14 @@ def test_stream_ingest_resumes_and_matches_sequential_loads(spark, sf_small, tmp
     exports = exports_of(reactions)
     assert len(exports) >= 2
     root = str(tmp_path / "landed")
-    glob = land(spark, reactions, root, exports[:1])
+    glob = land(reactions, root, exports[:1])
     wh = ingest.warehouse_from_stored(spark, sf_small, str(tmp_path / "wh"))
     ckpt = str(tmp_path / "ckpt")
     stream_ingest(spark, glob, links, wh, ckpt)
-    land(spark, reactions, root, exports[1:])
+    land(reactions, root, exports[1:])
     stream_ingest(spark, glob, links, wh, ckpt)
     stream_ingest(spark, glob, links, wh, ckpt)
-    streamed = {(r[0], r[1]): r[2] for r in load_report(spark.read.parquet(glob), wh).collect()}
+    streamed = {(r[0], r[1]): r[2] for r in load_report(read_exports(spark, glob), wh).collect()}
 
     ref = ingest.warehouse_from_stored(spark, sf_small, str(tmp_path / "ref"))
     expected = {}
@@ -68,10 +68,29 @@ def test_hourly_stream_drops_rows_older_than_watermark(spark, sf_small, tmp_path
     full = read_table(spark, sf_small, "reactions")
     exports = exports_of(full)
     root = str(tmp_path / "landed")
-    glob = land(spark, full, root, exports[:1])
+    glob = land(full, root, exports[:1])
     state, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
     stream_hourly(spark, glob, state, ckpt)
-    land(spark, full, root, exports[1:])
+    # The last export lands before those in between, and in two parts.
+    for part in (0, 1):
+        land(full.where(F.col("row_no") % 2 == part), root, exports[-1:])
+        stream_hourly(spark, glob, state, ckpt)
+    land(full, root, exports[1:-1])
     got = {(r[0], r[1]): r[2] for r in stream_hourly(spark, glob, state, ckpt).collect()}
     want = brute_hourly(reactions.toPandas())
     assert got == want
+
+
+def test_an_export_in_two_parts_keeps_all_rows(spark, sf_small, tmp_path):
+    reactions = read_table(spark, sf_small, "reactions")
+    links = read_table(spark, sf_small, "post_links")
+    root, ckpt = str(tmp_path / "landed"), str(tmp_path / "ckpt")
+    last = exports_of(reactions)[-1]
+    one = reactions.where(F.col("export_no") == last)
+    wh = ingest.warehouse_from_stored(spark, sf_small, str(tmp_path / "wh"))
+    for part in (0, 1):
+        land_exports(one.where(F.col("row_no") % 2 == part), root)
+        stream_ingest(spark, root, links, wh, ckpt)
+    whole = ingest.warehouse_from_stored(spark, sf_small, str(tmp_path / "whole"))
+    expected = {t: n for t, n in ingest.run_ingest(one, links, whole, load_id=last).collect()}
+    assert {r[1]: r[2] for r in load_report(read_exports(spark, root), wh).collect()} == expected
