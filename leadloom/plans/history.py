@@ -5,6 +5,9 @@ headline; each run is one history row valid from the export of its first row
 until the export where the next run starts. The history of new exports is
 merged into a stored history by closing the open row and inserting the new
 runs.
+
+A stored history may instead follow one headline per export, starting from the
+contacts already stored: see :func:`merge_exports`.
 """
 
 from __future__ import annotations
@@ -12,9 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from leadloom.operators.dedup import keep_first
 from leadloom.plans import ingest
 from leadloom.plans import sql as _sql
-from leadloom.sources.tables import ensure_checkpoint_dir, read_table
+from leadloom.sources.tables import read_table, scratch_dir
+from leadloom.sources.versions import current_version, rewrite
 
 HISTORY_COLUMNS = ["profileLink", "occupation", "valid_from_export", "valid_to_export", "is_current"]
 
@@ -28,43 +33,27 @@ def _runs(rows: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """History rows from ``(profileLink, occupation, export_no, row_no)`` rows.
 
     A row starts a run when its headline differs from the previous row of the
-    same person in ``(export_no, row_no)`` order. Rows are cut into blocks of
-    ``(person, export_no, row_no // block_rows)``; runs are found with ``lag``
-    inside each block, and only the per-block summaries (the last headline of
-    a block, the export of a block's first run start) are ordered per person
-    to stitch blocks together. No window partition holds more than one block
-    of rows, so a person with a third of all rows is still spread over many
-    tasks.
+    same person in ``(export_no, row_no)`` order. Rows are first compared
+    inside blocks of ``(person, export_no, row_no // block_rows)``. Only rows
+    where the headline may change and the last row of each block are then
+    ordered per person, so someone with a third of all rows is spread over
+    many tasks. A null ``export_no`` comes before all others.
     """
-    block = ["profileLink", "export_no", "blk"]
-    blocked = rows.withColumn("blk", F.floor(F.col("row_no") / F.lit(block_rows)).cast("bigint"))
-    in_block = Window.partitionBy(*block).orderBy("row_no")
-    x = blocked.select(
-        *block, "occupation", "row_no",
-        F.lag("occupation").over(in_block).alias("prev"),
-        (F.row_number().over(in_block) == 1).alias("first_in_block"),
-    )
-    across = Window.partitionBy("profileLink").orderBy("export_no", "blk")
-    last_of_block = (
-        blocked.groupBy(*block)
-        .agg(F.max(F.struct("row_no", "occupation")).getField("occupation").alias("last_occ"))
-        .select(*block, F.lag("last_occ").over(across).alias("prev_block_occ"))
-    )
-    flagged = x.join(last_of_block, block)
-    start = F.when(
-        F.col("first_in_block"),
-        F.col("prev_block_occ").isNull() | (F.col("prev_block_occ") != F.col("occupation")),
-    ).otherwise(F.col("prev") != F.col("occupation"))
-    starts = flagged.where(start).select(*block, "occupation", "row_no")
-    later_in_block = F.lead("row_no").over(Window.partitionBy(*block).orderBy("row_no")).isNotNull()
-    starts = starts.withColumn("later_in_block", later_in_block)
-    next_block = (
-        starts.select(*block)
-        .distinct()
-        .select(*block, F.lead("export_no").over(across).alias("next_block_export"))
-    )
-    valid_to = F.when(F.col("later_in_block"), F.col("export_no")).otherwise(F.col("next_block_export"))
-    return starts.join(next_block, block).select(
+    block = F.floor(F.col("row_no") / F.lit(block_rows))
+    in_block = Window.partitionBy("profileLink", "export_no", block).orderBy("row_no")
+    of_person = Window.partitionBy("profileLink").orderBy("export_no", "row_no")
+
+    def changed(before: str):
+        return F.col(before).isNull() | (F.col(before) != F.col("occupation"))
+
+    edges = rows.select(
+        "profileLink", "occupation", "export_no", "row_no",
+        F.lag("occupation").over(in_block).alias("before"),
+        F.lead("row_no").over(in_block).isNull().alias("last"),
+    ).where(changed("before") | F.col("last"))
+    starts = edges.withColumn("before", F.lag("occupation").over(of_person)).where(changed("before"))
+    valid_to = F.lead("export_no").over(of_person)
+    return starts.select(
         "profileLink",
         "occupation",
         F.col("export_no").alias("valid_from_export"),
@@ -103,25 +92,87 @@ def merge_history(history: DataFrame, clean_new: DataFrame) -> DataFrame:
 HISTORY_SCHEMA = "profileLink string, occupation string, valid_from_export bigint, valid_to_export bigint, is_current boolean"
 
 
-def update_history_table(spark: SparkSession, path: str, clean_new: DataFrame) -> DataFrame:
-    """Merge later exports into the history table stored at ``path`` and write it back.
+EXPORTS_SCHEMA = "export_no bigint"
+
+
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of the history stored at ``path``."""
+    return spark.read.schema(HISTORY_SCHEMA).parquet(f"{current_version(spark, path)}/history")
 
-    Open rows are closed where the headline changed and new runs are
-    inserted; closed rows are untouched. The merged table is checkpointed
-    before it replaces the stored one, so the rewrite never reads the files it
-    overwrites. A missing table starts empty. Returns the merged history.
+
+def merge_exports(
+    spark: SparkSession, path: str, clean: DataFrame, start: DataFrame | None = None
+) -> DataFrame:
+    """Merge exports into the history stored at ``path`` and return the whole history.
+
+    ``clean`` has rows of one or more exports. Open rows are closed where the
+    headline changed and new runs are inserted; closed rows are untouched. A
+    missing table begins with the rows of ``start``, or empty. The numbers of
+    merged exports are stored beside the history and become current together
+    with it, so an export that is merged again changes nothing, and a run that
+    stops leaves the old table. An export that was never merged but is older
+    than one that was is refused: its changes belong between rows that are
+    closed already, so the history has to be built anew from all exports.
+    """
+    old = current_version(spark, path)
+    if old.endswith("/version-0"):
+        history = start if start is not None else spark.createDataFrame([], HISTORY_SCHEMA)
+        merged = spark.createDataFrame([], EXPORTS_SCHEMA)
+    else:
+        history = read_history(spark, path)
+        merged = spark.read.schema(EXPORTS_SCHEMA).parquet(f"{old}/exports")
+    exports = clean.select("export_no").distinct()
+    new = exports.join(merged, "export_no", "left_anti")
+    newest = merged.agg(F.max("export_no")).first()[0]
+    oldest = new.agg(F.min("export_no")).first()[0]
+    if newest is not None and oldest is not None and oldest < newest:
+        raise ValueError(f"export {oldest} is older than export {newest}, which the history already holds")
+
+    def write(folder: str) -> None:
+        rows = clean.join(new, "export_no", "left_semi")
+        merge_history(history, rows).write.parquet(f"{folder}/history")
+        merged.unionByName(new).coalesce(1).write.parquet(f"{folder}/exports")
+
+    if oldest is not None or old.endswith("/version-0"):
+        rewrite(spark, path, write)
+    return read_history(spark, path)
+
+
+def reactor_occupation_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Headline history of every person across exports, merged into the history stored at ``path``.
+
+    ``path`` defaults to a fresh table below the checkpoint folder.
     """
-    spark.createDataFrame([], HISTORY_SCHEMA).write.mode("append").parquet(path)
-    stored = spark.read.schema(HISTORY_SCHEMA).parquet(path)
-    ensure_checkpoint_dir(spark)
-    merged = merge_history(stored, clean_new).checkpoint()
-    merged.write.mode("overwrite").parquet(path)
-    return merged
+    clean = ingest.clean_export(read_table(spark, data_dir, "reactions"))
+    return merge_exports(spark, path or scratch_dir(spark, "headline-history"), clean)
+
+
+def stored_headlines(contacts: DataFrame) -> DataFrame:
+    """One open history row for each stored contact with a headline, the smallest text if there are several."""
+    known = contacts.where(F.col("profileLink").isNotNull() & F.col("occupation").isNotNull())
+    return known.groupBy("profileLink").agg(F.min("occupation").alias("occupation")).select(
+        "profileLink",
+        "occupation",
+        F.lit(None).cast("bigint").alias("valid_from_export"),
+        F.lit(None).cast("bigint").alias("valid_to_export"),
+        F.lit(True).alias("is_current"),
+    )
 
 
-def reactor_occupation_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headline history of every person across exports."""
-    return occupation_history_of(ingest.clean_export(read_table(spark, data_dir, "reactions")))
+def last_headlines(clean: DataFrame) -> DataFrame:
+    """The row of each person's last headline in every export; rows without a headline do not count."""
+    return keep_first(headline_rows(clean), ["profileLink", "export_no"], ["row_no"], last=True)
+
+
+def headline_history_merge(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Job changes since a contact was stored: exports merged into a history that starts from the stored contacts.
+
+    A person has one headline per export, the last one. ``path`` defaults to a
+    fresh table below the checkpoint folder.
+    """
+    clean = ingest.clean_export(read_table(spark, data_dir, "reactions"))
+    start = stored_headlines(read_table(spark, data_dir, "stored_contacts"))
+    return merge_exports(spark, path or scratch_dir(spark, "headline-history"), last_headlines(clean), start)
 
 
 # Reference SQL: runs of equal headlines per person in export order.
@@ -138,3 +189,20 @@ SELECT profileLink, occupation, export_no AS valid_from_export,
        lead(export_no) OVER (PARTITION BY profileLink ORDER BY export_no, row_no) IS NULL AS is_current
 FROM s
 """
+
+# Reference SQL: the last headline per export, after the stored one.
+HEADLINE_HISTORY_MERGE_SQL = f"""
+WITH h AS (
+  SELECT profileLink, export_no, arg_max(occupation, row_no) AS occupation
+  FROM ({_sql.CLEAN_EXPORT}) WHERE profileLink IS NOT NULL AND occupation IS NOT NULL GROUP BY ALL
+  UNION ALL
+  SELECT profileLink, NULL, min(occupation) FROM stored_contacts
+  WHERE profileLink IS NOT NULL AND occupation IS NOT NULL GROUP BY profileLink
+), s AS (
+  SELECT *, lag(occupation) OVER (PARTITION BY profileLink ORDER BY export_no NULLS FIRST) AS prev FROM h
+), t AS (SELECT * FROM s WHERE prev IS NULL OR prev <> occupation)
+SELECT profileLink, occupation, export_no AS valid_from_export,
+       lead(export_no) OVER (PARTITION BY profileLink ORDER BY export_no NULLS FIRST) AS valid_to_export,
+       lead(export_no) OVER (PARTITION BY profileLink ORDER BY export_no NULLS FIRST) IS NULL AS is_current
+FROM t
+"""

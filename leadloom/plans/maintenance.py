@@ -32,7 +32,7 @@ def merge_sheet_into_posts(stored_posts: DataFrame, links: DataFrame) -> DataFra
 
 
 def rewrite_posts_from_sheet(warehouse: Warehouse, links: DataFrame) -> DataFrame:
-    """Merge the sheet into the warehouse's posts table and write the result in place of the old table.
+    """Merge the sheet into the warehouse's posts table and make the result its new version.
 
     Returns the merged rows (stored columns and ``updated``).
     """

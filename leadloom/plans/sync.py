@@ -111,13 +111,17 @@ def crm_payload(
     return leads.select("profileLink", body.alias("body"))
 
 
+def leads_not_in_crm(deduped: DataFrame, members: DataFrame) -> DataFrame:
+    """Leads whose ``profileLink`` equals no member URL (exact text; a null link always passes)."""
+    urls = members.select(crm.member_url(F.col("props")).alias("__url")).distinct()
+    return deduped.join(urls, deduped["profileLink"] == urls["__url"], "left_anti")
+
+
 def outbox_of(
     deduped: DataFrame, members: DataFrame, fields: Sequence[tuple[str, str]] = PAYLOAD_FIELDS
 ) -> DataFrame:
-    """Leads whose ``profileLink`` equals no member URL (exact text; a null link always passes)."""
-    urls = members.select(crm.member_url(F.col("props")).alias("__url")).distinct()
-    pending = deduped.join(urls, deduped["profileLink"] == urls["__url"], "left_anti")
-    return crm_payload(pending, fields=fields)
+    """The create requests of the leads that the CRM lacks."""
+    return crm_payload(leads_not_in_crm(deduped, members), fields=fields)
 
 
 def delivery_plan_of(outbox: DataFrame, push_log: DataFrame) -> DataFrame:
@@ -216,18 +220,14 @@ def run_sync(
     Reads the stored contacts and posts, the landed CRM list pages and the
     push log from ``data_dir``. A CRM list that stopped before its end would
     make members look new and be pushed again, so the run refuses it unless
-    ``allow_partial``. The outbox is written to ``work_dir/outbox`` and
-    delivery reads that written outbox, minus leads the push log or the
-    delivery log (``work_dir/delivery_log``) already shows as created.
+    ``allow_partial``. Leads that the push log or the delivery log
+    (``work_dir/delivery_log``) already shows as created are not sent again.
     Returns the delivery log.
     """
     walks, members = crm.read_members(read_table(spark, data_dir, "crm_pages"))
     if not allow_partial:
         ensure_complete(walks)
-    outbox_path = f"{work_dir.rstrip('/')}/outbox"
-    outbox_of(_deduped(spark, data_dir), members).write.mode("overwrite").parquet(outbox_path)
-    outbox = spark.read.parquet(outbox_path)
-    plan = delivery_plan_of(outbox, read_table(spark, data_dir, "push_log"))
+    plan = delivery_plan_of(outbox_of(_deduped(spark, data_dir), members), read_table(spark, data_dir, "push_log"))
     return run_delivery(plan, sender, f"{work_dir.rstrip('/')}/delivery_log", parallelism)
 
 

@@ -35,20 +35,17 @@ def plain_number_text(c: Column) -> Column:
     return F.when(big, digits).otherwise(c.cast("string"))
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Overwrite ``path`` with ``df`` as headed CSV; doubles are written as plain decimal text.
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as headed CSV to the new folder ``path``; doubles are written as plain decimal text.
 
-    By default every task writes its own headed part file, so the export scales
-    with the data; ``single_file`` funnels the rows through one task for a
-    one-file hand-off and is meant for small results only.
+    Every task writes its own headed part file. An existing folder is left as
+    it is, and the write fails.
     """
     cols = [
         plain_number_text(F.col(f.name)).alias(f.name) if isinstance(f.dataType, (DoubleType, FloatType)) else F.col(f.name)
         for f in df.schema.fields
     ]
-    out = df.select(*cols)
-    out = out.coalesce(1) if single_file else out
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.select(*cols).write.options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

@@ -9,12 +9,15 @@ what decides "first row wins" downstream.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from leadloom.sources.schemas import EXPORT_COLUMNS, TABLE_SCHEMAS
+from leadloom.sources.schemas import EXPORT_COLUMNS, REACTIONS, TABLE_SCHEMAS
 from leadloom.sources.tables import read_table
 
 _CSV = {
@@ -40,24 +43,47 @@ def _with_positions(df: DataFrame, name: str) -> DataFrame:
     return ided.join(first, "__file").withColumn(name, F.col("__id") - F.col("__first")).drop("__id", "__first")
 
 
+def _header_layouts(spark: SparkSession, path: str) -> list[tuple[list[str], list[str]]]:
+    """``(column names, files)`` for each different first line among the files of ``path``."""
+    lines = spark.read.text(path).select(
+        "value",
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("id"),
+    )
+    first = F.min_by("value", "id").alias("header")
+    headers = lines.where("start = 0").groupBy("file").agg(first)
+    layouts = headers.groupBy("header").agg(F.collect_list("file").alias("files")).orderBy("header").collect()
+    return [(next(csv.reader([r["header"].removeprefix("\ufeff")]), []), r["files"]) for r in layouts]
+
+
 def read_export_csv(spark: SparkSession, path: str, export_no: int | None = None) -> DataFrame:
     """Read scraper export CSV files (headed, all text) into the reactions layout.
 
-    Columns are taken by name, so their order in the file does not matter and
-    extra columns are ignored; a missing export column is null. NA tokens
+    Columns are taken by name in each file, so files may order them differently
+    and extra columns are ignored; a missing export column is null. NA tokens
     stay as text (the jobs treat them as null). ``exported_at`` is the file's
     landing time; ``scraped_at`` is read from a ``scraped_at`` column when the
     export has one. ``export_no`` is the given number, or else the file's rank
     among the files of ``path`` by name, from 1.
     """
-    raw = spark.read.options(header="true", **_CSV).csv(path)
-    present = set(raw.columns)
-    picked = raw.select(
-        *[(F.col(f"`{c}`") if c in present else F.lit(None).cast("string")).alias(c) for c in EXPORT_COLUMNS],
-        (F.col("`scraped_at`").try_cast("timestamp_ntz") if "scraped_at" in present else F.lit(None).cast("timestamp_ntz")).alias("scraped_at"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("exported_at"),
-    )
-    placed = _with_positions(picked, "row_no")
+    parts = []
+    for names, files in _header_layouts(spark, path):
+        # Spark names the columns of one schema for all files, so each layout is a read of its own files.
+        schema = StructType([StructField(f"c{i}", StringType()) for i in range(len(names))])
+        raw = spark.read.schema(schema).options(header="true", **_CSV).csv(path)
+        raw = raw.where(F.col("_metadata.file_path").isin(files))
+        place = {name: F.col(f"c{i}") for i, name in reversed(list(enumerate(names)))}
+        absent = F.lit(None).cast("string")
+        picked = raw.select(
+            *[place.get(c, absent).alias(c) for c in EXPORT_COLUMNS],
+            place.get("scraped_at", absent).try_cast("timestamp_ntz").alias("scraped_at"),
+            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("exported_at"),
+        )
+        parts.append(_with_positions(picked, "row_no"))
+    if not parts:
+        return spark.createDataFrame([], REACTIONS)
+    placed = reduce(DataFrame.unionByName, parts)
     if export_no is None:
         # Ranked over the distinct file names only: one row per landed file.
         files = placed.select("__file").distinct()

@@ -76,6 +76,7 @@ CRM_PAGES = StructType(
         StructField("body", StringType()),
     ]
 )
+CRM_LIST_READS = StructType([CRM_PAGES["list_id"], StructField("read_no", LongType()), *CRM_PAGES.fields[1:]])
 ORG_RESPONSES = StructType(
     [
         StructField("domain", StringType()),
@@ -110,6 +111,7 @@ TABLE_SCHEMAS = {
     "stored_companies": STORED_COMPANIES,
     "stored_posts": STORED_POSTS,
     "crm_pages": CRM_PAGES,
+    "crm_list_reads": CRM_LIST_READS,
     "org_responses": ORG_RESPONSES,
     "push_log": PUSH_LOG,
 }

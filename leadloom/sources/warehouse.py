@@ -6,7 +6,8 @@ partitioned by ``load_id``: the rows present before any load carry
 partition with dynamic partition overwrite. That makes a load idempotent:
 re-running load ``k`` after a crash rewrites partition ``k`` with the same
 rows instead of appending them twice, and the rows a load added are exactly
-the rows of its partition.
+the rows of its partition. A change to rows already stored writes a new
+version of the whole table (see :mod:`leadloom.sources.versions`).
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from leadloom.sources.schemas import STORED_SCHEMAS
-from leadloom.sources.tables import ensure_checkpoint_dir
+from leadloom.sources.versions import current_version, rewrite
 
 SEED_LOAD = -1
 LOAD_COLUMN = "load_id"
@@ -32,7 +33,8 @@ class Warehouse:
         self.root = root.rstrip("/")
 
     def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+        """The folder of the table's current version."""
+        return current_version(self.spark, f"{self.root}/{table}")
 
     def _schema(self, table: str) -> StructType:
         return StructType([*STORED_SCHEMAS[table].fields, StructField(LOAD_COLUMN, LongType())])
@@ -93,12 +95,9 @@ class Warehouse:
         return self.spark.read.schema(self._schema(table)).parquet(self.path(table))
 
     def replace(self, table: str, df: DataFrame) -> None:
-        """Rewrite ``table`` with ``df`` (stored columns plus ``load_id``), keeping its load partitions.
+        """Make ``df`` (stored columns plus ``load_id``) the new version of ``table``, keeping its load partitions.
 
-        ``df`` usually derives from the table itself, so it is checkpointed
-        first: the rewrite then reads the checkpoint, not the files it replaces.
+        ``df`` may derive from the table itself: the version it reads stays in place.
         """
-        cols = [*STORED_SCHEMAS[table].fieldNames(), LOAD_COLUMN]
-        ensure_checkpoint_dir(self.spark)
-        staged = df.select(*cols).checkpoint()
-        staged.write.mode("overwrite").partitionBy(LOAD_COLUMN).parquet(self.path(table))
+        rows = df.select(*STORED_SCHEMAS[table].fieldNames(), LOAD_COLUMN)
+        rewrite(self.spark, f"{self.root}/{table}", rows.write.partitionBy(LOAD_COLUMN).parquet)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import json
 import math
@@ -34,6 +35,8 @@ def _norm(v, digits: int):
         return None
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if type(v) is datetime.date:
+        return datetime.datetime(v.year, v.month, v.day)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         return _norm(v.item(), digits)
     return v
@@ -73,7 +76,7 @@ def assert_same_rows(spark_df, data_dir: str, query: str, digits: int = 6, json_
     got = normalized(got_rows, digits)
     want = normalized(want_rows, digits)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    assert spark_df.columns == list(expected.columns) or len(spark_df.columns) == len(expected.columns)
+    assert spark_df.columns == list(expected.columns)
     for i, (g, w) in enumerate(zip(got, want)):
         assert g == w, f"row {i} differs:\n spark  {g}\n duckdb {w}"
     return len(got)

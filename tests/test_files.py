@@ -47,6 +47,17 @@ def test_export_files_are_numbered_by_name(spark, tmp_path):
     assert got == [(1, 0, "n1"), (1, 1, "m1"), (2, 0, "n2"), (2, 1, "m2"), (3, 0, "n3"), (3, 1, "m3")]
 
 
+def test_each_file_keeps_its_own_column_order(spark, tmp_path):
+    folder = tmp_path / "orders of columns"
+    folder.mkdir()
+    (folder / "export-1.csv").write_text("postUrl,name,profileLink\np/1,Ada,u/ada\n", encoding="utf-8")
+    (folder / "export-2.csv").write_text("profileLink,degree,postUrl,name\nu/bo,2nd,p/2,Bo\nu/cy,,p/2,Cy\n", encoding="utf-8")
+    rows = read_export_csv(spark, str(folder)).orderBy("export_no", "row_no").collect()
+    assert [(r["export_no"], r["row_no"], r["postUrl"], r["name"], r["profileLink"], r["degree"]) for r in rows] == [
+        (1, 0, "p/1", "Ada", "u/ada", None), (2, 0, "p/2", "Bo", "u/bo", "2nd"), (2, 1, "p/2", "Cy", "u/cy", None),
+    ]
+
+
 def test_link_sheet_grid(spark, tmp_path):
     rows = read_link_sheet_csv(spark, _write(tmp_path, "sheet", SHEET)).orderBy("link_ord").collect()
     assert [tuple(r) for r in rows] == [

@@ -5,7 +5,10 @@ Profile links and headlines are made up for the tests.
 
 import datetime as dt
 
+import pytest
+
 from leadloom.plans import history, ingest
+from leadloom.sources import versions
 from leadloom.sources.schemas import REACTIONS
 
 T = dt.datetime(2026, 1, 1)
@@ -64,11 +67,45 @@ def test_block_boundaries_do_not_change_runs(spark):
         assert as_set(history._runs(clean, block_rows=size)) == whole
 
 
-def test_history_table_updates_in_place(spark, tmp_path):
+def test_stored_history_takes_exports_once(spark, tmp_path):
     path = str(tmp_path / "history")
     first = [r for r in ROWS if r[0] == 1]
     later = [r for r in ROWS if r[0] > 1]
-    history.update_history_table(spark, path, export(spark, first))
-    history.update_history_table(spark, path, export(spark, later))
-    stored = spark.read.parquet(path)
-    assert as_set(stored) == as_set(history.occupation_history_of(export(spark, ROWS)))
+    whole = as_set(history.occupation_history_of(export(spark, ROWS)))
+    history.merge_exports(spark, path, export(spark, first))
+    assert as_set(history.merge_exports(spark, path, export(spark, later))) == whole
+    for again in (first, later, ROWS):
+        assert as_set(history.merge_exports(spark, path, export(spark, again))) == whole
+
+
+def test_unmerged_older_export_is_refused(spark, tmp_path):
+    path = str(tmp_path / "history")
+    history.merge_exports(spark, path, export(spark, [r for r in ROWS if r[0] != 2]))
+    with pytest.raises(ValueError, match="export 2 is older than export 3"):
+        history.merge_exports(spark, path, export(spark, ROWS))
+
+
+def test_broken_rewrite_keeps_the_old_table(spark, tmp_path):
+    path = str(tmp_path / "history")
+    history.merge_exports(spark, path, export(spark, ROWS))
+
+    def broken(folder):
+        spark.range(3).write.parquet(f"{folder}/history")
+        raise RuntimeError("stopped during the write")
+
+    with pytest.raises(RuntimeError):
+        versions.rewrite(spark, path, broken)
+    assert as_set(history.read_history(spark, path)) == as_set(history.occupation_history_of(export(spark, ROWS)))
+
+
+def test_history_from_stored_contacts(spark, tmp_path):
+    contacts = spark.createDataFrame(
+        [("u/a", "Analyst"), ("u/b", "CFO"), ("u/b", "COO"), ("u/z", "Clerk"), (None, "Ghost"), ("u/n", None)],
+        "profileLink string, occupation string",
+    )
+    rows = history.last_headlines(export(spark, ROWS))
+    got = history.merge_exports(spark, str(tmp_path / "history"), rows, history.stored_headlines(contacts))
+    assert as_set(got) == as_set(spark.createDataFrame([
+        ("u/a", "Analyst", None, 2, False), ("u/a", "Lead", 2, 3, False), ("u/a", "Analyst", 3, None, True),
+        ("u/b", "CFO", None, 1, False), ("u/b", "CTO", 1, None, True), ("u/z", "Clerk", None, None, True),
+    ], history.HISTORY_SCHEMA))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from leadloom.plans import engagement, health, history, ingest, maintenance, sync
+from leadloom.plans import engagement, enrich, health, history, ingest, list_changes, maintenance, sync
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -26,6 +26,12 @@ CASES = [
     (engagement.post_audience_overlap, engagement.POST_AUDIENCE_OVERLAP_SQL),
     (engagement.company_page_reactions, engagement.COMPANY_PAGE_REACTIONS_SQL),
     (history.reactor_occupation_history, history.REACTOR_OCCUPATION_HISTORY_SQL),
+    (history.headline_history_merge, history.HEADLINE_HISTORY_MERGE_SQL),
+    (engagement.audience_retention, engagement.AUDIENCE_RETENTION_SQL),
+    (engagement.post_sales_outcomes, engagement.POST_SALES_OUTCOMES_SQL),
+    (enrich.crm_company_updates, enrich.CRM_COMPANY_UPDATES_SQL),
+    (enrich.lead_companies, enrich.LEAD_COMPANIES_SQL),
+    (list_changes.crm_list_changes, list_changes.CRM_LIST_CHANGES_SQL),
     (ingest.new_posts_delta, ingest.NEW_POSTS_SQL),
 ]
 
