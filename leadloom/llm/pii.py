@@ -31,8 +31,6 @@ MIN_TERM_LENGTH = 3
 MIN_CONTEXTS = 3
 GENERALISE_AT = 0.8
 REMOVE_AT = 0.95
-# Suspect words are sent to all tasks up to this number; beyond it they are joined by shuffling.
-BROADCAST_TERMS = 200_000
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -115,13 +113,10 @@ def _scan(text: Column) -> Column:
     return run(text)
 
 
-def _documents_with(terms: DataFrame, documents: DataFrame) -> DataFrame:
-    """``(term, in_documents)``: in how many of all documents each of ``terms`` occurs."""
+def _document_counts(documents: DataFrame) -> DataFrame:
+    """``(term, in_documents)``: in how many documents each word occurs, summed in each task before the shuffle."""
     words = documents.select(F.explode(F.array_distinct(F.split("text", _TERM_GAP))).alias("term"))
-    count = F.count(F.lit(1)).alias("in_documents")
-    if terms.count() <= BROADCAST_TERMS:
-        return words.join(F.broadcast(terms), "term", "left_semi").groupBy("term").agg(count)
-    return words.groupBy("term").agg(count).join(terms, "term", "left_semi")
+    return words.groupBy("term").agg(F.count(F.lit(1)).alias("in_documents"))
 
 
 def disclosing_terms(near: DataFrame, documents: DataFrame) -> DataFrame:
@@ -134,9 +129,8 @@ def disclosing_terms(near: DataFrame, documents: DataFrame) -> DataFrame:
     together = contexts.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= MIN_CONTEXTS)
     together = together.checkpoint()
     entities = contexts.select("entity", "context").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("contexts"))
-    spread = _documents_with(together.select("term").distinct(), documents)
     total = documents.count()
-    known = skew_join(skew_join(together, entities, "entity"), spread, "term")
+    known = skew_join(skew_join(together, entities, "entity"), _document_counts(documents), "term")
     information = F.log2(F.lit(total) / F.col("contexts"))
     shared = F.log2(F.col("together") * total / (F.col("contexts") * F.col("in_documents")))
     told = F.when(information > 0, shared / information)
