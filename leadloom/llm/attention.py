@@ -1,7 +1,8 @@
 """A small causal self-attention model in numpy: one layer, trained with Adam, scored in batches.
 
 The model reads symbols from 1 to ``symbols - 1``; 0 stands before the start
-of a text. A text is cut into windows that overlap by ``OVERLAP`` symbols of
+of a text. It predicts groups of symbols, numbered in the same way, or the
+symbols themselves where each is its own group. A text is cut into windows that overlap by ``OVERLAP`` symbols of
 context, so every symbol is predicted exactly once, with some context before it.
 """
 
@@ -15,12 +16,17 @@ BATCH = 64
 _CAUSAL = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
 
 
-def initial(symbols: int, seed: int = 42) -> dict[str, np.ndarray]:
-    """Weights before training; the same for every task."""
+def initial(symbols: int, shares: np.ndarray | None = None, seed: int = 42) -> dict[str, np.ndarray]:
+    """Weights before training; the same for every task.
+
+    They give each group its ``shares``, whatever the context; without shares
+    every symbol is a group, and all are equally likely.
+    """
     draw = np.random.default_rng(seed)
-    shapes = {"embed": (symbols, WIDTH), "place": (WINDOW, WIDTH), "qkv": (WIDTH, 3 * WIDTH), "out": (2 * WIDTH, symbols)}
+    shares = np.ones(symbols) if shares is None else shares
+    shapes = {"embed": (symbols, WIDTH), "place": (WINDOW, WIDTH), "qkv": (WIDTH, 3 * WIDTH)}
     weights = {k: draw.normal(0, 0.2, shape).astype(np.float32) for k, shape in shapes.items()}
-    return weights | {"bias": np.zeros(symbols, np.float32)}
+    return weights | {"out": np.zeros((2 * WIDTH, len(shares)), np.float32), "bias": np.log(shares).astype(np.float32)}
 
 
 def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -52,7 +58,7 @@ def _forward(w: dict[str, np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray,
 
 
 def log_chances(w: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Natural logarithm of the chance of each target symbol; 0 where the target is padding."""
+    """Natural logarithm of the chance of each target; 0 where the target is padding."""
     out = np.zeros(targets.shape, np.float32)
     ones = np.ones(w["out"].shape[1], np.float32)
     for at in range(0, len(inputs), BATCH):
@@ -92,8 +98,8 @@ def _gradients(w: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray
 class Trainer:
     """Adam over batches of windows, from the common initial weights."""
 
-    def __init__(self, symbols: int, rate: float = 0.01):
-        self.weights, self.rate, self.steps = initial(symbols), rate, 0
+    def __init__(self, symbols: int, shares: np.ndarray | None = None, rate: float = 0.01):
+        self.weights, self.rate, self.steps = initial(symbols, shares), rate, 0
         self.mean = {k: np.zeros_like(x) for k, x in self.weights.items()}
         self.square = {k: np.zeros_like(x) for k, x in self.weights.items()}
 

@@ -2,9 +2,10 @@
 
 Word counts come from all training documents. The attention model reads the
 subword ids that a public tokenizer gives to frequent words, and one id for
-any rare word, whose own chance then comes from the counts. The model predicts
-a group of ids: each of the most used ids is a group of its own and the others
-share some. The id within its group has its share of the group's count. That
+any rare word, whose own chance then comes from the counts. For every subword
+the model predicts a group of ids: each of the most used ids that start a word
+is a group of its own, and the others share some. Among the words whose
+subwords have the same groups, each word has its share of their count. That
 keeps the output small enough to score every subword of a large corpus on CPUs.
 
 Tasks train the attention model from common first weights on one training
@@ -35,7 +36,11 @@ from leadloom.sources.tables import ensure_checkpoint_dir, read_table
 
 VOCABULARY = "byte_bpe_50k.json"
 FREQUENT_SHARE = 1 / (1 << 20)
-OWN_GROUPS, SHARED_GROUPS = 47, 16
+# Subword ids that the model reads as themselves; it reads any other as its group.
+OWN_SYMBOLS = 1024
+# Groups of ids that start a word: one id each, and shared by many.
+OWN_GROUPS, SHARED_GROUPS = 45, 16
+GROUPS = 2 + SHARED_GROUPS + OWN_GROUPS
 TRAIN_ONE_IN = 16
 SMOOTHING = 0.1
 # Distinct words that a task counts before it hands them on.
@@ -84,9 +89,17 @@ class Lexicon:
         self.counts = np.array([total - ends - sum(counts.values()), *[counts[w] for w in words], ends], np.int64)
         self.length = np.array(list(map(len, ids)))
         self.start = np.cumsum(self.length) - self.length
-        self.ids = np.concatenate(ids)
-        used = np.bincount(self.ids, np.repeat(self.counts, self.length), tokenizer.get_vocab_size() + 2)
-        self.groups, self.within = id_groups(used)
+        flat, used = np.concatenate(ids), np.repeat(self.counts, self.length)
+        starts, ends_word = np.zeros((2, len(flat)), np.int64)
+        starts[self.start], ends_word[self.start + self.length - 1] = 1, 1
+        self.symbols, self.group_of = subword_symbols(flat, starts, ends_word, used)
+        groups = self.group_of[self.symbols]
+        self.shares = np.bincount(groups, used, GROUPS + 1) + SMOOTHING
+        self.shares /= self.shares.sum()
+        # Only the first group and the length differ between words, as later subwords have no groups of their own.
+        _, alike = np.unique(groups[self.start] + (GROUPS + 1) * self.length, return_inverse=True)
+        smoothed = self.counts + SMOOTHING
+        self.within = np.log10(smoothed / np.bincount(alike, smoothed)[alike])
 
     def numbers(self, words: list[bytes]) -> np.ndarray:
         """Number of each word (0: rare) and of the end."""
@@ -94,36 +107,49 @@ class Lexicon:
         return np.array([*[get(w, 0) for w in words], len(self.counts) - 1])
 
     def subwords(self, numbers: np.ndarray) -> np.ndarray:
-        """Ids of all words, one after the other."""
+        """Symbols of the subwords of all words, one after the other."""
         length = self.length[numbers]
         first = self.start[numbers] - (np.cumsum(length) - length)
-        return self.ids[np.repeat(first, length) + np.arange(length.sum())]
+        return self.symbols[np.repeat(first, length) + np.arange(length.sum())]
 
 
-def id_groups(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Group (from 1) of every subword id, and the logarithm of its share of the group."""
-    groups = np.arange(len(counts)) % SHARED_GROUPS + 1 + OWN_GROUPS
-    groups[np.argsort(-counts, kind="stable")[:OWN_GROUPS]] = np.arange(OWN_GROUPS) + 1
-    smoothed = counts + SMOOTHING
-    return groups, np.log(smoothed / np.bincount(groups, smoothed)[groups])
+def subword_symbols(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Symbol of every subword, and the group of every symbol.
+
+    ``starts`` and ``ends`` tell whether the subword starts or ends its word,
+    and ``used`` how often it occurs. Groups 1 and 2 hold the subwords after
+    the first, by whether the word goes on; the shared groups come next, split
+    in the same way, and then those of one id.
+    """
+    kinds, where = np.unique(4 * ids + 2 * starts + ends, return_inverse=True)
+    order = np.argsort(-np.bincount(where, used), kind="stable")
+    rank = np.argsort(order)
+    first, last = kinds // 2 % 2 == 1, kinds % 2
+    groups = np.where(first, 3 + 2 * (rank % (SHARED_GROUPS // 2)), 1) + last
+    own = order[first[order]][:OWN_GROUPS]
+    groups[own] = 3 + SHARED_GROUPS + np.arange(len(own))
+    group_of = np.concatenate((np.arange(GROUPS + 1), np.zeros(OWN_SYMBOLS, np.int64)))
+    read = order[:OWN_SYMBOLS]
+    group_of[GROUPS + 1 : GROUPS + 1 + len(read)] = groups[read]
+    return np.where(rank < OWN_SYMBOLS, GROUPS + 1 + rank, groups)[where], group_of
 
 
 def train_attention(texts: DataFrame, lexicon: Broadcast) -> dict[str, np.ndarray]:
     """Weights averaged over tasks, each weighted by the windows that it learned from."""
-    symbols = OWN_GROUPS + SHARED_GROUPS + 1
-    first = attention.initial(symbols)
+    symbols, shares = len(lexicon.value.group_of), lexicon.value.shares
+    first = attention.initial(symbols, shares)
 
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, trainer, seen = lexicon.value, attention.Trainer(symbols), 0
+        known, trainer, seen = lexicon.value, attention.Trainer(symbols, shares), 0
         for batch in batches:
             held, size = [], 0
             for number, text in enumerate(batch["text"], 1):
-                held.append(known.groups[known.subwords(known.numbers(text_words(text)))])
+                held.append(known.subwords(known.numbers(text_words(text))))
                 size += len(held[-1])
                 if size >= CHUNK or number == len(batch):
                     inputs, targets, _ = attention.windows(held)
                     mixed = np.random.default_rng(seen).permutation(len(inputs))
-                    trainer.learn(inputs[mixed], targets[mixed])
+                    trainer.learn(inputs[mixed], known.group_of[targets[mixed]])
                     seen, held, size = seen + len(inputs), [], 0
         if seen:
             flat = np.concatenate([w.ravel() for w in trainer.weights.values()]).astype(np.float64) * seen
@@ -149,12 +175,11 @@ def _attention_scores(lexicon: Lexicon, weights: dict[str, np.ndarray], texts: l
         held.append(lexicon.subwords(numbers))
         size += len(held[-1])
         if size >= CHUNK or number == len(texts):
-            inputs, targets, owner = attention.windows([lexicon.groups[ids] for ids in held])
-            rows = attention.log_chances(weights, inputs, targets).sum(axis=1, dtype=np.float64)
-            sums = np.bincount(owner, rows, len(held)) + [lexicon.within[ids].sum() for ids in held]
-            scores += (sums / np.log(10)).tolist()
+            inputs, targets, owner = attention.windows(held)
+            rows = attention.log_chances(weights, inputs, lexicon.group_of[targets]).sum(axis=1, dtype=np.float64)
+            scores += (np.bincount(owner, rows, len(held)) / np.log(10)).tolist()
             held, size = [], 0
-    return scores
+    return [s + lexicon.within[numbers].sum() for s, numbers in zip(scores, texts, strict=True)]
 
 
 def score_documents(documents: DataFrame, training: Column, tokenizer_path: str) -> DataFrame:
