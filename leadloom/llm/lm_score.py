@@ -8,9 +8,8 @@ is a group of its own, and the others share some. Among the words whose
 subwords have the same groups, each word has its share of their count. That
 keeps the output small enough to score every subword of a large corpus on CPUs.
 
-Tasks train the attention model from common first weights on one training
-document in ``TRAIN_ONE_IN`` each, and their weights are averaged, so the text
-it learns from grows with the corpus.
+Tasks train the attention model from common first weights on all of their
+training documents, and their weights are averaged.
 
 Frequent words are those with at least a 2**20th of all words, so there can be
 no more than 2**20 of them, and their table fits every task. Occurrences of
@@ -41,7 +40,6 @@ OWN_SYMBOLS = 1024
 # Groups of ids that start a word: one id each, and shared by many.
 OWN_GROUPS, SHARED_GROUPS = 45, 16
 GROUPS = 2 + SHARED_GROUPS + OWN_GROUPS
-TRAIN_ONE_IN = 16
 SMOOTHING = 0.1
 # Distinct words that a task counts before it hands them on.
 HELD_WORDS = 1 << 19
@@ -204,8 +202,7 @@ def score_documents(documents: DataFrame, training: Column, tokenizer_path: str)
 
     words = Lexicon(frequent, total, ends, tokenizer_path)
     lexicon = spark.sparkContext.broadcast(words)
-    taken = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(TRAIN_ONE_IN)) == 0)
-    weights = train_attention(taken, lexicon)
+    weights = train_attention(texts, lexicon)
     logs = np.log10((words.counts + SMOOTHING) / norm)
     logs[0] = 0  # rare words get theirs from the join
     rare_norm = int(words.counts[0]) + SMOOTHING * (distinct - (ends > 0) - len(frequent) + 1)
