@@ -1,8 +1,9 @@
-"""A small causal self-attention model in numpy: one layer, trained with Adam, scored in batches.
+"""A small causal self-attention model in numpy: one layer, trained by gradient steps, scored in batches.
 
-The model reads symbols from 1 to ``symbols - 1``; 0 stands before the start
-of a text. It predicts groups of symbols, numbered in the same way, or the
-symbols themselves where each is its own group. A text is cut into windows that overlap by ``OVERLAP`` symbols of
+The model reads and predicts symbols from 1 to ``symbols - 1``, best numbered
+by falling use; 0 stands before the start of a text. It predicts a symbol in two
+steps, both from the context: a group of neighbouring symbols, then the symbol
+within the group. A text is cut into windows that overlap by ``OVERLAP`` symbols of
 context, so every symbol is predicted exactly once, with some context before it.
 """
 
@@ -12,21 +13,30 @@ import numpy as np
 
 WINDOW, OVERLAP, WIDTH = 32, 8, 16
 STEP = WINDOW - OVERLAP
-BATCH = 64
+BATCH, LEARNED_AT_ONCE = 64, 256
 _CAUSAL = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
 
 
+def group_bounds(symbols: int) -> np.ndarray:
+    """First symbol of each group, then ``symbols``. Groups widen as symbols get rarer, which keeps both steps short."""
+    groups = np.floor(0.4 * np.sqrt(np.arange(symbols - 1)))
+    return np.append(np.flatnonzero(np.diff(groups, prepend=-1)) + 1, symbols)
+
+
 def initial(symbols: int, shares: np.ndarray | None = None, seed: int = 42) -> dict[str, np.ndarray]:
     """Weights before training; the same for every task.
 
-    They give each group its ``shares``, whatever the context; without shares
-    every symbol is a group, and all are equally likely.
+    They give each symbol its share (``shares[0]`` is ignored), whatever the
+    context; without shares all symbols are equally likely.
     """
     draw = np.random.default_rng(seed)
     shares = np.ones(symbols) if shares is None else shares
     shapes = {"embed": (symbols, WIDTH), "place": (WINDOW, WIDTH), "qkv": (WIDTH, 3 * WIDTH)}
     weights = {k: draw.normal(0, 0.2, shape).astype(np.float32) for k, shape in shapes.items()}
-    return weights | {"out": np.zeros((2 * WIDTH, len(shares)), np.float32), "bias": np.log(shares).astype(np.float32)}
+    grouped = np.add.reduceat(shares, group_bounds(symbols)[:-1])
+    weights |= {"groups": np.zeros((2 * WIDTH, len(grouped)), np.float32), "group_bias": np.log(grouped / grouped.sum()).astype(np.float32)}
+    own = np.log(np.maximum(shares, 1e-9) / np.maximum(shares[1:].max(), 1e-9))
+    return weights | {"out": np.zeros((symbols, 2 * WIDTH), np.float32), "bias": own.astype(np.float32)}
 
 
 def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -53,61 +63,94 @@ def _forward(w: dict[str, np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray,
     np.exp(attention, out=attention)
     attention /= (attention @ np.ones(WINDOW, np.float32))[..., None]
     seen = np.concatenate((h, attention @ v), axis=2)[:, OVERLAP:].reshape(-1, 2 * WIDTH)
-    logits = seen @ w["out"] + w["bias"]
-    return h, q, k, v, attention, seen, np.clip(logits, -30, 30, out=logits)
+    return h, q, k, v, attention, seen
+
+
+def _choose(logits: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Log chance of the wanted column of each row, and every column's exponential with their sums; reuses ``logits``."""
+    np.clip(logits, -30, 30, out=logits)
+    hit = logits[np.arange(len(wanted)), wanted]
+    np.exp(logits, out=logits)
+    total = logits @ np.ones(logits.shape[1], np.float32)
+    return hit - np.log(total), logits, total
+
+
+def _by_group(targets: np.ndarray, bounds: np.ndarray) -> list[tuple[np.ndarray, int, int]]:
+    """Places of the targets of each group that occurs, with the group's first symbol and its end."""
+    order = np.argsort(targets, kind="stable")
+    cuts = np.searchsorted(targets[order], bounds)
+    return [(order[a:b], lo, hi) for a, b, lo, hi in zip(cuts, cuts[1:], bounds, bounds[1:], strict=False) if b > a]
 
 
 def log_chances(w: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Natural logarithm of the chance of each target; 0 where the target is padding."""
-    out = np.zeros(targets.shape, np.float32)
-    ones = np.ones(w["out"].shape[1], np.float32)
+    wanted, bounds = targets.ravel(), group_bounds(len(w["embed"]))
+    group = np.maximum(np.searchsorted(bounds, wanted, "right") - 1, 0)
+    out, seen = np.zeros(len(wanted), np.float32), np.zeros((len(wanted), 2 * WIDTH), np.float32)
     for at in range(0, len(inputs), BATCH):
-        logits, wanted = _forward(w, inputs[at : at + BATCH])[-1], targets[at : at + BATCH]
-        hit = np.take_along_axis(logits, wanted.reshape(-1, 1), axis=1)[:, 0]
-        np.exp(logits, out=logits)
-        out[at : at + BATCH] = (hit - np.log(logits @ ones)).reshape(wanted.shape)
-    return np.where(targets > 0, out, 0)
-
-
-def _gradients(w: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
-    h, q, k, v, attention, seen, logits = _forward(w, inputs)
-    wanted = targets.ravel()
-    error = np.exp(logits)
-    error /= error.sum(axis=1, keepdims=True)
-    error[np.arange(len(wanted)), wanted] -= 1
-    error *= (wanted > 0)[:, None] / np.float32(max((wanted > 0).sum(), 1))
-    d_seen = np.zeros((len(inputs), WINDOW, 2 * WIDTH), np.float32)
-    d_seen[:, OVERLAP:] = (error @ w["out"].T).reshape(len(inputs), STEP, -1)
-    d_h, d_mix = d_seen[..., :WIDTH], d_seen[..., WIDTH:]
-    d_attention = d_mix @ v.transpose(0, 2, 1)
-    d_score = attention * (d_attention - (d_attention * attention).sum(axis=2, keepdims=True)) * np.float32(WIDTH**-0.5)
-    d_qkv = np.concatenate((d_score @ k, d_score.transpose(0, 2, 1) @ q, attention.transpose(0, 2, 1) @ d_mix), axis=2)
-    d_qkv = d_qkv.reshape(-1, 3 * WIDTH)
-    d_h = d_h + (d_qkv @ w["qkv"].T).reshape(h.shape)
-    embed = np.zeros_like(w["embed"])
-    np.add.at(embed, inputs.ravel(), d_h.reshape(-1, WIDTH))
-    return {
-        "embed": embed,
-        "place": d_h.sum(axis=0),
-        "qkv": h.reshape(-1, WIDTH).T @ d_qkv,
-        "out": seen.T @ error,
-        "bias": error.sum(axis=0),
-    }
+        rows = slice(at * STEP, (at + BATCH) * STEP)
+        seen[rows] = _forward(w, inputs[at : at + BATCH])[-1]
+        out[rows] = _choose(seen[rows] @ w["groups"] + w["group_bias"], group[rows])[0]
+    for places, lo, hi in _by_group(wanted, bounds):
+        out[places] += _choose(seen[places] @ w["out"][lo:hi].T + w["bias"][lo:hi], wanted[places] - lo)[0]
+    return np.where(targets > 0, out.reshape(targets.shape), 0)
 
 
 class Trainer:
-    """Adam over batches of windows, from the common initial weights."""
+    """Gradient steps over batches of windows, from the common initial weights.
+
+    Adam moves the weights that every symbol shares. Those of single symbols
+    move by Adagrad, and only when their symbol is read or their group is
+    wanted, so rare symbols neither drift nor cost time.
+    """
 
-    def __init__(self, symbols: int, shares: np.ndarray | None = None, rate: float = 0.01):
-        self.weights, self.rate, self.steps = initial(symbols, shares), rate, 0
-        self.mean = {k: np.zeros_like(x) for k, x in self.weights.items()}
-        self.square = {k: np.zeros_like(x) for k, x in self.weights.items()}
+    def __init__(self, symbols: int, shares: np.ndarray | None = None, rate: float = 0.01, own_rate: float = 0.1):
+        self.weights, self.rate, self.own_rate, self.steps = initial(symbols, shares), rate, own_rate, 0
+        self.bounds = group_bounds(symbols)
+        self.mean = {k: np.zeros_like(x) for k, x in self.weights.items() if k not in ("embed", "out", "bias")}
+        self.square = {k: np.full_like(x, k not in self.mean) for k, x in self.weights.items()}
 
     def learn(self, inputs: np.ndarray, targets: np.ndarray) -> None:
-        for at in range(0, len(inputs), BATCH):
-            self.steps += 1
-            for k, g in _gradients(self.weights, inputs[at : at + BATCH], targets[at : at + BATCH]).items():
-                self.mean[k] += 0.1 * (g - self.mean[k])
-                self.square[k] += 0.01 * (g * g - self.square[k])
-                mean = self.mean[k] / (1 - 0.9**self.steps)
-                self.weights[k] -= self.rate * mean / (np.sqrt(self.square[k] / (1 - 0.99**self.steps)) + 1e-8)
+        for at in range(0, len(inputs), LEARNED_AT_ONCE):
+            self._step(inputs[at : at + LEARNED_AT_ONCE], targets[at : at + LEARNED_AT_ONCE].ravel())
+
+    def _own(self, name: str, at: slice | np.ndarray, gradient: np.ndarray) -> None:
+        square = self.square[name][at] + gradient * gradient
+        self.square[name][at] = square
+        self.weights[name][at] -= self.own_rate * gradient / np.sqrt(square)
+
+    def _step(self, inputs: np.ndarray, wanted: np.ndarray) -> None:
+        w = self.weights
+        h, q, k, v, attention, seen = _forward(w, inputs)
+        group = np.maximum(np.searchsorted(self.bounds, wanted, "right") - 1, 0)
+        _, error, total = _choose(seen @ w["groups"] + w["group_bias"], group)
+        error /= total[:, None]
+        error[np.arange(len(wanted)), group] -= 1
+        error *= (wanted > 0)[:, None]
+        d_out = error @ w["groups"].T
+        for places, lo, hi in _by_group(wanted, self.bounds):
+            context, symbol = seen[places], wanted[places] - lo
+            _, own, total = _choose(context @ w["out"][lo:hi].T + w["bias"][lo:hi], symbol)
+            own /= total[:, None]
+            own[np.arange(len(symbol)), symbol] -= 1
+            d_out[places] += own @ w["out"][lo:hi]
+            self._own("out", slice(lo, hi), own.T @ context)
+            self._own("bias", slice(lo, hi), own.sum(axis=0))
+        d_seen = np.zeros((len(inputs), WINDOW, 2 * WIDTH), np.float32)
+        d_seen[:, OVERLAP:] = d_out.reshape(len(inputs), STEP, -1)
+        d_h, d_mix = d_seen[..., :WIDTH], d_seen[..., WIDTH:]
+        d_attention = d_mix @ v.transpose(0, 2, 1)
+        d_score = attention * (d_attention - (d_attention * attention).sum(axis=2, keepdims=True)) * np.float32(WIDTH**-0.5)
+        d_qkv = np.concatenate((d_score @ k, d_score.transpose(0, 2, 1) @ q, attention.transpose(0, 2, 1) @ d_mix), axis=2)
+        d_qkv = d_qkv.reshape(-1, 3 * WIDTH)
+        d_h = d_h + (d_qkv @ w["qkv"].T).reshape(h.shape)
+        shared = {"place": d_h.sum(axis=0), "qkv": h.reshape(-1, WIDTH).T @ d_qkv, "groups": seen.T @ error, "group_bias": error.sum(axis=0)}
+        order = np.argsort(inputs, axis=None, kind="stable")
+        read, first = np.unique(inputs.ravel()[order], return_index=True)
+        self._own("embed", read, np.add.reduceat(d_h.reshape(-1, WIDTH)[order], first))
+        self.steps += 1
+        for name, g in shared.items():
+            self.mean[name] += 0.1 * (g - self.mean[name])
+            self.square[name] += 0.01 * (g * g - self.square[name])
+            mean = self.mean[name] / (1 - 0.9**self.steps)
+            w[name] -= self.rate * mean / (np.sqrt(self.square[name] / (1 - 0.99**self.steps)) + 1e-8)

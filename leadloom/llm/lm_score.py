@@ -1,20 +1,16 @@
 """Language-model scores of whole texts: a smoothed word model and a causal attention model.
 
 Word counts come from all training documents. The attention model reads the
-subword ids that a public tokenizer gives to frequent words, and one id for
-any rare word, whose own chance then comes from the counts. For every subword
-the model predicts a group of ids: each of the most used ids that start a word
-is a group of its own, and the others share some. Among the words whose
-subwords have the same groups, each word has its share of their count. That
-keeps the output small enough to score every subword of a large corpus on CPUs.
+subword ids that a public tokenizer gives to every word, and predicts each id
+out of the whole vocabulary from the ids before it.
 
 Tasks train the attention model from common first weights on all of their
 training documents, and their weights are averaged.
 
 Frequent words are those with at least a 2**20th of all words, so there can be
-no more than 2**20 of them, and their table fits every task. Occurrences of
-rare words are joined with the counts by shuffling; without the frequent words
-that join has no hot keys.
+no more than 2**20 of them, and their table fits every task, with their subword
+ids. Rare words are tokenized where they occur, and joined with the counts by
+shuffling; without the frequent words that join has no hot keys.
 """
 
 from __future__ import annotations
@@ -22,6 +18,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 from collections.abc import Iterator
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pandas as pd
@@ -33,18 +30,18 @@ from leadloom.llm import attention
 from leadloom.operators.joins import skew_join
 from leadloom.sources.tables import ensure_checkpoint_dir, read_table
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 VOCABULARY = "byte_bpe_50k.json"
 FREQUENT_SHARE = 1 / (1 << 20)
-# Subword ids that the model reads as themselves; it reads any other as its group.
-OWN_SYMBOLS = 1024
-# Groups of ids that start a word: one id each, and shared by many.
-OWN_GROUPS, SHARED_GROUPS = 45, 16
-GROUPS = 2 + SHARED_GROUPS + OWN_GROUPS
 SMOOTHING = 0.1
 # Distinct words that a task counts before it hands them on.
 HELD_WORDS = 1 << 19
 # Subwords that are windowed and scored together.
 CHUNK = 1 << 18
+# Neighbouring weights that tasks hand on in one row.
+BLOCK = 1 << 10
 
 
 def text_words(text: str | None) -> list[bytes]:
@@ -72,112 +69,134 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInPandas(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _encode(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Subword ids of all words, one after the other, and how many each word has."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    ids = [e.ids for e in tokenizer.encode_batch_fast([" " + w for w in words], add_special_tokens=False)] if words else []
+    return np.array([i for x in ids for i in x], np.int64), np.array(list(map(len, ids)), np.int64)
+
+
+def subword_counts(counts: DataFrame, tokenizer: Tokenizer) -> np.ndarray:
+    """How often each subword id occurs in the words of ``(word, n)``."""
+    size = tokenizer.get_vocab_size()
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        used = np.zeros(size)
+        for batch in batches:
+            ids, length = _encode(tokenizer, batch["word"].tolist())
+            used += np.bincount(ids, np.repeat(batch["n"].to_numpy(), length), size)
+        found = np.flatnonzero(used)
+        yield pd.DataFrame({"id": found, "n": used[found].astype(np.int64)})
+
+    used = np.zeros(size, np.int64)
+    for row in counts.mapInPandas(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).collect():
+        used[row["id"]] = row["n"]
+    return used
+
+
 class Lexicon:
-    """Frequent words with their counts and subword ids; id 0 ends a text, id 1 is any rare word."""
+    """Frequent words with their counts, and the model's symbols for the subwords of any word.
 
-    def __init__(self, counts: dict[str, int], total: int, ends: int, tokenizer_path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+    Symbols number the tokenizer's ids and the end of a text from 1, by falling use.
+    """
 
-        tokenizer = Tokenizer.from_file(tokenizer_path)
-        words = sorted(counts)
+    def __init__(self, counts: dict[str, int], total: int, ends: int, used: np.ndarray, tokenizer: Tokenizer):
+        self.tokenizer, words = tokenizer, sorted(counts)
         self.number = {w.encode(): i for i, w in enumerate(words, 1)}
-        encoded = tokenizer.encode_batch_fast([" " + w for w in words], add_special_tokens=False)
-        ids = [[1], *[[i + 2 for i in e.ids] for e in encoded], [0]]
         self.counts = np.array([total - ends - sum(counts.values()), *[counts[w] for w in words], ends], np.int64)
-        self.length = np.array(list(map(len, ids)))
+        used = np.append(used, ends)
+        self.symbol_of = np.empty(len(used), np.int64)
+        self.symbol_of[np.argsort(-used, kind="stable")] = np.arange(1, len(used) + 1)
+        self.shares = np.append(0, np.sort(used)[::-1] + SMOOTHING)
+        ids, length = _encode(tokenizer, words)
+        self.symbols = self.symbol_of[np.append(ids, len(used) - 1)]
+        self.length = np.array([0, *length, 1])
         self.start = np.cumsum(self.length) - self.length
-        flat, used = np.concatenate(ids), np.repeat(self.counts, self.length)
-        starts, ends_word = np.zeros((2, len(flat)), np.int64)
-        starts[self.start], ends_word[self.start + self.length - 1] = 1, 1
-        self.symbols, self.group_of = subword_symbols(flat, starts, ends_word, used)
-        groups = self.group_of[self.symbols]
-        self.shares = np.bincount(groups, used, GROUPS + 1) + SMOOTHING
-        self.shares /= self.shares.sum()
-        # Only the first group and the length differ between words, as later subwords have no groups of their own.
-        _, alike = np.unique(groups[self.start] + (GROUPS + 1) * self.length, return_inverse=True)
-        smoothed = self.counts + SMOOTHING
-        self.within = np.log10(smoothed / np.bincount(alike, smoothed)[alike])
 
     def numbers(self, words: list[bytes]) -> np.ndarray:
         """Number of each word (0: rare) and of the end."""
         get = self.number.get
         return np.array([*[get(w, 0) for w in words], len(self.counts) - 1])
 
-    def subwords(self, numbers: np.ndarray) -> np.ndarray:
-        """Symbols of the subwords of all words, one after the other."""
-        length = self.length[numbers]
+    def subwords(self, numbers: np.ndarray, rare: list[str]) -> np.ndarray:
+        """Symbols of the subwords of all words, one after the other; ``rare`` has the words with number 0."""
+        length, ids = self.length[numbers], np.zeros(0, np.int64)
+        if rare:
+            ids, length[numbers == 0] = _encode(self.tokenizer, rare)
         first = self.start[numbers] - (np.cumsum(length) - length)
-        return self.symbols[np.repeat(first, length) + np.arange(length.sum())]
-
-
-def subword_symbols(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Symbol of every subword, and the group of every symbol.
+        place = np.repeat(first, length) + np.arange(length.sum())
+        known = np.repeat(numbers > 0, length)
+        symbols = np.empty(len(place), np.int64)
+        symbols[known], symbols[~known] = self.symbols[place[known]], self.symbol_of[ids]
+        return symbols
 
-    ``starts`` and ``ends`` tell whether the subword starts or ends its word,
-    and ``used`` how often it occurs. Groups 1 and 2 hold the subwords after
-    the first, by whether the word goes on; the shared groups come next, split
-    in the same way, and then those of one id.
-    """
-    kinds, where = np.unique(4 * ids + 2 * starts + ends, return_inverse=True)
-    order = np.argsort(-np.bincount(where, used), kind="stable")
-    rank = np.argsort(order)
-    first, last = kinds // 2 % 2 == 1, kinds % 2
-    groups = np.where(first, 3 + 2 * (rank % (SHARED_GROUPS // 2)), 1) + last
-    own = order[first[order]][:OWN_GROUPS]
-    groups[own] = 3 + SHARED_GROUPS + np.arange(len(own))
-    group_of = np.concatenate((np.arange(GROUPS + 1), np.zeros(OWN_SYMBOLS, np.int64)))
-    read = order[:OWN_SYMBOLS]
-    group_of[GROUPS + 1 : GROUPS + 1 + len(read)] = groups[read]
-    return np.where(rank < OWN_SYMBOLS, GROUPS + 1 + rank, groups)[where], group_of
+    def read(self, text: str | None) -> tuple[np.ndarray, list[str], np.ndarray]:
+        """Numbers of a text's words and end, its rare words, and the symbols of all its subwords."""
+        words = text_words(text)
+        numbers = self.numbers(words)
+        rare = [words[i].decode("utf-8", "replace") for i in np.flatnonzero(numbers == 0)]
+        return numbers, rare, self.subwords(numbers, rare)
 
 
 def train_attention(texts: DataFrame, lexicon: Broadcast) -> dict[str, np.ndarray]:
     """Weights averaged over tasks, each weighted by the windows that it learned from."""
-    symbols, shares = len(lexicon.value.group_of), lexicon.value.shares
-    first = attention.initial(symbols, shares)
+    shares = lexicon.value.shares
+    first = attention.initial(len(shares), shares)
 
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, trainer, seen = lexicon.value, attention.Trainer(symbols, shares), 0
+        known, seen = lexicon.value, 0
+        trainer = attention.Trainer(len(known.shares), known.shares)
         for batch in batches:
             held, size = [], 0
             for number, text in enumerate(batch["text"], 1):
-                held.append(known.subwords(known.numbers(text_words(text))))
+                held.append(known.read(text)[-1])
                 size += len(held[-1])
                 if size >= CHUNK or number == len(batch):
                     inputs, targets, _ = attention.windows(held)
                     mixed = np.random.default_rng(seen).permutation(len(inputs))
-                    trainer.learn(inputs[mixed], known.group_of[targets[mixed]])
+                    trainer.learn(inputs[mixed], targets[mixed])
                     seen, held, size = seen + len(inputs), [], 0
         if seen:
-            flat = np.concatenate([w.ravel() for w in trainer.weights.values()]).astype(np.float64) * seen
-            yield pd.DataFrame({"place": np.arange(len(flat)), "weight": flat, "seen": seen})
-
-    trained = texts.select("text").mapInPandas(train, "place bigint, weight double, seen bigint")
-    mean = trained.groupBy("place").agg((F.sum("weight") / F.sum("seen")).alias("weight")).orderBy("place").collect()
+            before = attention.initial(len(known.shares), known.shares)
+            change = np.concatenate([(w - before[k]).ravel() for k, w in trainer.weights.items()])
+            blocks = [change[at : at + BLOCK].tobytes() for at in range(0, len(change), BLOCK)]
+            yield pd.DataFrame({"block": range(len(blocks)), "change": blocks, "seen": seen})
+
+    def average(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[int, np.ndarray] = {}
+        seen: Counter = Counter()
+        for batch in batches:
+            for block, change, n in zip(batch["block"], batch["change"], batch["seen"], strict=True):
+                sums[block] = sums.get(block, 0) + np.frombuffer(change, np.float32).astype(np.float64) * n
+                seen[block] += n
+        means = [(x / seen[block]).astype(np.float32).tobytes() for block, x in sums.items()]
+        yield pd.DataFrame({"block": pd.Series(list(sums), dtype="int64"), "change": pd.Series(means, dtype=object)})
+
+    trained = texts.select("text").mapInPandas(train, "block bigint, change binary, seen bigint")
+    mean = trained.repartition("block").mapInPandas(average, "block bigint, change binary").collect()
     if not mean:
         return first
-    flat, weights, at = np.array([r["weight"] for r in mean], np.float32), {}, 0
-    for name, shape in ((k, w.shape) for k, w in first.items()):
-        weights[name] = flat[at : at + int(np.prod(shape))].reshape(shape)
-        at += weights[name].size
+    flat, weights, at = np.frombuffer(b"".join(r["change"] for r in sorted(mean)), np.float32), {}, 0
+    for name, before in first.items():
+        weights[name] = before + flat[at : at + before.size].reshape(before.shape)
+        at += before.size
     return weights
 
 
-def _attention_scores(lexicon: Lexicon, weights: dict[str, np.ndarray], texts: list[np.ndarray]) -> list[float]:
-    """Log10 probability of each text of word numbers, its rare words counted as such."""
+def _attention_scores(weights: dict[str, np.ndarray], texts: list[np.ndarray]) -> list[float]:
+    """Log10 probability of each text of symbols."""
     scores: list[float] = []
     held: list[np.ndarray] = []
     size = 0
-    for number, numbers in enumerate(texts, 1):
-        held.append(lexicon.subwords(numbers))
-        size += len(held[-1])
+    for number, symbols in enumerate(texts, 1):
+        held.append(symbols)
+        size += len(symbols)
         if size >= CHUNK or number == len(texts):
             inputs, targets, owner = attention.windows(held)
-            rows = attention.log_chances(weights, inputs, lexicon.group_of[targets]).sum(axis=1, dtype=np.float64)
+            rows = attention.log_chances(weights, inputs, targets).sum(axis=1, dtype=np.float64)
             scores += (np.bincount(owner, rows, len(held)) / np.log(10)).tolist()
             held, size = [], 0
-    return [s + lexicon.within[numbers].sum() for s, numbers in zip(scores, texts, strict=True)]
+    return scores
 
 
 def score_documents(documents: DataFrame, training: Column, tokenizer_path: str) -> DataFrame:
@@ -190,6 +209,8 @@ def score_documents(documents: DataFrame, training: Column, tokenizer_path: str)
     null text is empty: its only token is the end. Repeated rows are scored
     each; without training documents all tokens are unknown.
     """
+    from tokenizers import Tokenizer
+
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
     texts = documents.where(training).select("doc_id", "text")
@@ -200,24 +221,24 @@ def score_documents(documents: DataFrame, training: Column, tokenizer_path: str)
     norm = total + SMOOTHING * (distinct + 1)
     frequent = dict(map(tuple, counts.where(F.col("n") >= total * FREQUENT_SHARE).collect()))
 
-    words = Lexicon(frequent, total, ends, tokenizer_path)
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    words = Lexicon(frequent, total, ends, subword_counts(counts, tokenizer), tokenizer)
     lexicon = spark.sparkContext.broadcast(words)
-    weights = train_attention(texts, lexicon)
+    weights = spark.sparkContext.broadcast(train_attention(texts, lexicon))
     logs = np.log10((words.counts + SMOOTHING) / norm)
     logs[0] = 0  # rare words get theirs from the join
-    rare_norm = int(words.counts[0]) + SMOOTHING * (distinct - (ends > 0) - len(frequent) + 1)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = lexicon.value
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.iloc[at : at + 1000]
-                rows, texts, rare_words, rare_rows = part["row"].to_numpy(), [], [], []
+                rows, texts, symbols, rare_words, rare_rows = part["row"].to_numpy(), [], [], [], []
                 for row, text in zip(rows, part["text"], strict=True):
-                    found = text_words(text)
-                    texts.append(known.numbers(found))
-                    rare = np.flatnonzero(texts[-1] == 0)
-                    rare_words += [found[i].decode("utf-8", "replace") for i in rare]
+                    numbers, rare, subwords = known.read(text)
+                    texts.append(numbers)
+                    symbols.append(subwords)
+                    rare_words += rare
                     rare_rows.append(np.full(len(rare), row))
                 yield pd.DataFrame(
                     {
@@ -227,7 +248,7 @@ def score_documents(documents: DataFrame, training: Column, tokenizer_path: str)
                         "n_tokens": list(map(len, texts)),
                         "known": [int((t > 0).sum()) - (ends == 0) for t in texts],
                         "logs": [logs[t].sum() for t in texts],
-                        "score": _attention_scores(known, weights, texts),
+                        "score": _attention_scores(weights.value, symbols),
                     }
                 )
                 yield pd.DataFrame(
@@ -248,7 +269,7 @@ def score_documents(documents: DataFrame, training: Column, tokenizer_path: str)
             F.sum(F.col("known") + F.col("n").isNotNull().cast("bigint")).alias("n_known"),
             F.lit(int(total)).cast("bigint").alias("train_tokens"),
             F.sum(F.when(is_word, F.log10(smoothed / norm)).otherwise(F.col("logs"))).alias("base_score"),
-            F.sum(F.when(is_word, F.log10(smoothed / rare_norm)).otherwise(F.col("score"))).alias("score"),
+            F.sum("score").alias("score"),
         )
         .drop("row")
     )
