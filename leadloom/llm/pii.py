@@ -1,8 +1,8 @@
 """Personal data in text, and the words around it that would give it away.
 
 E-mail addresses, IP addresses, card and phone numbers are found by their
-form. Removing them is not enough where a nearby word, such as a name, always
-comes with the same address. How much a word tells is estimated from the whole
+form. Removing them is not enough where another word of the text, such as a
+name, always comes with the same address. How much a word tells is estimated from the whole
 corpus: the pointwise mutual information of the word and the protected value,
 as a share of the information that the value itself carries. Words above a
 first threshold are generalised to a neutral term, and above a second they are
@@ -24,11 +24,8 @@ from leadloom.operators.joins import skew_join
 from leadloom.sources.tables import ensure_checkpoint_dir, read_table
 
 KINDS = ("email", "ip", "card", "phone")
-# Words on either side of a value that may give it away, and their least length.
-CONTEXT_WORDS = 5
-MIN_TERM_LENGTH = 3
-# Different contexts in which a word and a value must meet before they say anything.
-MIN_CONTEXTS = 3
+# Different texts in which a word and a value must meet before they say anything.
+MIN_TEXTS = 3
 GENERALISE_AT = 0.8
 REMOVE_AT = 0.95
 
@@ -41,7 +38,7 @@ _DIGIT = re.compile("[0-9]")
 _TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _TERM_GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
-SCAN = f"spans {SPANS}, near array<struct<entity:bigint,context:bigint,term:string,start:int,end:int>>"
+SCAN = f"spans {SPANS}, entities array<bigint>, words array<struct<term:string,start:int,end:int,free:boolean>>"
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -86,29 +83,25 @@ def _key(text: str) -> int:
     return int.from_bytes(xxhash.xxh64_digest(text.encode("utf-8", "replace")), "big", signed=True)
 
 
-def scan_text(text: str | None) -> tuple[list, list]:
-    """Personal values of a text, and the words near each with a key of value and context."""
+def scan_text(text: str | None) -> tuple[list, list, list]:
+    """Personal values of a text, their keys, and, if there are any, all its words: free ones stand outside the values."""
     values = personal_values(text or "")
-    near = []
-    for _, start, end in values:
-        # Enough characters for the context words; longer words than that end the context.
-        low, high = max(0, start - 40 * CONTEXT_WORDS), end + 40 * CONTEXT_WORDS
-        before = list(_TERM.finditer(text, low, start))[-CONTEXT_WORDS:]
-        after = list(_TERM.finditer(text, end, min(high, len(text))))[:CONTEXT_WORDS]
-        words = before + after
-        entity, context = _key(text[start:end]), _key(" ".join(m[0] for m in words))
-        for m in words:
-            s, e = m.span()
-            if e - s >= MIN_TERM_LENGTH and not any(a < e and s < b for _, a, b in values):
-                near.append((entity, context, m[0], s, e))
-    return values, near
+    if not values:
+        return [], [], []
+    words, taken, at = [], sorted((a, b) for _, a, b in values), 0
+    for m in _TERM.finditer(text):
+        start, end = m.span()
+        while at < len(taken) and taken[at][1] <= start:
+            at += 1
+        words.append((m[0], start, end, at == len(taken) or taken[at][0] >= end))
+    return values, list({_key(text[a:b]) for a, b in taken}), words
 
 
 def _scan(text: Column) -> Column:
     @F.pandas_udf(SCAN)
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.DataFrame([scan_text(t) for t in texts], columns=["spans", "near"])
+            yield pd.DataFrame([scan_text(t) for t in texts], columns=["spans", "entities", "words"])
 
     return run(text)
 
@@ -119,23 +112,31 @@ def _document_counts(documents: DataFrame) -> DataFrame:
     return words.groupBy("term").agg(F.count(F.lit(1)).alias("in_documents"))
 
 
-def disclosing_terms(near: DataFrame, documents: DataFrame) -> DataFrame:
-    """``(entity, term, action)`` for words that tell too much about a protected value.
+def disclosing_terms(holders: DataFrame, documents: DataFrame) -> DataFrame:
+    """``(key, actions)``: for each text with words that tell too much about one of its values, those words' actions.
 
-    ``near`` has a row ``(entity, context, term)`` for each word near a value.
-    Equal contexts count once, so copies of a text add no evidence.
+    ``holders`` has a row ``(key, entities, words)`` for each different text
+    that holds values. A word can only tell enough if it is rare for how often
+    the value occurs, so other pairs are left out before they are counted.
     """
-    contexts = near.select("entity", "context", "term").distinct().checkpoint()
-    together = contexts.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= MIN_CONTEXTS)
-    together = together.checkpoint()
-    entities = contexts.select("entity", "context").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("contexts"))
     total = documents.count()
-    known = skew_join(skew_join(together, entities, "entity"), _document_counts(documents), "term")
-    information = F.log2(F.lit(total) / F.col("contexts"))
-    shared = F.log2(F.col("together") * total / (F.col("contexts") * F.col("in_documents")))
-    told = F.when(information > 0, shared / information)
+    values = holders.select("key", F.explode("entities").alias("entity")).checkpoint()
+    values = skew_join(values, values.groupBy("entity").agg(F.count(F.lit(1)).alias("with_value")), "entity")
+    terms = holders.select("key", F.explode(F.array_distinct("words.term")).alias("term"))
+    terms = skew_join(terms, _document_counts(documents), "term")
+    most = F.col("with_value") * F.pow(F.lit(total) / F.col("with_value"), F.lit(1.0001 - GENERALISE_AT))
+    pairs = values.join(terms, "key").where(F.col("in_documents") <= most).checkpoint()
+    known = pairs.groupBy("entity", "term").agg(
+        F.count(F.lit(1)).alias("together"), F.first("with_value").alias("with_value"), F.first("in_documents").alias("in_documents")
+    )
+    information = F.log2(F.lit(total) / F.col("with_value"))
+    shared = F.log2(F.col("together") * total / (F.col("with_value") * F.col("in_documents")))
+    told = F.when((information > 0) & (F.col("together") >= MIN_TEXTS), shared / information)
     action = F.when(told >= REMOVE_AT, "remove").when(told >= GENERALISE_AT, "generalise")
-    return known.select("entity", "term", action.alias("action")).where("action IS NOT NULL")
+    telling = known.select("entity", "term", action.alias("action")).where("action IS NOT NULL")
+    marked = skew_join(pairs.select("key", "entity", "term"), telling, ["entity", "term"])
+    marked = marked.groupBy("key", "term").agg(F.max("action").alias("action"))  # "remove" comes last
+    return marked.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("term", "action"))).alias("actions"))
 
 
 def find_personal_data(documents: DataFrame, columns: list[str]) -> DataFrame:
@@ -148,14 +149,15 @@ def find_personal_data(documents: DataFrame, columns: list[str]) -> DataFrame:
     """
     ensure_checkpoint_dir(documents.sparkSession)
     columns = [c for c in columns if c != "personal"]
-    scanned = documents.select(*columns, _scan(F.col("text")).alias("personal"))
-    scanned = scanned.withColumn("__row", F.monotonically_increasing_id()).checkpoint()
-    near = scanned.select("__row", F.explode("personal.near").alias("near")).select("__row", "near.*")
-    telling = disclosing_terms(near, documents.select("text"))
-    marked = skew_join(near, telling, ["entity", "term"]).select("__row", F.struct(F.col("action").alias("kind"), "start", "end").alias("span"))
-    terms = marked.groupBy("__row").agg(F.array_sort(F.collect_set("span")).alias("__terms"))
-    every = F.concat("personal.spans", F.coalesce("__terms", F.array().cast(SPANS)))
-    return scanned.join(terms, "__row", "left").select(*columns, every.alias("personal"))
+    scanned = documents.select(*columns, _scan(F.col("text")).alias("personal"), F.xxhash64("text").alias("__key"))
+    scanned = scanned.withColumn("__key", F.when(F.size("personal.spans") > 0, F.col("__key"))).checkpoint()
+    holders = scanned.where("__key IS NOT NULL").select(F.col("__key").alias("key"), "personal.entities", "personal.words")
+    telling = disclosing_terms(holders.dropDuplicates(["key"]), documents.select("text"))
+    joined = skew_join(scanned, telling.withColumnRenamed("key", "__key"), "__key", "left")
+    words = F.filter("personal.words", lambda w: w["free"] & F.map_contains_key("actions", w["term"]))
+    marks = F.transform(words, lambda w: F.struct(F.element_at("actions", w["term"]).alias("kind"), w["start"].alias("start"), w["end"].alias("end")))
+    every = F.concat("personal.spans", F.coalesce(F.array_sort(marks), F.array().cast(SPANS)))
+    return joined.select(*columns, every.alias("personal"))
 
 
 def sanitised(text: Column, spans: Column) -> Column:

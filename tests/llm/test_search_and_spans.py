@@ -72,6 +72,20 @@ def test_words_that_disclose_a_value_are_marked(spark):
     assert pii.find_personal_data(empty(spark), ["doc_id"]).count() == 0
 
 
+def marked_words(spark, texts):
+    """Marked words of each different text, by text."""
+    rows = pii.find_personal_data(documents(spark, texts), ["text"]).collect()
+    return {r["text"]: [(s["kind"], r["text"][s["start"] : s["end"]]) for s in r["personal"] if s["kind"] not in pii.KINDS] for r in rows if r["text"]}
+
+
+def test_disclosing_words_far_from_the_value_are_marked_everywhere(spark):
+    # The names and the address are made up for the test.
+    texts = [f"Zacharias {prose(i, 40)} 王伟 {prose(i + 50, 40)} Zacharias desk@mail.example.org" for i in range(6)]
+    found = marked_words(spark, [*texts, *[prose(i + 200, 60) for i in range(60)]])
+    for text in texts:
+        assert found[text].count(("remove", "Zacharias")) == 2 and ("remove", "王伟") in found[text]
+
+
 def test_secrets_by_form_and_by_randomness(spark):
     draw = random.Random(4)
     key = "".join(draw.choice(string.ascii_letters + string.digits) for _ in range(48))
