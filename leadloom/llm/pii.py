@@ -106,10 +106,10 @@ def _scan(text: Column) -> Column:
     return run(text)
 
 
-def _document_counts(documents: DataFrame) -> DataFrame:
-    """``(term, in_documents)``: in how many documents each word occurs, summed in each task before the shuffle."""
-    words = documents.select(F.explode(F.array_distinct(F.split("text", _TERM_GAP))).alias("term"))
-    return words.groupBy("term").agg(F.count(F.lit(1)).alias("in_documents"))
+def _text_counts(documents: DataFrame) -> DataFrame:
+    """``(term, in_texts)``: in how many different texts each word occurs, summed in each task before the shuffle."""
+    words = documents.select("text").distinct().select(F.explode(F.array_distinct(F.split("text", _TERM_GAP))).alias("term"))
+    return words.groupBy("term").agg(F.count(F.lit(1)).alias("in_texts"))
 
 
 def disclosing_terms(holders: DataFrame, documents: DataFrame) -> DataFrame:
@@ -118,19 +118,20 @@ def disclosing_terms(holders: DataFrame, documents: DataFrame) -> DataFrame:
     ``holders`` has a row ``(key, entities, words)`` for each different text
     that holds values. A word can only tell enough if it is rare for how often
     the value occurs, so other pairs are left out before they are counted.
+    Everything is counted in different texts, so copies change nothing.
     """
-    total = documents.count()
+    total = documents.select(F.xxhash64("text")).distinct().count()
     values = holders.select("key", F.explode("entities").alias("entity")).checkpoint()
     values = skew_join(values, values.groupBy("entity").agg(F.count(F.lit(1)).alias("with_value")), "entity")
     terms = holders.select("key", F.explode(F.array_distinct("words.term")).alias("term"))
-    terms = skew_join(terms, _document_counts(documents), "term")
+    terms = skew_join(terms, _text_counts(documents), "term")
     most = F.col("with_value") * F.pow(F.lit(total) / F.col("with_value"), F.lit(1.0001 - GENERALISE_AT))
-    pairs = values.join(terms, "key").where(F.col("in_documents") <= most).checkpoint()
+    pairs = values.join(terms, "key").where(F.col("in_texts") <= most).checkpoint()
     known = pairs.groupBy("entity", "term").agg(
-        F.count(F.lit(1)).alias("together"), F.first("with_value").alias("with_value"), F.first("in_documents").alias("in_documents")
+        F.count(F.lit(1)).alias("together"), F.first("with_value").alias("with_value"), F.first("in_texts").alias("in_texts")
     )
     information = F.log2(F.lit(total) / F.col("with_value"))
-    shared = F.log2(F.col("together") * total / (F.col("with_value") * F.col("in_documents")))
+    shared = F.log2(F.col("together") * total / (F.col("with_value") * F.col("in_texts")))
     told = F.when((information > 0) & (F.col("together") >= MIN_TEXTS), shared / information)
     action = F.when(told >= REMOVE_AT, "remove").when(told >= GENERALISE_AT, "generalise")
     telling = known.select("entity", "term", action.alias("action")).where("action IS NOT NULL")

@@ -86,6 +86,13 @@ def test_disclosing_words_far_from_the_value_are_marked_everywhere(spark):
         assert found[text].count(("remove", "Zacharias")) == 2 and ("remove", "王伟") in found[text]
 
 
+def test_copies_of_a_text_hide_no_disclosing_word(spark):
+    # The name and the address are made up for the test.
+    texts = [f"Zacharias {prose(i, 40)} desk@mail.example.org" for i in range(6)]
+    found = marked_words(spark, [*texts, *texts[:1] * 40, *[prose(i + 200, 60) for i in range(60)]])
+    assert all(("remove", "Zacharias") in found[text] for text in texts)
+
+
 def test_secrets_by_form_and_by_randomness(spark):
     draw = random.Random(4)
     key = "".join(draw.choice(string.ascii_letters + string.digits) for _ in range(48))
