@@ -24,8 +24,9 @@ from leadloom.operators.joins import skew_join
 from leadloom.sources.tables import ensure_checkpoint_dir, read_table
 
 KINDS = ("email", "ip", "card", "phone")
-# Different texts in which a word and a value must meet before they say anything.
-MIN_TEXTS = 3
+# A word that meets a value in n texts tells n / (n + DISCOUNT) of what their counts say:
+# one text can have a word generalised, and four can have it removed.
+DISCOUNT = 0.2
 GENERALISE_AT = 0.8
 REMOVE_AT = 0.95
 
@@ -132,7 +133,7 @@ def disclosing_terms(holders: DataFrame, documents: DataFrame) -> DataFrame:
     )
     information = F.log2(F.lit(total) / F.col("with_value"))
     shared = F.log2(F.col("together") * total / (F.col("with_value") * F.col("in_texts")))
-    told = F.when((information > 0) & (F.col("together") >= MIN_TEXTS), shared / information)
+    told = F.when(information > 0, shared / information) * F.col("together") / (F.col("together") + DISCOUNT)
     action = F.when(told >= REMOVE_AT, "remove").when(told >= GENERALISE_AT, "generalise")
     telling = known.select("entity", "term", action.alias("action")).where("action IS NOT NULL")
     marked = skew_join(pairs.select("key", "entity", "term"), telling, ["entity", "term"])

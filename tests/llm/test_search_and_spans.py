@@ -93,6 +93,14 @@ def test_copies_of_a_text_hide_no_disclosing_word(spark):
     assert all(("remove", "Zacharias") in found[text] for text in texts)
 
 
+def test_values_met_once_are_judged_with_less_weight(spark):
+    # The name and the address are made up for the test.
+    text = f"Zacharias {prose(1, 40)} ta desk@mail.example.org"
+    found = marked_words(spark, [text, *[prose(i + 200, 60) + " ta" for i in range(60)]])
+    assert ("generalise", "Zacharias") in found[text]
+    assert all(kind == "generalise" and word != "ta" for kind, word in found[text])
+
+
 def test_secrets_by_form_and_by_randomness(spark):
     draw = random.Random(4)
     key = "".join(draw.choice(string.ascii_letters + string.digits) for _ in range(48))
