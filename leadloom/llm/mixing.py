@@ -2,8 +2,8 @@
 
 Each source has a target size in words. A target of ``r`` times the source's
 size gives every document ``floor(r)`` certain whole copies. The rest is an
-unequal-probability sample of fixed size: every document draws random odds,
-which are divided by its inclusion odds, and documents enter in the order of
+sample of fixed size with probability proportional to size: every document draws
+random odds, which are divided by its inclusion odds, and documents enter in the order of
 this quotient until the words that are still needed are reached (Rosen, "On
 sampling with probability proportional to size", 1997).
 
@@ -24,8 +24,6 @@ from leadloom.sources.tables import ensure_checkpoint_dir, read_table
 WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
 MAX_COPIES = 2
-# Documents below this many words have proportionally lower inclusion odds.
-FULL_ODDS_WORDS = 200
 SEED = 42
 # Steps of the histogram of quotients; a source's sample may miss its size by one step.
 STEPS = 1 << 16
@@ -55,12 +53,28 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, max
     return levelled.select("source", "source_size", F.least("limit", F.col("weight") * F.col("level")).alias("target"))
 
 
-def _quotient(doc_id: Column, size: Column, seed: int) -> Column:
+def inclusion_rates(by_size: DataFrame) -> DataFrame:
+    """``(name, rate)`` from ``(name, size, words, needed)``, one row for each size of a source's documents.
+
+    A document of ``size`` words has the inclusion probability ``rate * size``,
+    or 1 if that is more, so that a source's expected words are those needed.
+    With the largest documents certain, the others share what is left; the
+    highest rate that this gives is the one where none of them exceeds 1.
+    """
+    by = Window.partitionBy("name").orderBy(F.desc("size"))
+    certain = F.coalesce(F.sum("words").over(by.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    rest = F.sum(F.col("words") * F.col("size").cast("double")).over(by.rowsBetween(0, Window.unboundedFollowing))
+    rates = by_size.withColumn("rate", F.when(rest > 0, (F.col("needed") - certain) / rest))
+    return rates.groupBy("name").agg(F.greatest(F.coalesce(F.max("rate"), F.lit(0.0)), F.lit(0.0)).alias("rate"))
+
+
+def _quotient(doc_id: Column, size: Column, rate: Column, seed: int) -> Column:
     """Random odds over inclusion odds, as a histogram step from 0 to STEPS - 1."""
     drawn = (F.shiftrightunsigned(F.xxhash64(doc_id, F.lit(seed)), 11) + 0.5) / float(1 << 53)
-    inclusion = F.least(F.lit(1.0), F.greatest(size, F.lit(1)) / FULL_ODDS_WORDS)
-    ratio = drawn / (1 - drawn) / inclusion
-    return F.floor(ratio / (1 + ratio) * STEPS).cast("int")
+    inclusion = F.least(F.lit(1.0), F.greatest(size, F.lit(1)) * rate)
+    # drawn / (1 - drawn) over inclusion / (1 - inclusion), as a share of itself plus 1
+    over, under = drawn * (1 - inclusion), (1 - drawn) * inclusion
+    return F.least(F.floor(over / (over + under) * STEPS), F.lit(STEPS - 1)).cast("int")
 
 
 def mix_sources(
@@ -74,8 +88,8 @@ def mix_sources(
 
     ``size`` counts words, ``source_size`` and ``target`` those of the
     document's source. Null and empty texts have size 0 and never count
-    towards a target; a null source is a source of its own. The draw depends
-    on ``doc_id`` and ``seed`` alone, so reruns agree, and rows that share a
+    towards a target; a null source is a source of its own. The random odds
+    depend on ``doc_id`` and ``seed`` alone, so reruns agree, and rows that share a
     ``doc_id`` in one source are taken or left together.
     """
     ensure_checkpoint_dir(documents.sparkSession)
@@ -83,17 +97,21 @@ def mix_sources(
     # A null source is named "n" and others get the prefix "s", so joins match them all.
     name = F.coalesce(F.concat(F.lit("s"), F.col("source")), F.lit("n"))
     drawn = documents.select("doc_id", name.alias("name"), size.alias("size"))
-    drawn = drawn.withColumn("step", _quotient(F.col("doc_id"), F.col("size"), seed)).checkpoint()
-    steps = drawn.groupBy("name", "step").agg(F.sum("size").alias("words")).checkpoint()
-    sizes = steps.groupBy("name").agg(F.sum("words").alias("source_size"))
+    drawn = drawn.checkpoint()
+    by_size = drawn.groupBy("name", "size").agg(F.sum("size").alias("words")).checkpoint()
+    sizes = by_size.groupBy("name").agg(F.sum("words").alias("source_size"))
     source = F.when(F.col("name") != "n", F.expr("substring(name, 2)"))
     targets = source_targets(sizes.select(source.alias("source"), "source_size"), weights, share, max_copies)
     targets = targets.select(
         F.coalesce(F.concat(F.lit("s"), F.col("source")), F.lit("n")).alias("name"), "source_size", "target"
     )
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    targets = targets.withColumn("whole", whole.cast("int"))
+    targets = targets.withColumn("whole", whole.cast("int")).checkpoint()
     needed = F.col("target") - F.col("whole") * F.col("source_size")
+    rates = inclusion_rates(by_size.join(targets.select("name", needed.alias("needed")), "name"))
+    step = _quotient(F.col("doc_id"), F.col("size"), F.col("rate"), seed)
+    drawn = skew_join(drawn, rates, "name").select("doc_id", "name", "size", step.alias("step")).checkpoint()
+    steps = drawn.groupBy("name", "step").agg(F.sum("size").alias("words"))
 
     # The sample ends after the step that brings its words closest to what is needed.
     so_far = F.sum("words").over(Window.partitionBy("name").orderBy("step"))
