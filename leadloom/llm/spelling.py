@@ -117,9 +117,10 @@ def near_words(words: DataFrame) -> DataFrame:
     # One edit changes the count of two letters at most; this spares most of the exact comparisons.
     alike = F.bit_count(F.col("letters").bitwiseXOR(F.col("near_letters"))) <= 2
     one_edit = alike & (F.abs(F.length("word") - F.length("near")) <= 1) & (F.levenshtein("word", "near", 1) == 1)
-    found = skew_join(listed, asked, "key").where(one_edit).select("word", "n", "near", "near_n")
-    back = found.select(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n"))
-    return found.unionByName(back).distinct()
+    one, other = F.struct("word", "n"), F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"))
+    found = skew_join(listed, asked, "key").where(one_edit).select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
+    both_ways = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("pair")
+    return found.distinct().select(both_ways).select("pair.a.*", F.col("pair.b.word").alias("near"), F.col("pair.b.n").alias("near_n"))
 
 
 def _roots(forms: DataFrame) -> DataFrame:
