@@ -10,6 +10,7 @@ every attempt; a restart skips leads already logged as created.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
@@ -22,6 +23,7 @@ from leadloom.operators.dedup import keep_first, order_key
 from leadloom.operators.delta import new_rows
 from leadloom.plans import sql as _sql
 from leadloom.sources import crm
+from leadloom.sources.journal import Journal, close_journal, noted_answers
 from leadloom.sources.schemas import CONTACT_COLUMNS, DELIVERY_LOG
 from leadloom.sources.tables import ensure_checkpoint_dir, read_table
 
@@ -150,27 +152,35 @@ def delivery_plan_of(outbox: DataFrame, push_log: DataFrame) -> DataFrame:
 Sender = Callable[[str | None, str], "tuple[int | None, str | None]"]
 
 
-def deliver(plan: DataFrame, sender: Sender, parallelism: int = 8) -> DataFrame:
+def deliver(plan: DataFrame, sender: Sender, parallelism: int = 8, journal: str | None = None) -> DataFrame:
     """Send every planned lead once through ``sender`` on the executors.
 
     ``sender(profile_link, body)`` returns ``(status, error)``; an exception is
     logged as a failed attempt with no status. Only 201 counts as success, and
     a failure never stops the others. ``parallelism`` caps concurrent senders.
     Returns the attempts as ``(profileLink, attempted_at, status, ok, error)``;
-    the profile link is the idempotency key a sender should pass on.
+    the profile link is the idempotency key a sender should pass on. With a
+    ``journal`` folder, a task that Spark runs again returns the answers that
+    it had and sends only the other leads.
     """
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        notes = Journal(journal) if journal else None
         for batch in batches:
             rows = []
             for link, body in zip(batch["profileLink"], batch["body"]):
                 link = None if pd.isna(link) else link
-                try:
-                    status, error = sender(link, body)
-                except Exception as exc:  # a failed call is logged, not raised
-                    status, error = None, f"{type(exc).__name__}: {exc}"
-                ok = status == 201
-                rows.append((link, _dt.datetime.now(), status, ok, None if ok else error))
+                row = notes.answer((link, body)) if notes else None
+                if row is None:
+                    try:
+                        status, error = sender(link, body)
+                    except Exception as exc:  # a failed call is logged, not raised
+                        status, error = None, f"{type(exc).__name__}: {exc}"
+                    ok = status == 201
+                    row = dict(zip(DELIVERY_LOG.fieldNames(), (link, _dt.datetime.now(), status, ok, None if ok else error)))
+                    if notes:
+                        notes.note((link, body), row)
+                rows.append(row)
             yield pd.DataFrame(rows, columns=DELIVERY_LOG.fieldNames()).astype({"status": "Int32"})
 
     return plan.select("profileLink", "body").repartition(parallelism).mapInPandas(send, DELIVERY_LOG)
@@ -180,22 +190,30 @@ def run_delivery(plan: DataFrame, sender: Sender, log_path: str, parallelism: in
     """Deliver the leads of ``plan`` not yet logged as created in ``log_path``, appending the attempts.
 
     The plan is sent in steps of about :data:`LEADS_PER_STEP` leads, and each
-    step's attempts are in the log before the next one starts. A run that was
-    stopped and started again skips every lead already logged as created, so
-    at most the leads of the broken step are sent twice; the profile link lets
-    the receiver recognise them. The returned DataFrame reads the log back.
+    step's attempts are in the log before the next one starts. Within a step,
+    each answer is noted in a journal beside the log as soon as it comes. So
+    neither a task that Spark runs again nor a run that was stopped and started
+    again sends a lead that was created. The returned DataFrame reads the log
+    back. One run at a time may use a log; leave speculative execution off.
     """
-    spark = plan.sparkSession
+    spark, journals = plan.sparkSession, f"{log_path.rstrip('/')}-journal"
     spark.createDataFrame([], DELIVERY_LOG).write.mode("append").parquet(log_path)
+    logged = spark.read.schema(DELIVERY_LOG).parquet(log_path)
+    # What a stopped run sent last is in its journal only.
+    lost = new_rows(noted_answers(spark, journals, DELIVERY_LOG), logged, ["profileLink", "attempted_at"])
+    if not lost.isEmpty():
+        lost.write.mode("append").parquet(log_path)
     done = spark.read.schema(DELIVERY_LOG).parquet(log_path).where("ok").select("profileLink")
     todo = new_rows(plan, done, ["profileLink"], null_safe=True)
     # The steps must not change while the log grows under them.
     ensure_checkpoint_dir(spark)
     todo = todo.select("profileLink", "body").checkpoint()
-    steps = todo.count() // LEADS_PER_STEP + 1
+    steps, run = todo.count() // LEADS_PER_STEP + 1, uuid.uuid4().hex
     for step in range(steps):
         part = todo.where(F.pmod(F.xxhash64("profileLink", "body"), F.lit(steps)) == step)
-        deliver(part, sender, parallelism).write.mode("append").parquet(log_path)
+        journal = f"{journals}/{run}-{step}"
+        deliver(part, sender, parallelism, journal).write.mode("append").parquet(log_path)
+        close_journal(journal)
     return spark.read.schema(DELIVERY_LOG).parquet(log_path)
 
 
