@@ -11,8 +11,10 @@ that a link listed twice produces.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadloom.functions.text import company_slug, na_to_null
@@ -21,7 +23,7 @@ from leadloom.operators.delta import new_rows
 from leadloom.plans import sql
 from leadloom.sources.schemas import COMPANY_COLUMNS, CONTACT_COLUMNS, EXPORT_COLUMNS, POST_COLUMNS
 from leadloom.sources.tables import read_table
-from leadloom.sources.warehouse import Warehouse
+from leadloom.sources.warehouse import LOAD_COLUMN, Warehouse
 
 PLATFORM = "LinkedIn"
 ORDER = ("export_no", "row_no", "link_ord")
@@ -59,8 +61,8 @@ def attribute(clean: DataFrame, links: DataFrame, platform: str = PLATFORM) -> D
     return joined.select(*cols, "link_ord", "postName", "postId", F.lit(platform).alias("platform"))
 
 
-def company_winners(attributed: DataFrame) -> DataFrame:
-    """First complete company row per ``companyUrl``, with its order columns.
+def company_winners(attributed: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """First complete company row per ``companyUrl`` (and per value of the columns ``per``), with its order columns.
 
     Complete means ``companyId`` (the name slug), ``companyName``,
     ``companyUrl`` and ``followersCount`` are all non-null; ``""`` is a value.
@@ -74,7 +76,7 @@ def company_winners(attributed: DataFrame) -> DataFrame:
         & F.col("companyUrl").isNotNull()
         & F.col("followersCount").isNotNull()
     )
-    return keep_first(complete, ["companyUrl"], ORDER, [*ORD_COLUMNS, *COMPANY_COLUMNS])
+    return keep_first(complete, [*per, "companyUrl"], ORDER, [*ORD_COLUMNS, *COMPANY_COLUMNS])
 
 
 def companies(attributed: DataFrame) -> DataFrame:
@@ -82,18 +84,21 @@ def companies(attributed: DataFrame) -> DataFrame:
     return company_winners(attributed).select(*COMPANY_COLUMNS)
 
 
-def contacts(attributed: DataFrame, winners: DataFrame | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
+def contacts(
+    attributed: DataFrame, winners: DataFrame | None = None, extra: tuple[str, ...] = (), per: Sequence[str] = ()
+) -> DataFrame:
     """The contacts fact table.
 
     First attributed row per ``profileLink`` (nulls one group), minus the rows
     that are themselves the winning row of a company; ``companyId`` is always
     null. A company whose first row was incomplete, or that reacted under a
     second link, therefore stays a contact. ``extra`` attributed columns of the
-    winning row (such as ``postUrl``) are appended to the output.
+    winning row (such as ``postUrl``) are appended to the output. With ``per``,
+    each value of those columns gets a table of its own.
     """
-    winners = company_winners(attributed) if winners is None else winners
-    kept = [*ORD_COLUMNS, *CONTACT_COLUMNS[:-1], *[c for c in extra if c not in CONTACT_COLUMNS]]
-    first = keep_first(attributed, ["profileLink"], ORDER, kept)
+    winners = company_winners(attributed, per) if winners is None else winners
+    kept = list(dict.fromkeys([*ORD_COLUMNS, *CONTACT_COLUMNS[:-1], *extra]))
+    first = keep_first(attributed, [*per, "profileLink"], ORDER, kept)
     taken = winners.select(*[F.col(c).alias(f"__w_{c}") for c in ORD_COLUMNS])
     cond = None
     for c in ORD_COLUMNS:
@@ -104,9 +109,9 @@ def contacts(attributed: DataFrame, winners: DataFrame | None = None, extra: tup
     return people.select(*CONTACT_COLUMNS[:-1], F.lit(None).cast("string").alias("companyId"), *extras)
 
 
-def posts(attributed: DataFrame) -> DataFrame:
-    """The posts table: first attributed row per ``postUrl`` (reacted posts only)."""
-    return keep_first(attributed, ["postUrl"], ORDER, list(POST_COLUMNS))
+def posts(attributed: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The posts table: first attributed row per ``postUrl`` (reacted posts only), for each value of ``per``."""
+    return keep_first(attributed, [*per, "postUrl"], ORDER, [*per, *POST_COLUMNS])
 
 
 # Key and null-safety of the novelty test of each stored table: contacts by
@@ -168,6 +173,41 @@ def run_ingest(
     return spark.createDataFrame(counts, "table_name string, rows_loaded bigint")
 
 
+def ingest_exports(reactions: DataFrame, links: DataFrame, warehouse: Warehouse, exports: list[int]) -> None:
+    """Ingest several exports that the warehouse lacks, each as a load of its own, with one pass over the stored keys.
+
+    The result is that of :func:`run_ingest` for one export after the other in
+    ascending order: a key belongs to the load of the first export that has it.
+    Only the stored rows with a key of these exports are looked at further, so
+    the stored side is read by its key column and, where the new keys are few,
+    never shuffled.
+    """
+    ours = reactions.where(F.col("export_no").isin(exports))
+    attributed = attribute(clean_export(ours), links).persist(StorageLevel.MEMORY_AND_DISK)
+    held = [attributed]
+    try:
+        per = ("export_no",)
+        winners = company_winners(attributed, per)
+        tables = {
+            "contacts": contacts(attributed, winners, extra=per, per=per),
+            "companies": winners.select(*COMPANY_COLUMNS, *per),
+            "posts": posts(attributed, per),
+        }
+        for table in warehouse.tables:
+            key, null_safe = NOVELTY[table]
+            first = F.min("export_no").over(Window.partitionBy(key))
+            rows = tables[table].withColumn("first_export", first).where(F.col("export_no") == F.col("first_export"))
+            rows = rows.drop("first_export").persist(StorageLevel.MEMORY_AND_DISK)
+            held.append(rows)
+            asked = rows.select(F.col(key).alias("asked")).distinct()
+            stored = warehouse.read(table).select(key)
+            met = stored.join(asked, F.col(key).eqNullSafe(F.col("asked")), "left_semi")
+            warehouse.append_loads(table, new_rows(rows, met, [key], null_safe=null_safe).withColumnRenamed("export_no", LOAD_COLUMN))
+    finally:
+        for frame in held:
+            frame.unpersist()
+
+
 # --------------------------------------------------------------------------- jobs over landed tables
 
 

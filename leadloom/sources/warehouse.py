@@ -6,7 +6,8 @@ partitioned by ``load_id``: the rows present before any load carry
 partition with dynamic partition overwrite. That makes a load idempotent:
 re-running load ``k`` after a crash rewrites partition ``k`` with the same
 rows instead of appending them twice, and the rows a load added are exactly
-the rows of its partition. A change to rows already stored writes a new
+the rows of its partition. Many small loads are gathered into few files by
+:meth:`Warehouse.compact`. A change to rows already stored writes a new
 version of the whole table (see :mod:`leadloom.sources.versions`).
 """
 
@@ -71,25 +72,44 @@ class Warehouse:
         df = self.spark.read.schema(self._schema(table)).parquet(self.path(table))
         return df.groupBy(LOAD_COLUMN).agg(F.count(F.lit(1)).alias("rows"))
 
+    def load_ids(self, table: str) -> set[int]:
+        """Numbers of the loads that have rows in ``table``; one small number per load."""
+        return {r[0] for r in self.read_all(table).select(LOAD_COLUMN).distinct().collect()}
+
     def append(self, table: str, df: DataFrame, load_id: int) -> int:
         """Write ``df`` as load ``load_id`` of ``table``, replacing an earlier attempt of the same load.
 
         Returns the number of rows written, counted during the write.
         """
-        cols = STORED_SCHEMAS[table].fieldNames()
-        out = df.select(*[F.col(c).cast("string").alias(c) for c in cols]).withColumn(
-            LOAD_COLUMN, F.lit(load_id).cast("bigint")
-        )
         written = Observation(f"{table}_load_{load_id}")
-        (
-            out.observe(written, F.count(F.lit(1)).alias("rows"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(LOAD_COLUMN)
-            .parquet(self.path(table))
-        )
+        rows = df.withColumn(LOAD_COLUMN, F.lit(load_id)).observe(written, F.count(F.lit(1)).alias("rows"))
+        self.append_loads(table, rows)
         return int(written.get["rows"])
 
+    def append_loads(self, table: str, df: DataFrame) -> None:
+        """Write rows of several loads, told apart by ``load_id``; earlier attempts of those loads are replaced."""
+        out = df.select(
+            *[F.col(c).cast("string").alias(c) for c in STORED_SCHEMAS[table].fieldNames()],
+            F.col(LOAD_COLUMN).cast("bigint").alias(LOAD_COLUMN),
+        )
+        writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(LOAD_COLUMN)
+        writer.parquet(self.path(table))
+
+    def compact(self, table: str) -> tuple[int, int]:
+        """Rewrite ``table`` into few files without repeated rows; returns the rows before and after.
+
+        Of rows that are equal in every column one stays. All loads become the
+        table's base rows, so a later attempt of one of them finds its rows
+        stored and adds nothing. Spark sizes the files by the table's size
+        (``spark.sql.adaptive.advisoryPartitionSizeInBytes``). Readers see the
+        old version until the new one is complete.
+        """
+        before = Observation(f"{table}_before")
+        stored = self.read(table).observe(before, F.count(F.lit(1)).alias("rows"))
+        rows = stored.distinct().withColumn(LOAD_COLUMN, F.lit(SEED_LOAD).cast("bigint"))
+        self.replace(table, rows.hint("rebalance"))
+        return int(before.get["rows"]), self.read(table).count()
+
     def read_all(self, table: str) -> DataFrame:
         """Stored rows with their ``load_id``."""
         return self.spark.read.schema(self._schema(table)).parquet(self.path(table))

@@ -1,8 +1,9 @@
 """Incremental ingest: each landed export is one load of the warehouse.
 
-The stream hands every announced export to :func:`leadloom.plans.ingest.run_ingest`
-with ``load_id = export_no``, ascending within what has landed. A load writes
-its own warehouse partition and is compared with all other loads. So a batch
+All exports of a batch that the warehouse lacks are ingested together, each as
+the load ``load_id = export_no``. Exports that it has already, because a batch
+is replayed or more of their files landed, follow one by one. A load writes its
+own warehouse partition and is compared with all other loads. So a batch
 replayed after a crash rewrites the same rows instead of appending them twice,
 and an export that lands late or in several files adds no row twice.
 """
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadloom.plans.ingest import run_ingest
+from leadloom.plans.ingest import ingest_exports, run_ingest
 from leadloom.sources.warehouse import LOAD_COLUMN, Warehouse
 from leadloom.streaming.landed import read_exports, run_per_batch
 
@@ -21,9 +22,12 @@ def stream_ingest(spark: SparkSession, root: str, links: DataFrame, warehouse: W
     """Ingest every announced export below ``root`` that is not yet processed, and wait until done."""
 
     def handle(exports: list[int]) -> None:
-        for export_no in exports:
-            rows = read_exports(spark, root).where(F.col("export_no") == export_no)
-            run_ingest(rows, links, warehouse, load_id=export_no)
+        landed = read_exports(spark, root)
+        known = {load for table in warehouse.tables for load in warehouse.load_ids(table)}
+        if new := [e for e in exports if e not in known]:
+            ingest_exports(landed, links, warehouse, new)
+        for export_no in (e for e in exports if e in known):
+            run_ingest(landed.where(F.col("export_no") == export_no), links, warehouse, load_id=export_no)
 
     run_per_batch(spark, root, handle, checkpoint_dir, "ingest_reactions_stream")
 
