@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.text import email_domain, strip_ws
 from leadloom.functions.variant import is_json_number, is_json_object, json_text, unwrap_value
+from leadloom.sources.tables import ensure_checkpoint_dir
 
 
 def _bool_true(v: Column) -> Column:
@@ -126,8 +127,13 @@ def member_entries(accepted: DataFrame) -> DataFrame:
 
 
 def read_members(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(walks, members)`` for landed pages: the per-list walk and the member entries."""
-    parsed = parse_pages(pages)
+    """``(walks, members)`` for landed pages: the per-list walk and the member entries.
+
+    Every page body is parsed once: the walk, the members and whatever is built
+    on them read the parsed pages from the checkpoint folder.
+    """
+    ensure_checkpoint_dir(pages.sparkSession)
+    parsed = parse_pages(pages).checkpoint()
     walks = list_walks(parsed)
     return walks, member_entries(accepted_pages(parsed, walks))
 
