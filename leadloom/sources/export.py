@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
 
+from leadloom.sources.shared_files import exists, move
+
+# Rows that common spreadsheet programs can open, header included.
+SPREADSHEET_ROWS = 1_048_576
+
 # RFC 4180 style: quotes doubled inside quoted fields, padding kept, null as an
 # empty field and the empty string as "".
 CSV_OPTIONS = {
@@ -36,16 +43,23 @@ def plain_number_text(c: Column) -> Column:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as headed CSV to the new folder ``path``; doubles are written as plain decimal text.
+    """Write ``df`` as headed CSV to the folder ``path``, replacing the export that is there.
 
-    Every task writes its own headed part file. An existing folder is left as
-    it is, and the write fails.
+    Doubles are written as plain decimal text. What fits one spreadsheet is one
+    file; a larger export has several, each with the header. The new export is
+    written beside the old one and takes its place once it is complete. The old
+    one stays beside it as ``<path>.replaced-<time>`` until its owner deletes it.
     """
     cols = [
         plain_number_text(F.col(f.name)).alias(f.name) if isinstance(f.dataType, (DoubleType, FloatType)) else F.col(f.name)
         for f in df.schema.fields
     ]
-    df.select(*cols).write.options(**CSV_OPTIONS).csv(path)
+    path, now = path.rstrip("/"), f"{dt.datetime.now():%Y%m%dT%H%M%S%f}"
+    writer = df.select(*cols).hint("rebalance").write.options(**CSV_OPTIONS)
+    writer.option("maxRecordsPerFile", SPREADSHEET_ROWS - 1).csv(f"{path}.new-{now}")
+    if exists(path):
+        move(path, f"{path}.replaced-{now}")
+    move(f"{path}.new-{now}", path)
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
