@@ -6,11 +6,13 @@ name, always comes with the same address. How much a word tells is estimated fro
 corpus: the pointwise mutual information of the word and the protected value,
 as a share of the information that the value itself carries. Words above a
 first threshold are generalised to a neutral term, and above a second they are
-removed (after Sanchez and Batet, "C-sanitized", 2016).
+removed (after Sanchez and Batet, "C-sanitized", 2016). A word counts only if
+it meets the value in more texts than chance explains.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -24,11 +26,13 @@ from leadloom.operators.joins import skew_join
 from leadloom.sources.tables import ensure_checkpoint_dir, read_table
 
 KINDS = ("email", "ip", "card", "phone")
-# A word that meets a value in n texts tells n / (n + DISCOUNT) of what their counts say:
-# one text can have a word generalised, and four can have it removed.
-DISCOUNT = 0.2
+# Share of a value's information that a word may tell.
 GENERALISE_AT = 0.8
 REMOVE_AT = 0.95
+# Texts that must show a word together with a value: one meeting is no evidence.
+LEAST_TEXTS = 2
+# Odds, over all words of the corpus, that any of them meets a value this often by chance.
+CHANCE = 0.05
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -107,35 +111,57 @@ def _scan(text: Column) -> Column:
     return run(text)
 
 
-def _text_counts(documents: DataFrame) -> DataFrame:
-    """``(term, in_texts)``: in how many different texts each word occurs, summed in each task before the shuffle."""
-    words = documents.select("text").distinct().select(F.explode(F.array_distinct(F.split("text", _TERM_GAP))).alias("term"))
-    return words.groupBy("term").agg(F.count(F.lit(1)).alias("in_texts"))
+def _word_counts(documents: DataFrame) -> DataFrame:
+    """``(term, in_documents)``: in how many documents each word occurs, summed in each task before the shuffle."""
+    words = documents.select(F.explode(F.array_distinct(F.split("text", _TERM_GAP))).alias("term"))
+    return words.groupBy("term").agg(F.count(F.lit(1)).alias("in_documents"))
+
+
+def _entity_groups(holders: DataFrame) -> DataFrame:
+    """``(key, entity, with_value)``: the values of each text, those that always come together as one.
+
+    Every figure of a value depends only on the texts that hold it. So the
+    thousands of addresses of a directory page count as one value, and pairs of
+    values and words stay few. Values in fewer than ``LEAST_TEXTS`` texts are
+    left out.
+    """
+    held = holders.select("key", F.explode("entities").alias("value"))
+    same_texts = F.xxhash64(F.bit_xor("key"), F.bit_xor(F.xxhash64("key")), F.count(F.lit(1)))
+    figures = held.groupBy("value").agg(F.count(F.lit(1)).alias("with_value"), same_texts.alias("entity"))
+    return skew_join(held, figures.where(F.col("with_value") >= LEAST_TEXTS), "value").drop("value").distinct()
 
 
 def disclosing_terms(holders: DataFrame, documents: DataFrame) -> DataFrame:
     """``(key, actions)``: for each text with words that tell too much about one of its values, those words' actions.
 
-    ``holders`` has a row ``(key, entities, words)`` for each different text
-    that holds values. A word can only tell enough if it is rare for how often
-    the value occurs, so other pairs are left out before they are counted.
-    Everything is counted in different texts, so copies change nothing.
+    ``holders`` has a row ``(key, copies, entities, words)`` for each different
+    text that holds values. Copies of those texts count once; only the 64-bit
+    keys of texts are compared for that, never the texts.
     """
-    total = documents.select(F.xxhash64("text")).distinct().count()
-    values = holders.select("key", F.explode("entities").alias("entity")).checkpoint()
-    values = skew_join(values, values.groupBy("entity").agg(F.count(F.lit(1)).alias("with_value")), "entity")
-    terms = holders.select("key", F.explode(F.array_distinct("words.term")).alias("term"))
-    terms = skew_join(terms, _text_counts(documents), "term")
+    repeated = F.sum(F.col("copies") - 1)
+    total = documents.count() - (holders.agg(repeated).first()[0] or 0)
+    values = _entity_groups(holders)
+    terms = holders.select("key", "copies", F.explode(F.array_distinct("words.term")).alias("term"))
+    met = terms.groupBy("term").agg(F.count(F.lit(1)).alias("in_holders"), repeated.alias("repeated"))
+    every_word = _word_counts(documents).checkpoint()
+    vocabulary = max(every_word.count(), 1)
+    in_texts = F.col("in_documents") - F.col("repeated")
+    known = met.where(F.col("in_holders") >= LEAST_TEXTS).join(every_word, "term").select("term", in_texts.alias("in_texts"))
+    # A word can only tell enough if it is rare for how often the value occurs; other pairs are not made.
     most = F.col("with_value") * F.pow(F.lit(total) / F.col("with_value"), F.lit(1.0001 - GENERALISE_AT))
-    pairs = values.join(terms, "key").where(F.col("in_texts") <= most).checkpoint()
-    known = pairs.groupBy("entity", "term").agg(
+    pairs = skew_join(terms.drop("copies"), known, "term").join(values, "key").where(F.col("in_texts") <= most).checkpoint()
+    figures = pairs.groupBy("entity", "term").agg(
         F.count(F.lit(1)).alias("together"), F.first("with_value").alias("with_value"), F.first("in_texts").alias("in_texts")
     )
-    information = F.log2(F.lit(total) / F.col("with_value"))
-    shared = F.log2(F.col("together") * total / (F.col("with_value") * F.col("in_texts")))
-    told = F.when(information > 0, shared / information) * F.col("together") / (F.col("together") + DISCOUNT)
+    information = F.log(F.lit(total) / F.col("with_value"))
+    usual, seen = F.col("in_texts") / total, F.col("together") / F.col("with_value")
+    # Chernoff's bound on the odds that a word of this frequency is in so many of the value's texts.
+    missing = F.when(seen < 1, (1 - seen) * F.log((1 - seen) / (1 - usual))).otherwise(0)
+    odds = -F.col("with_value") * (seen * F.log(seen / usual) + missing)
+    proven = (F.col("together") >= LEAST_TEXTS) & (seen > usual) & (odds + math.log(vocabulary) <= math.log(CHANCE))
+    told = F.when(proven & (information > 0), F.log(seen / usual) / information)
     action = F.when(told >= REMOVE_AT, "remove").when(told >= GENERALISE_AT, "generalise")
-    telling = known.select("entity", "term", action.alias("action")).where("action IS NOT NULL")
+    telling = figures.select("entity", "term", action.alias("action")).where("action IS NOT NULL")
     marked = skew_join(pairs.select("key", "entity", "term"), telling, ["entity", "term"])
     marked = marked.groupBy("key", "term").agg(F.max("action").alias("action"))  # "remove" comes last
     return marked.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("term", "action"))).alias("actions"))
@@ -154,7 +180,9 @@ def find_personal_data(documents: DataFrame, columns: list[str]) -> DataFrame:
     scanned = documents.select(*columns, _scan(F.col("text")).alias("personal"), F.xxhash64("text").alias("__key"))
     scanned = scanned.withColumn("__key", F.when(F.size("personal.spans") > 0, F.col("__key"))).checkpoint()
     holders = scanned.where("__key IS NOT NULL").select(F.col("__key").alias("key"), "personal.entities", "personal.words")
-    telling = disclosing_terms(holders.dropDuplicates(["key"]), documents.select("text"))
+    same = holders.groupBy("key").agg(F.count(F.lit(1)).alias("copies"))
+    different = holders.dropDuplicates(["key"]).join(same, "key")
+    telling = disclosing_terms(different, documents.select("text"))
     joined = skew_join(scanned, telling.withColumnRenamed("key", "__key"), "__key", "left")
     words = F.filter("personal.words", lambda w: w["free"] & F.map_contains_key("actions", w["term"]))
     marks = F.transform(words, lambda w: F.struct(F.element_at("actions", w["term"]).alias("kind"), w["start"].alias("start"), w["end"].alias("end")))

@@ -93,12 +93,13 @@ def test_copies_of_a_text_hide_no_disclosing_word(spark):
     assert all(("remove", "Zacharias") in found[text] for text in texts)
 
 
-def test_values_met_once_are_judged_with_less_weight(spark):
-    # The name and the address are made up for the test.
-    text = f"Zacharias {prose(1, 40)} ta desk@mail.example.org"
-    found = marked_words(spark, [text, *[prose(i + 200, 60) + " ta" for i in range(60)]])
-    assert ("generalise", "Zacharias") in found[text]
-    assert all(kind == "generalise" and word != "ta" for kind, word in found[text])
+def test_one_meeting_is_no_evidence(spark):
+    # The names and the addresses are made up for the test.
+    once = f"Zacharias {prose(1, 40)} ta desk@mail.example.org"
+    often = [f"Leocadia {prose(i, 40)} ta {' '.join(f'{c}@list.example.org' for c in 'abcdefgh')}" for i in range(4)]
+    found = marked_words(spark, [once, *often, *[prose(i + 200, 60) + " ta" for i in range(300)]])
+    assert found[once] == []
+    assert all(found[text] == [("remove", "Leocadia")] for text in often)
 
 
 def test_secrets_by_form_and_by_randomness(spark):
