@@ -134,22 +134,24 @@ def _entity_groups(holders: DataFrame) -> DataFrame:
 def disclosing_terms(holders: DataFrame, documents: DataFrame) -> DataFrame:
     """``(key, actions)``: for each text with words that tell too much about one of its values, those words' actions.
 
-    ``holders`` has a row ``(key, copies, entities, words)`` for each different
+    ``holders`` has a row ``(key, copies, entities, terms)`` for each different
     text that holds values. Copies of those texts count once; only the 64-bit
     keys of texts are compared for that, never the texts.
     """
-    repeated = F.sum(F.col("copies") - 1)
-    total = documents.count() - (holders.agg(repeated).first()[0] or 0)
-    values = _entity_groups(holders)
-    terms = holders.select("key", "copies", F.explode(F.array_distinct("words.term")).alias("term"))
-    met = terms.groupBy("term").agg(F.count(F.lit(1)).alias("in_holders"), repeated.alias("repeated"))
+    total = documents.count() - (holders.agg(F.sum(F.col("copies") - 1)).first()[0] or 0)
+    values = _entity_groups(holders).checkpoint()
     every_word = _word_counts(documents).checkpoint()
     vocabulary = max(every_word.count(), 1)
-    in_texts = F.col("in_documents") - F.col("repeated")
-    known = met.where(F.col("in_holders") >= LEAST_TEXTS).join(every_word, "term").select("term", in_texts.alias("in_texts"))
+    terms = holders.select("key", "copies", F.explode("terms").alias("term"))
+    repeated = terms.where("copies > 1").groupBy("term").agg(F.sum(F.col("copies") - 1).alias("repeated"))
+    # Only texts that share a value with another text can show more than one meeting.
+    terms = terms.select("key", "term").join(values.select("key").distinct(), "key", "left_semi")
+    met = terms.groupBy("term").agg(F.count(F.lit(1)).alias("in_holders")).where(F.col("in_holders") >= LEAST_TEXTS)
+    in_texts = F.col("in_documents") - F.coalesce("repeated", F.lit(0))
+    known = met.join(every_word, "term").join(repeated, "term", "left").select("term", in_texts.alias("in_texts"))
     # A word can only tell enough if it is rare for how often the value occurs; other pairs are not made.
     most = F.col("with_value") * F.pow(F.lit(total) / F.col("with_value"), F.lit(1.0001 - GENERALISE_AT))
-    pairs = skew_join(terms.drop("copies"), known, "term").join(values, "key").where(F.col("in_texts") <= most).checkpoint()
+    pairs = skew_join(terms, known, "term").join(values, "key").where(F.col("in_texts") <= most).checkpoint()
     figures = pairs.groupBy("entity", "term").agg(
         F.count(F.lit(1)).alias("together"), F.first("with_value").alias("with_value"), F.first("in_texts").alias("in_texts")
     )
@@ -179,9 +181,11 @@ def find_personal_data(documents: DataFrame, columns: list[str]) -> DataFrame:
     columns = [c for c in columns if c != "personal"]
     scanned = documents.select(*columns, _scan(F.col("text")).alias("personal"), F.xxhash64("text").alias("__key"))
     scanned = scanned.withColumn("__key", F.when(F.size("personal.spans") > 0, F.col("__key"))).checkpoint()
-    holders = scanned.where("__key IS NOT NULL").select(F.col("__key").alias("key"), "personal.entities", "personal.words")
+    holders = scanned.where("__key IS NOT NULL").select(
+        F.col("__key").alias("key"), "personal.entities", F.array_distinct("personal.words.term").alias("terms")
+    )
     same = holders.groupBy("key").agg(F.count(F.lit(1)).alias("copies"))
-    different = holders.dropDuplicates(["key"]).join(same, "key")
+    different = holders.dropDuplicates(["key"]).join(same, "key").checkpoint()
     telling = disclosing_terms(different, documents.select("text"))
     joined = skew_join(scanned, telling.withColumnRenamed("key", "__key"), "__key", "left")
     words = F.filter("personal.words", lambda w: w["free"] & F.map_contains_key("actions", w["term"]))
