@@ -29,7 +29,9 @@ _SYMBOLS = r"[#*$%&|<>]"
 _SEPARATORS = r"[|·•»›]"
 _ODD = r"[#*$%&|<>·•»›]"
 _MARKS = r"[.,;:!?…。！？、，]"
-# Boilerplate: notices that sites and code add to any text, in lower case.
+# Boilerplate: notices that sites and code add to any text, in lower case. A notice
+# is a short line; the same words inside a long paragraph are prose.
+MAX_NOTICE_CHARACTERS = 300
 BOILERPLATE = (
     "all rights reserved",
     "released under the",
@@ -109,7 +111,8 @@ def judge_line(line: Column) -> Column:
         # A word and its gap take two characters at least.
         long = F.length(line) > 2 * MAX_UNPUNCTUATED_WORDS
         run_on = long & ~line.rlike(_MARKS) & (F.size(split_words(line)) > MAX_UNPUNCTUATED_WORDS)
-        fails = marked_up | navigation | run_on | _let(F.lower(line), notice)
+        boilerplate = F.when(F.length(line) <= MAX_NOTICE_CHARACTERS, _let(F.lower(line), notice)).otherwise(F.lit(False))
+        fails = marked_up | navigation | run_on | boilerplate
         return F.struct(line.alias("line"), symbols.alias("symbols"), fails.alias("fails"))
 
     return _let(F.when(line.rlike(_SYMBOLS), _characters(line, _SYMBOLS)).otherwise(F.lit(0)), verdict)

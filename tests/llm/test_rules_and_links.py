@@ -43,6 +43,14 @@ def test_failed_lines_leave_and_lost_texts_are_rejected(spark):
     assert not rows[None]["kept"]
 
 
+def test_notices_are_short_lines(spark):
+    story = f"{prose(6, 150)} The record was released under the name Harbour. {prose(7, 150)}"
+    notice = "This text is released under the terms of its owner."
+    rows = {r["doc_id"]: r["quality"] for r in line_rules.judge_lines(documents(spark, [story, f"{story}\n{notice}"])).collect()}
+    assert rows[1]["kept"] and rows[1]["cleaned"] == story
+    assert rows[2]["kept"] and rows[2]["cleaned"] == story
+
+
 def groups_by_brute_force(prints):
     parent = {f: f for f in prints.values()}
 
