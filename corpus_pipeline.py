@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.llm import decontaminate, line_rules, mixing, secret_scan, simhash
-from leadloom.operators.joins import skew_join
 from leadloom.sources.tables import read_table, scratch_dir
 
 
@@ -35,11 +34,18 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     return _with_text(docs, judged, F.col("quality.cleaned"))
 
 
+def _row_key(*others: str) -> Column:
+    """What tells rows apart even where ids are missing or repeated; rows without an id come last."""
+    missing = F.col("doc_id").isNull().alias("missing")
+    return F.struct(missing, "doc_id", F.xxhash64("text").alias("text"), *others)
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group; rows without an id stay."""
-    groups = simhash.near_duplicates(docs.select("doc_id", "text"))
-    gone = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """The document with the smallest id of each near-duplicate group. Rows equal in id and text stay together."""
+    rows = docs.withColumn("__row", _row_key())
+    groups = simhash.near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text"))
+    gone = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("__row")).distinct()
+    return rows.join(gone, "__row", "left_anti").select(*docs.columns)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -56,10 +62,12 @@ def secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """A row for each copy of a document that the mix takes, numbered from 1 in ``copy``."""
-    copies = mixing.mix_sources(docs).where("copies > 0").select("doc_id", F.col("copies").alias("__copies")).distinct()
-    rows = docs.drop("copy").join(copies, "doc_id")
-    return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "__copies"))).drop("__copies")
+    """A row for each copy of a document that the mix takes, numbered from 1 in ``copy``, which replaces such a column."""
+    rows = docs.drop("copy").withColumn("__row", _row_key("source"))
+    mixed = mixing.mix_sources(rows.select(F.col("__row").alias("doc_id"), "source", "text")).where("copies > 0")
+    copies = mixed.select(F.col("doc_id").alias("__row"), F.col("copies").alias("__copies")).distinct()
+    taken = rows.join(copies, "__row").withColumn("copy", F.explode(F.sequence(F.lit(1), "__copies")))
+    return taken.drop("__row", "__copies")
 
 
 STAGES = [
