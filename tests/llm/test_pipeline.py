@@ -26,3 +26,15 @@ def test_stages_take_empty_and_odd_tables(spark, tmp_path):
             assert out.columns == docs.columns
             assert out.count() <= docs.count()
         assert corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).count() >= 0
+
+
+def test_rows_with_missing_or_repeated_ids_are_told_apart(spark):
+    texts = [prose(i, 200) for i in range(4)]
+    rows = [(1, texts[0]), (2, texts[0]), (2, texts[1]), (None, texts[2]), (None, texts[1]), (3, texts[3])]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in rows], "doc_id bigint, text string, source string")
+    kept = {(r["doc_id"], r["text"]) for r in corpus_pipeline.near_duplicates(spark, docs, "").collect()}
+    assert kept == {(1, texts[0]), (2, texts[1]), (None, texts[2]), (3, texts[3])}
+    mixed = corpus_pipeline.mix(spark, docs, "").collect()
+    taken = [(r["doc_id"], r["text"]) for r in mixed]
+    assert set(taken) == set(rows) and max(taken.count(row) for row in rows) == 2
+    assert {r["copy"] for r in mixed} == {1, 2}
