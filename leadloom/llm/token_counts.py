@@ -22,8 +22,9 @@ from leadloom.sources.tables import read_table
 CONTEXT_TOKENS = 1024
 VOCABULARY = "byte_bpe_50k.json"
 BATCH_BYTES = 1 << 20
-# Pieces whose lengths a worker remembers; beyond that it starts afresh.
-REMEMBERED = 1 << 20
+# UTF-8 bytes of the pieces whose lengths a worker remembers; beyond that it starts afresh
+# with the next text. Pieces can be as long as a text where a script has no spaces.
+REMEMBERED_BYTES = 1 << 23
 
 # White space that does not stand alone between two words, where cutting could change the tokens.
 _UNSAFE = re.compile(r"\s\s|[^\S ]|^\s|\s$")
@@ -49,16 +50,19 @@ class TokenCounter:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[str, int] = {}
+        self.known_bytes = 0
 
     def _learn(self, new: list[str]) -> None:
         batch, size = [], 0
         for piece in new:
             batch.append(piece)
-            size += len(piece)
+            size += len(piece.encode())
             if size >= BATCH_BYTES:
                 self._encode(batch)
+                self.known_bytes += size
                 batch, size = [], 0
         self._encode(batch)
+        self.known_bytes += size
 
     def _encode(self, batch: list[str]) -> None:
         encoded = self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)
@@ -71,8 +75,8 @@ class TokenCounter:
         parts = pieces(text)
         new = set(parts).difference(self.known)
         if new:
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
+            if self.known_bytes > REMEMBERED_BYTES:
+                self.known, self.known_bytes = {}, 0
                 new = set(parts)
             self._learn(list(new))
         return sum(map(self.known.__getitem__, parts))
