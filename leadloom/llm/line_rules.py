@@ -4,6 +4,10 @@ Every line of a text is judged by itself: lines that break a punctuation,
 navigation or boilerplate rule are removed, and a document that loses too much
 of its text that way is rejected. Few-word texts and texts that keep repeating
 the same passages are rejected whatever their lines look like.
+
+Boilerplate is what many texts share although the rest of them differs: a
+footer, a licence note, a cookie banner, in any language. Near copies of one
+text share lines too, but they are one text in many versions, and stay.
 """
 
 from __future__ import annotations
@@ -29,26 +33,12 @@ _SYMBOLS = r"[#*$%&|<>]"
 _SEPARATORS = r"[|·•»›]"
 _ODD = r"[#*$%&|<>·•»›]"
 _MARKS = r"[.,;:!?…。！？、，]"
-# Boilerplate: notices that sites and code add to any text, in lower case. A notice
-# is a short line; the same words inside a long paragraph are prose.
-MAX_NOTICE_CHARACTERS = 300
-BOILERPLATE = (
-    "all rights reserved",
-    "released under the",
-    "licensed under the",
-    "terms of use",
-    "terms of service",
-    "privacy policy",
-    "cookie policy",
-    "use cookies",
-    "uses cookies",
-    "enable javascript",
-    "lorem ipsum",
-    "click here",
-    "subscribe to our",
-    "copyright (c)",
-    "copyright \u00a9",
-)
+# Boilerplate: a line that so many different texts hold, and more than this share of
+# all lines. No more than 1 / MIN_LINE_SHARE lines can reach that share, so the set fits every task.
+MIN_SHARING_TEXTS = 20
+MIN_LINE_SHARE = 1 / 10_000
+# Share of those texts that must differ beyond the line; versions of one text hardly do.
+MIN_UNRELATED_SHARE = 0.5
 
 
 def _let(value: Column, use) -> Column:
@@ -60,14 +50,23 @@ def _characters(text: Column, pattern: str) -> Column:
     return F.length(text) - F.length(F.regexp_replace(text, f"{pattern}+", ""))
 
 
-def repeated_words(words: Column) -> Column:
-    """Number of words inside any eight-word passage that the text holds twice or more."""
-    window = REPEAT_WINDOW
+def _passage_hashes(words: Column) -> Column:
+    """Hash of the eight words from each word on; null where fewer are left."""
 
     def doubled(hashes: Column, reach: int) -> Column:
         # The hash of a passage joins those of its halves; the shift keeps their order.
         return _let(hashes, lambda h: F.transform(h, lambda x, at: x.bitwiseXOR(F.shiftleft(F.get(h, at + reach), reach))))
 
+    hashes = F.transform(words, lambda w: F.xxhash64(w))
+    for reach in (1, 2, 4):
+        hashes = doubled(hashes, reach)
+    return hashes
+
+
+def repeated_words(words: Column) -> Column:
+    """Number of words inside any eight-word passage that the text holds twice or more."""
+    window = REPEAT_WINDOW
+
     def same(a: Column, b: Column) -> Column:
         return F.coalesce(a["h"] == b["h"], F.lit(False))
 
@@ -89,21 +88,43 @@ def repeated_words(words: Column) -> Column:
     def count(found: Column) -> Column:
         return F.when(F.size(F.array_distinct(found)) == F.size(found), F.lit(0)).otherwise(covered(found))
 
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
-    for reach in (1, 2, 4):
-        hashes = doubled(hashes, reach)
-    passages = F.slice(hashes, 1, F.size(words) - window + 1)
+    passages = F.slice(_passage_hashes(words), 1, F.size(words) - window + 1)
     return F.when(F.size(words) <= window, F.lit(0)).otherwise(_let(passages, count))
 
 
-def judge_line(line: Column) -> Column:
-    """A line with its number of markup symbols and whether it breaks a rule: ``(line, symbols, fails)``."""
+def _line_hash(line: Column) -> Column:
+    return F.xxhash64(F.btrim(line, F.lit(WHITE)))
+
+
+def shared_lines(documents: DataFrame) -> list[int]:
+    """Hashes of the boilerplate lines of ``documents``, at most ``1 / MIN_LINE_SHARE`` of them.
 
-    def notice(low: Column) -> Column:
-        found = F.lit(False)
-        for phrase in BOILERPLATE:
-            found = found | F.contains(low, F.lit(phrase))
-        return found
+    Copies of a text count once. Texts are versions of each other if they agree
+    in the smallest hash of all their eight-word passages, which an edit here
+    and there seldom changes.
+    """
+    texts = documents.select("text").where(F.btrim("text", F.lit(WHITE)) != "")
+    n_lines = texts.agg(F.sum(F.length("text") - F.length(F.replace("text", F.lit("\n"))) + 1)).first()[0] or 0
+    if n_lines < MIN_SHARING_TEXTS:
+        return []
+    filled = F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(WHITE)) != "")
+    own = F.xxhash64("text")
+    lines = texts.select(
+        own.alias("text"),
+        F.coalesce(F.array_min(_passage_hashes(split_words(F.col("text")))), own).alias("version"),
+        F.explode(F.array_distinct(F.transform(filled, _line_hash))).alias("line"),
+    )
+    held = lines.groupBy("line").agg(F.countDistinct("text").alias("texts"), F.countDistinct("version").alias("unrelated"))
+    many = F.col("unrelated") >= max(MIN_SHARING_TEXTS, n_lines * MIN_LINE_SHARE)
+    shared = held.where(many & (F.col("unrelated") >= F.col("texts") * MIN_UNRELATED_SHARE))
+    return [row["line"] for row in shared.select("line").collect()]
+
+
+def judge_line(line: Column, boilerplate: list[int]) -> Column:
+    """A line with its number of markup symbols and whether it breaks a rule: ``(line, symbols, fails)``.
+
+    ``boilerplate`` has the hashes of the lines that many texts share.
+    """
 
     def verdict(symbols: Column) -> Column:
         marked_up = symbols > F.length(line) * MAX_SYMBOL_SHARE
@@ -111,8 +132,9 @@ def judge_line(line: Column) -> Column:
         # A word and its gap take two characters at least.
         long = F.length(line) > 2 * MAX_UNPUNCTUATED_WORDS
         run_on = long & ~line.rlike(_MARKS) & (F.size(split_words(line)) > MAX_UNPUNCTUATED_WORDS)
-        boilerplate = F.when(F.length(line) <= MAX_NOTICE_CHARACTERS, _let(F.lower(line), notice)).otherwise(F.lit(False))
-        fails = marked_up | navigation | run_on | boilerplate
+        fails = marked_up | navigation | run_on
+        if boilerplate:
+            fails = fails | _line_hash(line).isin(boilerplate)
         return F.struct(line.alias("line"), symbols.alias("symbols"), fails.alias("fails"))
 
     return _let(F.when(line.rlike(_SYMBOLS), _characters(line, _SYMBOLS)).otherwise(F.lit(0)), verdict)
@@ -125,10 +147,12 @@ def judge_lines(documents: DataFrame) -> DataFrame:
     ``n_repeat_words``, ``base_failed``, ``kept`` and ``cleaned`` (the text
     without failed lines; the text itself when no line fails). A null text has
     no words and is rejected; repeated rows are judged alike; an input column
-    named ``quality`` is replaced, all others are kept as they are.
+    named ``quality`` is replaced, all others are kept as they are. Boilerplate
+    is sought in all of ``documents`` first, which runs two Spark jobs.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    judged_lines = F.transform(F.split(text, "\n"), judge_line)
+    boilerplate = shared_lines(documents)
+    judged_lines = F.transform(F.split(text, "\n"), lambda line: judge_line(line, boilerplate))
     measured = documents.withColumn("__words", split_words(text)).withColumn("__judged", judged_lines)
     filled = F.filter(F.transform("__judged", lambda x: x["line"]), lambda line: F.btrim(line, F.lit(WHITE)) != "")
     measured = measured.withColumn("__lines", filled)

@@ -36,6 +36,7 @@ def test_failed_lines_leave_and_lost_texts_are_rejected(spark):
     menu = "Home | News | Sport | Weather"
     marked = " ".join(w + "###" for w in prose(3, 60).split())
     texts = [good, f"{menu}\n{good}\nAll rights reserved.", f"{marked}\n{prose(4, 25)}"]
+    texts += [f"{prose(seed, 40)}\nAll rights reserved." for seed in range(100, 125)]
     rows = {r["doc_id"]: r["quality"] for r in line_rules.judge_lines(documents(spark, texts)).collect()}
     assert rows[1]["kept"] and rows[1]["cleaned"] == good
     assert rows[2]["kept"] and rows[2]["cleaned"] == good
@@ -43,12 +44,23 @@ def test_failed_lines_leave_and_lost_texts_are_rejected(spark):
     assert not rows[None]["kept"]
 
 
-def test_notices_are_short_lines(spark):
-    story = f"{prose(6, 150)} The record was released under the name Harbour. {prose(7, 150)}"
+def test_boilerplate_is_what_unrelated_texts_share(spark):
+    draw = random.Random(8)
+    story = f"{prose(6, 150)}\nThe record was released under the name Harbour.\n{prose(7, 150)}"
     notice = "This text is released under the terms of its owner."
-    rows = {r["doc_id"]: r["quality"] for r in line_rules.judge_lines(documents(spark, [story, f"{story}\n{notice}"])).collect()}
-    assert rows[1]["kept"] and rows[1]["cleaned"] == story
-    assert rows[2]["kept"] and rows[2]["cleaned"] == story
+    pages = [f"{prose(seed, 60)}\n{notice}\r" for seed in range(200, 240)]
+    versions = []
+    for _ in range(60):  # one text of eight lines, with one word changed in each version
+        words = [prose(seed, 30).split() for seed in range(300, 308)]
+        draw.choice(words)[draw.randrange(30)] = f"changed{draw.random()}"
+        versions.append("\n".join(map(" ".join, words)))
+    copies = [f"{prose(9, 40)}\nOne text in many copies."] * 50
+    texts = [story, f"{story}\n{notice}", *pages, *versions, *copies]
+    rows = {r["doc_id"]: r["quality"] for r in line_rules.judge_lines(documents(spark, texts)).collect()}
+    assert all(rows[i]["kept"] for i in range(1, len(texts) + 1))
+    assert rows[1]["cleaned"] == rows[2]["cleaned"] == story
+    for number, text in enumerate(texts[2:], 3):
+        assert rows[number]["cleaned"] == text.removesuffix(f"\n{notice}\r")
 
 
 def groups_by_brute_force(prints):
