@@ -33,6 +33,7 @@ _SYMBOLS = r"[#*$%&|<>]"
 _SEPARATORS = r"[|·•»›]"
 _ODD = r"[#*$%&|<>·•»›]"
 _MARKS = r"[.,;:!?…。！？、，]"
+_CLAUSE_ENDS = r"[\n.,;:!?…。！？、，]+"
 # Boilerplate: a line that so many different texts hold, and more than this share of
 # all lines. No more than 1 / MIN_LINE_SHARE lines can reach that share, so the set fits every task.
 MIN_SHARING_TEXTS = 20
@@ -50,23 +51,14 @@ def _characters(text: Column, pattern: str) -> Column:
     return F.length(text) - F.length(F.regexp_replace(text, f"{pattern}+", ""))
 
 
-def _passage_hashes(words: Column) -> Column:
-    """Hash of the eight words from each word on; null where fewer are left."""
+def repeated_words(words: Column) -> Column:
+    """Number of words inside any eight-word passage that the text holds twice or more."""
+    window = REPEAT_WINDOW
 
     def doubled(hashes: Column, reach: int) -> Column:
         # The hash of a passage joins those of its halves; the shift keeps their order.
         return _let(hashes, lambda h: F.transform(h, lambda x, at: x.bitwiseXOR(F.shiftleft(F.get(h, at + reach), reach))))
 
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
-    for reach in (1, 2, 4):
-        hashes = doubled(hashes, reach)
-    return hashes
-
-
-def repeated_words(words: Column) -> Column:
-    """Number of words inside any eight-word passage that the text holds twice or more."""
-    window = REPEAT_WINDOW
-
     def same(a: Column, b: Column) -> Column:
         return F.coalesce(a["h"] == b["h"], F.lit(False))
 
@@ -88,7 +80,10 @@ def repeated_words(words: Column) -> Column:
     def count(found: Column) -> Column:
         return F.when(F.size(F.array_distinct(found)) == F.size(found), F.lit(0)).otherwise(covered(found))
 
-    passages = F.slice(_passage_hashes(words), 1, F.size(words) - window + 1)
+    hashes = F.transform(words, lambda w: F.xxhash64(w))
+    for reach in (1, 2, 4):
+        hashes = doubled(hashes, reach)
+    passages = F.slice(hashes, 1, F.size(words) - window + 1)
     return F.when(F.size(words) <= window, F.lit(0)).otherwise(_let(passages, count))
 
 
@@ -99,22 +94,26 @@ def _line_hash(line: Column) -> Column:
 def shared_lines(documents: DataFrame) -> list[int]:
     """Hashes of the boilerplate lines of ``documents``, at most ``1 / MIN_LINE_SHARE`` of them.
 
-    Copies of a text count once. Texts are versions of each other if they agree
-    in the smallest hash of all their eight-word passages, which an edit here
-    and there seldom changes.
+    Copies of a text count once. Versions of a text mostly agree in the smallest
+    and in the largest hash of all their clauses, as edits here and there seldom
+    change them. Both are compared, since one may be that of the shared line.
     """
     texts = documents.select("text").where(F.btrim("text", F.lit(WHITE)) != "")
     n_lines = texts.agg(F.sum(F.length("text") - F.length(F.replace("text", F.lit("\n"))) + 1)).first()[0] or 0
     if n_lines < MIN_SHARING_TEXTS:
         return []
-    filled = F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(WHITE)) != "")
-    own = F.xxhash64("text")
-    lines = texts.select(
-        own.alias("text"),
-        F.coalesce(F.array_min(_passage_hashes(split_words(F.col("text")))), own).alias("version"),
-        F.explode(F.array_distinct(F.transform(filled, _line_hash))).alias("line"),
+    clauses = F.transform(F.split("text", _CLAUSE_ENDS), lambda clause: F.when(clause != "", F.xxhash64(clause)))
+    held_lines = F.array_distinct(F.transform(F.split("text", "\n"), _line_hash))
+    # Hashed before the lines are set apart, which would repeat the work for each of them.
+    hashed = texts.select(
+        F.xxhash64("text").alias("text"),
+        clauses.alias("clauses"),
+        F.array_remove(held_lines, F.xxhash64(F.lit(""))).alias("lines"),
     )
-    held = lines.groupBy("line").agg(F.countDistinct("text").alias("texts"), F.countDistinct("version").alias("unrelated"))
+    ends = hashed.select("text", F.array_min("clauses").alias("low"), F.array_max("clauses").alias("high"), "lines")
+    lines = ends.select("text", "low", "high", F.explode("lines").alias("line"))
+    unrelated = F.greatest(F.countDistinct("low"), F.countDistinct("high"))
+    held = lines.groupBy("line").agg(F.countDistinct("text").alias("texts"), unrelated.alias("unrelated"))
     many = F.col("unrelated") >= max(MIN_SHARING_TEXTS, n_lines * MIN_LINE_SHARE)
     shared = held.where(many & (F.col("unrelated") >= F.col("texts") * MIN_UNRELATED_SHARE))
     return [row["line"] for row in shared.select("line").collect()]
