@@ -8,10 +8,10 @@ exports minus the allowance. A row that is older than it (or has no
 Spark's built-in watermark judges lateness by the end of the row's window, so
 a late row whose hour is still open would be counted; the rule here is per
 row. The job therefore keeps its watermarks as data: each export has its
-hourly counts, its latest ``scraped_at`` and the watermark used in partitions
-of its own. When an export lands late, the exports after it whose watermark
-changes are counted again, so the result does not depend on the order of
-landing, and a replayed batch changes nothing.
+hourly counts, its latest ``scraped_at`` and the watermark used. When an export
+lands late, the exports after it whose watermark changes are counted again, so
+the result does not depend on the order of landing, and a replayed batch
+changes nothing. All exports of a batch are counted in one pass.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from leadloom.functions.text import na_to_null
+from leadloom.operators.dedup import keep_first
 from leadloom.plans import sql as _sql
 from leadloom.streaming.landed import read_exports, run_per_batch
 
@@ -35,6 +36,7 @@ COUNTS = StructType(
         StructField("window_start", TimestampNTZType()),
         StructField("reactions", LongType()),
         StructField("export_no", LongType()),
+        StructField("batch", LongType()),
     ]
 )
 PROGRESS = StructType(
@@ -42,12 +44,17 @@ PROGRESS = StructType(
         StructField("max_scraped", TimestampNTZType()),
         StructField("watermark", TimestampNTZType()),
         StructField("export_no", LongType()),
+        StructField("batch", LongType()),
     ]
 )
 
 
 class HourlyState:
-    """Per-export hourly counts and progress marks under one folder."""
+    """Hourly counts and progress marks per export under one folder.
+
+    Each batch adds a partition to both tables, the marks last. An export that
+    was counted again is in several batches: the last one with its marks holds.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -63,41 +70,43 @@ class HourlyState:
         return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
 
     def counts(self) -> DataFrame:
-        return self._read("counts", COUNTS)
+        return self._read("counts", COUNTS).join(self.progress().select("export_no", "batch"), ["export_no", "batch"])
 
     def progress(self) -> DataFrame:
-        return self._read("progress", PROGRESS)
+        return keep_first(self._read("progress", PROGRESS), ["export_no"], ["batch"], last=True)
 
     def write(self, name: str, df: DataFrame) -> None:
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("export_no")
+            .partitionBy("batch")
             .parquet(f"{self.root}/{name}")
         )
 
 
 def count_exports(state: HourlyState, landed: DataFrame, exports: list[int]) -> None:
     """Count the given exports of ``landed``, and again those whose watermark they change."""
-    spark = state.spark
-    marks = {int(r["export_no"]): (r["max_scraped"], r["watermark"]) for r in state.progress().collect()}
+    marks = {r["export_no"]: r for r in state.progress().collect()}
+    batch = max((r["batch"] for r in marks.values()), default=0) + 1
     latest = landed.where(F.col("export_no").isin(exports)).groupBy("export_no").agg(F.max("scraped_at").alias("latest"))
-    found = {int(r["export_no"]): r["latest"] for r in latest.collect()}
-    known = {e: m for e, (m, _) in marks.items()} | found
-    newest = None
+    found = {r["export_no"]: r["latest"] for r in latest.collect()}
+    known = {e: r["max_scraped"] for e, r in marks.items()} | found
+    newest, due = None, []
     for export_no in sorted(known):
         watermark = newest - ALLOWED_LATENESS if newest else None
         newest = max(filter(None, (newest, known[export_no])), default=None)
-        if export_no not in found and marks[export_no][1] == watermark:
-            continue
-        rows = landed.where(F.col("export_no") == export_no).where("scraped_at IS NOT NULL")
-        if watermark is not None:
-            # Text to timestamp_ntz: no time zone takes part.
-            rows = rows.where(F.col("scraped_at") >= F.lit(watermark.isoformat(sep=" ")).cast("timestamp_ntz"))
-        hour = F.date_trunc("hour", "scraped_at").cast("timestamp_ntz").alias("window_start")
-        counts = rows.groupBy(na_to_null("postUrl").alias("postUrl"), hour).agg(F.count(F.lit(1)).alias("reactions"))
-        state.write("counts", counts.withColumn("export_no", F.lit(export_no).cast("bigint")))
-        state.write("progress", spark.createDataFrame([(known[export_no], watermark, export_no)], PROGRESS))
+        if export_no in found or marks[export_no]["watermark"] != watermark:
+            due.append((known[export_no], watermark, export_no, batch))
+    if not due:
+        return
+    progress = state.spark.createDataFrame(due, PROGRESS).coalesce(1)
+    rows = landed.where(F.col("export_no").isin([d[2] for d in due])).where("scraped_at IS NOT NULL")
+    rows = rows.join(F.broadcast(progress.select("export_no", "watermark", "batch")), "export_no")
+    rows = rows.where("watermark IS NULL OR scraped_at >= watermark")
+    hour = F.date_trunc("hour", "scraped_at").cast("timestamp_ntz").alias("window_start")
+    counts = rows.groupBy(na_to_null("postUrl").alias("postUrl"), hour, "export_no", "batch")
+    state.write("counts", counts.agg(F.count(F.lit(1)).alias("reactions")))
+    state.write("progress", progress)
 
 
 def stream_hourly(spark: SparkSession, root: str, state_dir: str, checkpoint_dir: str) -> DataFrame:

@@ -20,8 +20,12 @@ from leadloom.sources.schemas import REACTIONS
 
 
 def land_exports(reactions: DataFrame, root: str) -> None:
-    """Add export rows to the landing folder ``root``, then announce their exports as finished."""
-    reactions.write.mode("append").partitionBy("export_no").parquet(f"{root}/exports")
+    """Add export rows to the landing folder ``root``, then announce their exports as finished.
+
+    The rows of an export are brought together first, so it lands as few files
+    however many tasks read it; a large one still is written by several tasks.
+    """
+    reactions.hint("rebalance", "export_no").write.mode("append").partitionBy("export_no").parquet(f"{root}/exports")
     reactions.select(F.col("export_no").cast("bigint")).distinct().coalesce(1).write.mode("append").parquet(f"{root}/finished")
 
 

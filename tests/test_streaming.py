@@ -4,9 +4,10 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from leadloom.plans import ingest
+from leadloom.sources.schemas import REACTIONS
 from leadloom.sources.tables import read_table
 from leadloom.sources.warehouse import Warehouse
-from leadloom.streaming.hourly import stream_hourly
+from leadloom.streaming.hourly import HourlyState, count_exports, final_counts, stream_hourly
 from leadloom.streaming.landed import land_exports, read_exports
 from leadloom.streaming.ingest_stream import load_report, stream_ingest
 
@@ -81,6 +82,32 @@ def test_hourly_stream_drops_rows_older_than_watermark(spark, sf_small, tmp_path
     assert got == want
 
 
+def made_up_exports(spark, n):
+    """``n`` exports, each an hour later than the one before; made up for the tests."""
+    hour = "TIMESTAMP_NTZ'2026-01-01 00:30:00' + make_dt_interval(0, int(id)) AS scraped_at"
+    named = spark.range(n).selectExpr("id + 1 AS export_no", "0L AS row_no", hour, "'p/1' AS postUrl")
+    return spark.createDataFrame([], REACTIONS).unionByName(named, allowMissingColumns=True)
+
+
+def test_many_exports_of_one_batch_are_counted_together(spark, tmp_path):
+    jobs = []
+    for n in (2, 20):
+        root = str(tmp_path / f"landed-{n}")
+        land_exports(made_up_exports(spark, n), root)
+        state = HourlyState(spark, str(tmp_path / f"state-{n}")).create()
+        spark.sparkContext.setJobGroup(f"count-{n}", "counting")
+        count_exports(state, read_exports(spark, root), list(range(1, n + 1)))
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"count-{n}")))
+        assert final_counts(state).count() == n
+    assert jobs[0] == jobs[1] > 0
+
+
+def test_an_export_lands_as_one_file_however_its_rows_were_spread(spark, tmp_path):
+    rows = made_up_exports(spark, 3)
+    land_exports(rows.unionByName(rows).unionByName(rows), str(tmp_path))
+    assert len(list(tmp_path.glob("exports/*/*.parquet"))) == 3
+
+
 def test_an_export_in_two_parts_keeps_all_rows(spark, sf_small, tmp_path):
     reactions = read_table(spark, sf_small, "reactions")
     links = read_table(spark, sf_small, "post_links")
