@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,8 +60,9 @@ CRM_FIXED_PROPERTIES = (
     "post",
 )
 
-# Leads whose attempts are logged together.
+# Leads whose attempts are logged together, at least, and the most steps of a run: each step reads the plan.
 LEADS_PER_STEP = 2_000
+MOST_STEPS = 12
 
 # Properties sent as text of an id; a missing id is sent as ``null_text``.
 STRINGIFIED = ("company_id", "phantombuster_source_user_id")
@@ -165,7 +167,7 @@ def deliver(plan: DataFrame, sender: Sender, parallelism: int = 8, journal: str
     """
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        notes = Journal(journal) if journal else None
+        notes = Journal(f"{journal}/{TaskContext.get().partitionId()}") if journal else None
         for batch in batches:
             rows = []
             for link, body in zip(batch["profileLink"], batch["body"]):
@@ -182,19 +184,23 @@ def deliver(plan: DataFrame, sender: Sender, parallelism: int = 8, journal: str
                         notes.note((link, body), row)
                 rows.append(row)
             yield pd.DataFrame(rows, columns=DELIVERY_LOG.fieldNames()).astype({"status": "Int32"})
+        if notes:
+            notes.close()
 
-    return plan.select("profileLink", "body").repartition(parallelism).mapInPandas(send, DELIVERY_LOG)
+    # By content, so that a task that runs again has the same leads and finds their notes.
+    leads = plan.select("profileLink", "body").repartition(parallelism, "profileLink", "body")
+    return leads.mapInPandas(send, DELIVERY_LOG)
 
 
 def run_delivery(plan: DataFrame, sender: Sender, log_path: str, parallelism: int = 8) -> DataFrame:
     """Deliver the leads of ``plan`` not yet logged as created in ``log_path``, appending the attempts.
 
-    The plan is sent in steps of about :data:`LEADS_PER_STEP` leads, and each
-    step's attempts are in the log before the next one starts. Within a step,
-    each answer is noted in a journal beside the log as soon as it comes. So
-    neither a task that Spark runs again nor a run that was stopped and started
-    again sends a lead that was created. The returned DataFrame reads the log
-    back. One run at a time may use a log; leave speculative execution off.
+    The plan is sent in steps of about :data:`LEADS_PER_STEP` leads, or of a
+    :data:`MOST_STEPS`-th of a longer plan, and each step's attempts are in the
+    log before the next one starts. Within a step, each answer is noted in a
+    journal beside the log as soon as it comes. So neither a task that Spark
+    runs again nor a run that was stopped and started again sends a lead that
+    was created. The returned DataFrame reads the log back. One run at a time may use a log; leave speculative execution off.
     """
     spark, journals = plan.sparkSession, f"{log_path.rstrip('/')}-journal"
     spark.createDataFrame([], DELIVERY_LOG).write.mode("append").parquet(log_path)
@@ -208,7 +214,7 @@ def run_delivery(plan: DataFrame, sender: Sender, log_path: str, parallelism: in
     # The steps must not change while the log grows under them.
     ensure_checkpoint_dir(spark)
     todo = todo.select("profileLink", "body").checkpoint()
-    steps, run = todo.count() // LEADS_PER_STEP + 1, uuid.uuid4().hex
+    steps, run = min(todo.count() // LEADS_PER_STEP + 1, MOST_STEPS), uuid.uuid4().hex
     for step in range(steps):
         part = todo.where(F.pmod(F.xxhash64("profileLink", "body"), F.lit(steps)) == step)
         journal = f"{journals}/{run}-{step}"

@@ -1,8 +1,8 @@
 """A journal of calls that must not be made twice.
 
 A Spark task that fails is run again from its start, and what it returned until
-then is lost. A task that calls another system therefore notes each answer in
-a small file of its own, at once. When the task runs again, it finds the
+then is lost. A task that calls another system therefore notes each answer at
+once, as a line of a file of its own. When the task runs again, it finds the
 answers and makes only the calls that are missing. A call whose answer could
 not be noted, because the machine stopped between the two, is the only one
 that is made again.
@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
+import uuid
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +25,25 @@ TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 class Journal:
-    """Answers noted below ``folder``, one file per call. Open it inside the task."""
+    """Answers noted below ``folder``, one line per call. Open it inside the task.
+
+    Each journal writes one file. Object stores show a file only once it is
+    closed, so there each answer gets a file.
+    """
 
     def __init__(self, folder: str):
         self.store, self.folder = locate(folder)
         self.store.create_dir(self.folder)
         self.known = {f.base_name for f in self.store.get_file_info(fs.FileSelector(self.folder))}
+        self.answers = {}
+        self.file = None
+        for name in self.known:
+            with self.store.open_input_stream(f"{self.folder}/{name}") as file:
+                lines = file.read().split(b"\n")
+            # What follows the last line end is an incomplete note.
+            for line in lines[:-1]:
+                noted = json.loads(line)
+                self.answers[noted.pop("call")] = noted
 
     @staticmethod
     def _name(call: tuple[str | None, ...]) -> str:
@@ -37,23 +51,28 @@ class Journal:
 
     def answer(self, call: tuple[str | None, ...]) -> dict | None:
         """What was noted for ``call``; null if it was not made, or if its note is incomplete."""
-        name = self._name(call)
-        if name not in self.known:
-            return None
-        with self.store.open_input_stream(f"{self.folder}/{name}") as file:
-            text = file.read().decode()
-        if not text.endswith("\n"):
+        noted = self.answers.get(self._name(call)) if self.answers else None
+        if noted is None:
             return None
-        noted = json.loads(text)
-        return noted | {k: dt.datetime.fromisoformat(v) for k, v in noted.items() if k.endswith("_at")}
+        return noted | {k: dt.datetime.fromisoformat(v) for k, v in noted.items() if k.endswith("_at") and v}
 
     def note(self, call: tuple[str | None, ...], answer: dict) -> None:
         """Note the answer to ``call``; fields named ``..._at`` are times."""
         texts = {k: v.isoformat(timespec="microseconds") if isinstance(v, dt.datetime) else v for k, v in answer.items()}
-        name = self._name(call)
-        with self.store.open_output_stream(f"{self.folder}/{name}") as file:
-            file.write((json.dumps(texts) + "\n").encode())
-        self.known.add(name)
+        if self.file is None:
+            name = uuid.uuid4().hex
+            self.file = self.store.open_output_stream(f"{self.folder}/{name}")
+            self.known.add(name)
+        self.file.write((json.dumps({"call": self._name(call)} | texts) + "\n").encode())
+        if isinstance(self.store, fs.LocalFileSystem):
+            self.file.flush()
+        else:
+            self.close()
+
+    def close(self) -> None:
+        if self.file is not None:
+            self.file.close()
+            self.file = None
 
 
 def noted_answers(spark: SparkSession, root: str, schema: StructType) -> DataFrame:

@@ -61,6 +61,24 @@ def test_a_task_that_runs_again_returns_its_first_answers(spark, tmp_path):
     assert set(RecordingSender(calls).calls().values()) == {1}
 
 
+def test_a_long_plan_is_sent_in_a_bounded_number_of_steps(spark, tmp_path, monkeypatch):
+    steps, deliver = [], sync.deliver
+    monkeypatch.setattr(sync, "LEADS_PER_STEP", 1)
+    monkeypatch.setattr(sync, "deliver", lambda *args: steps.append(args) or deliver(*args))
+    log = sync.run_delivery(leads(spark, 30), lambda link, body: (201, None), str(tmp_path / "log"), parallelism=1)
+    assert log.where("ok").select("profileLink").distinct().count() == log.count() == 31
+    assert 1 < len(steps) <= 12
+
+
+def test_the_answers_of_a_task_are_lines_of_one_file(tmp_path):
+    journal = Journal(str(tmp_path))
+    for n in range(5):
+        journal.note((f"u/{n}",), {"status": 200 + n})
+        # Each answer can be read at once, while the task still runs.
+        assert Journal(str(tmp_path)).answer((f"u/{n}",)) == {"status": 200 + n}
+    assert len(list(tmp_path.iterdir())) == 1
+
+
 def test_half_written_notes_do_not_count(tmp_path):
     journal = Journal(str(tmp_path))
     journal.note(("u/1",), {"status": 201})
