@@ -108,6 +108,22 @@ def test_an_export_lands_as_one_file_however_its_rows_were_spread(spark, tmp_pat
     assert len(list(tmp_path.glob("exports/*/*.parquet"))) == 3
 
 
+def test_a_load_becomes_one_file_however_many_tasks_write_it(spark, tmp_path):
+    rows = made_up_exports(spark, 3).drop("row_no", "profileLink")
+    rows = rows.crossJoin(spark.range(50).selectExpr("id AS row_no", "concat('u/', id) AS link_end"))
+    rows = rows.withColumn("profileLink", F.concat("link_end", F.lit("/"), "export_no")).select(*REACTIONS.fieldNames())
+    links = spark.createDataFrame([], "link_ord bigint, link string, post string, id string")
+    warehouse = Warehouse(spark, str(tmp_path)).create()
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        ingest.ingest_exports(rows, links, warehouse, [1, 2, 3])
+    finally:
+        spark.conf.unset(setting)
+    assert {(r[0], r[1]) for r in warehouse.loads("contacts").collect()} == {(1, 50), (2, 50), (3, 50)}
+    assert len(list(tmp_path.glob("contacts/*/load_id=[123]/*.parquet"))) == 3
+
+
 def test_an_export_in_two_parts_keeps_all_rows(spark, sf_small, tmp_path):
     reactions = read_table(spark, sf_small, "reactions")
     links = read_table(spark, sf_small, "post_links")
