@@ -14,7 +14,7 @@ import numpy as np
 WINDOW, OVERLAP, WIDTH = 32, 8, 16
 STEP = WINDOW - OVERLAP
 BATCH, LEARNED_AT_ONCE = 64, 256
-_CAUSAL = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
+_CAUSAL = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)[OVERLAP:]
 
 
 def group_bounds(symbols: int) -> np.ndarray:
@@ -54,15 +54,18 @@ def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 
 def _forward(w: dict[str, np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, ...]:
-    h = np.take(w["embed"], inputs, axis=0) + w["place"]
-    q, k, v = (np.ascontiguousarray(x) for x in np.split((h.reshape(-1, WIDTH) @ w["qkv"]).reshape(-1, WINDOW, 3 * WIDTH), 3, axis=2))
+    """What the last STEP places of each window see; the places before them are only looked at."""
+    h = np.take(w["embed"], inputs, axis=0)
+    h += w["place"]
+    q, k, v = np.split((h.reshape(-1, WIDTH) @ w["qkv"]).reshape(-1, WINDOW, 3 * WIDTH), 3, axis=2)
+    q, k, v = (np.ascontiguousarray(x) for x in (q[:, OVERLAP:], k, v))
     attention = q @ np.ascontiguousarray(k.transpose(0, 2, 1))
     attention *= np.float32(WIDTH**-0.5)
     np.clip(attention, -30, 30, out=attention)
     attention += _CAUSAL
     np.exp(attention, out=attention)
     attention /= (attention @ np.ones(WINDOW, np.float32))[..., None]
-    seen = np.concatenate((h, attention @ v), axis=2)[:, OVERLAP:].reshape(-1, 2 * WIDTH)
+    seen = np.concatenate((h[:, OVERLAP:], attention @ v), axis=2).reshape(-1, 2 * WIDTH)
     return h, q, k, v, attention, seen
 
 
@@ -75,24 +78,35 @@ def _choose(logits: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndar
     return hit - np.log(total), logits, total
 
 
-def _by_group(targets: np.ndarray, bounds: np.ndarray) -> list[tuple[np.ndarray, int, int]]:
-    """Places of the targets of each group that occurs, with the group's first symbol and its end."""
-    order = np.argsort(targets, kind="stable")
-    cuts = np.searchsorted(targets[order], bounds)
-    return [(order[a:b], lo, hi) for a, b, lo, hi in zip(cuts, cuts[1:], bounds, bounds[1:], strict=False) if b > a]
+def _by_group(targets: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple[slice, int, int]]]:
+    """Group of each target; an order that brings groups together; each group's slice of it, first symbol and end.
+
+    Padding comes first in that order, and is in no slice.
+    """
+    number = np.searchsorted(bounds, targets, "right").astype(np.min_scalar_type(len(bounds)))
+    cuts = np.cumsum(np.bincount(number, minlength=len(bounds))).tolist()
+    slices = [(slice(a, b), lo, hi) for a, b, lo, hi in zip(cuts, cuts[1:], bounds, bounds[1:], strict=False) if b > a]
+    return np.maximum(number, 1).astype(np.int64) - 1, np.argsort(number, kind="stable"), slices
+
+
+def _logits(seen: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    logits = seen @ weights
+    logits += bias
+    return logits
 
 
 def log_chances(w: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Natural logarithm of the chance of each target; 0 where the target is padding."""
     wanted, bounds = targets.ravel(), group_bounds(len(w["embed"]))
-    group = np.maximum(np.searchsorted(bounds, wanted, "right") - 1, 0)
+    group, order, slices = _by_group(wanted, bounds)
     out, seen = np.zeros(len(wanted), np.float32), np.zeros((len(wanted), 2 * WIDTH), np.float32)
     for at in range(0, len(inputs), BATCH):
         rows = slice(at * STEP, (at + BATCH) * STEP)
         seen[rows] = _forward(w, inputs[at : at + BATCH])[-1]
-        out[rows] = _choose(seen[rows] @ w["groups"] + w["group_bias"], group[rows])[0]
-    for places, lo, hi in _by_group(wanted, bounds):
-        out[places] += _choose(seen[places] @ w["out"][lo:hi].T + w["bias"][lo:hi], wanted[places] - lo)[0]
+        out[rows] = _choose(_logits(seen[rows], w["groups"], w["group_bias"]), group[rows])[0]
+    for part, lo, hi in slices:
+        places = order[part]
+        out[places] += _choose(_logits(seen[places], w["out"][lo:hi].T, w["bias"][lo:hi]), wanted[places] - lo)[0]
     return np.where(targets > 0, out.reshape(targets.shape), 0)
 
 
@@ -122,31 +136,41 @@ class Trainer:
     def _step(self, inputs: np.ndarray, wanted: np.ndarray) -> None:
         w = self.weights
         h, q, k, v, attention, seen = _forward(w, inputs)
-        group = np.maximum(np.searchsorted(self.bounds, wanted, "right") - 1, 0)
-        _, error, total = _choose(seen @ w["groups"] + w["group_bias"], group)
+        group, order, slices = _by_group(wanted, self.bounds)
+        _, error, total = _choose(_logits(seen, w["groups"], w["group_bias"]), group)
         error /= total[:, None]
         error[np.arange(len(wanted)), group] -= 1
-        error *= (wanted > 0)[:, None]
-        d_out = error @ w["groups"].T
-        for places, lo, hi in _by_group(wanted, self.bounds):
-            context, symbol = seen[places], wanted[places] - lo
-            _, own, total = _choose(context @ w["out"][lo:hi].T + w["bias"][lo:hi], symbol)
+        error[wanted == 0] = 0
+        contexts, symbols, d_own = seen[order], wanted[order], np.zeros_like(seen)
+        for part, lo, hi in slices:
+            context, symbol = contexts[part], symbols[part] - lo
+            _, own, total = _choose(_logits(context, w["out"][lo:hi].T, w["bias"][lo:hi]), symbol)
             own /= total[:, None]
             own[np.arange(len(symbol)), symbol] -= 1
-            d_out[places] += own @ w["out"][lo:hi]
+            np.matmul(own, w["out"][lo:hi], out=d_own[part])
             self._own("out", slice(lo, hi), own.T @ context)
             self._own("bias", slice(lo, hi), own.sum(axis=0))
-        d_seen = np.zeros((len(inputs), WINDOW, 2 * WIDTH), np.float32)
-        d_seen[:, OVERLAP:] = d_out.reshape(len(inputs), STEP, -1)
-        d_h, d_mix = d_seen[..., :WIDTH], d_seen[..., WIDTH:]
-        d_attention = d_mix @ v.transpose(0, 2, 1)
-        d_score = attention * (d_attention - (d_attention * attention).sum(axis=2, keepdims=True)) * np.float32(WIDTH**-0.5)
-        d_qkv = np.concatenate((d_score @ k, d_score.transpose(0, 2, 1) @ q, attention.transpose(0, 2, 1) @ d_mix), axis=2)
+        d_out = error @ w["groups"].T
+        d_out[order] += d_own
+        d_seen = d_out.reshape(len(inputs), STEP, 2 * WIDTH)
+        d_mix = np.ascontiguousarray(d_seen[..., WIDTH:])
+        d_score = d_mix @ v.transpose(0, 2, 1)
+        d_score -= np.einsum("nij,nij->ni", d_score, attention)[..., None]
+        d_score *= attention
+        d_score *= np.float32(WIDTH**-0.5)
+        d_qkv = np.zeros((len(inputs), WINDOW, 3 * WIDTH), np.float32)
+        d_qkv[:, OVERLAP:, :WIDTH] = d_score @ k
+        d_qkv[..., WIDTH : 2 * WIDTH] = d_score.transpose(0, 2, 1) @ q
+        d_qkv[..., 2 * WIDTH :] = attention.transpose(0, 2, 1) @ d_mix
         d_qkv = d_qkv.reshape(-1, 3 * WIDTH)
-        d_h = d_h + (d_qkv @ w["qkv"].T).reshape(h.shape)
+        d_h = (d_qkv @ w["qkv"].T).reshape(h.shape)
+        d_h[:, OVERLAP:] += d_seen[..., :WIDTH]
         shared = {"place": d_h.sum(axis=0), "qkv": h.reshape(-1, WIDTH).T @ d_qkv, "groups": seen.T @ error, "group_bias": error.sum(axis=0)}
-        order = np.argsort(inputs, axis=None, kind="stable")
-        read, first = np.unique(inputs.ravel()[order], return_index=True)
+        # Sorting is several times as fast by narrow numbers.
+        narrow = inputs.ravel().astype(np.min_scalar_type(len(w["embed"])))
+        order = np.argsort(narrow, kind="stable")
+        first = np.flatnonzero(np.diff(narrow[order], prepend=narrow[order[:1]] + 1))
+        read = narrow[order[first]]
         self._own("embed", read, np.add.reduceat(d_h.reshape(-1, WIDTH)[order], first))
         self.steps += 1
         for name, g in shared.items():

@@ -4,8 +4,9 @@ Word counts come from all training documents. The attention model reads the
 subword ids that a public tokenizer gives to every word, and predicts each id
 out of the whole vocabulary from the ids before it.
 
-Tasks train the attention model from common first weights on all of their
-training documents, and their weights are averaged.
+Every text is split into words and subwords once; training and scoring read the
+stored subwords. Tasks train the attention model from common first weights on
+all of their training documents, and their weights are averaged.
 
 Frequent words are those with at least a 2**20th of all words, so there can be
 no more than 2**20 of them, and their table fits every task, with their subword
@@ -108,6 +109,7 @@ class Lexicon:
         self.symbol_of = np.empty(len(used), np.int64)
         self.symbol_of[np.argsort(-used, kind="stable")] = np.arange(1, len(used) + 1)
         self.shares = np.append(0, np.sort(used)[::-1] + SMOOTHING)
+        self.stored_as = np.min_scalar_type(len(used))
         ids, length = _encode(tokenizer, words)
         self.symbols = self.symbol_of[np.append(ids, len(used) - 1)]
         self.length = np.array([0, *length, 1])
@@ -139,7 +141,7 @@ class Lexicon:
 
 
 def train_attention(texts: DataFrame, lexicon: Broadcast) -> dict[str, np.ndarray]:
-    """Weights averaged over tasks, each weighted by the windows that it learned from."""
+    """Weights learned from the column ``symbols``, averaged over tasks, each weighted by its windows."""
     shares = lexicon.value.shares
     first = attention.initial(len(shares), shares)
 
@@ -148,8 +150,8 @@ def train_attention(texts: DataFrame, lexicon: Broadcast) -> dict[str, np.ndarra
         trainer = attention.Trainer(len(known.shares), known.shares)
         for batch in batches:
             held, size = [], 0
-            for number, text in enumerate(batch["text"], 1):
-                held.append(known.read(text)[-1])
+            for number, symbols in enumerate(batch["symbols"], 1):
+                held.append(np.frombuffer(symbols, known.stored_as))
                 size += len(held[-1])
                 if size >= CHUNK or number == len(batch):
                     inputs, targets, _ = attention.windows(held)
@@ -172,7 +174,7 @@ def train_attention(texts: DataFrame, lexicon: Broadcast) -> dict[str, np.ndarra
         means = [(x / seen[block]).astype(np.float32).tobytes() for block, x in sums.items()]
         yield pd.DataFrame({"block": pd.Series(list(sums), dtype="int64"), "change": pd.Series(means, dtype=object)})
 
-    trained = texts.select("text").mapInPandas(train, "block bigint, change binary, seen bigint")
+    trained = texts.select("symbols").mapInPandas(train, "block bigint, change binary, seen bigint")
     mean = trained.repartition("block").mapInPandas(average, "block bigint, change binary").collect()
     if not mean:
         return first
@@ -213,7 +215,7 @@ def score_documents(documents: DataFrame, training: Column, tokenizer_path: str)
 
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
-    texts = documents.where(training).select("doc_id", "text")
+    texts = documents.where(training).select("text")
     counts = word_counts(texts).checkpoint()
     ends = texts.count()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
@@ -224,41 +226,50 @@ def score_documents(documents: DataFrame, training: Column, tokenizer_path: str)
     tokenizer = Tokenizer.from_file(tokenizer_path)
     words = Lexicon(frequent, total, ends, subword_counts(counts, tokenizer), tokenizer)
     lexicon = spark.sparkContext.broadcast(words)
-    weights = spark.sparkContext.broadcast(train_attention(texts, lexicon))
     logs = np.log10((words.counts + SMOOTHING) / norm)
     logs[0] = 0  # rare words get theirs from the join
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = lexicon.value
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.iloc[at : at + 1000]
-                rows, texts, symbols, rare_words, rare_rows = part["row"].to_numpy(), [], [], [], []
-                for row, text in zip(rows, part["text"], strict=True):
+                texts, symbols, rare_words = [], [], []
+                for text in part["text"]:
                     numbers, rare, subwords = known.read(text)
                     texts.append(numbers)
-                    symbols.append(subwords)
-                    rare_words += rare
-                    rare_rows.append(np.full(len(rare), row))
+                    symbols.append(subwords.astype(known.stored_as).tobytes())
+                    rare_words.append(" ".join(rare))
                 yield pd.DataFrame(
                     {
-                        "row": rows,
-                        "word": None,
+                        "row": part["row"].to_numpy(),
                         "doc_id": part["doc_id"].astype("Int64").to_numpy(dtype=object, na_value=None),
+                        "training": part["training"].to_numpy(),
                         "n_tokens": list(map(len, texts)),
                         "known": [int((t > 0).sum()) - (ends == 0) for t in texts],
                         "logs": [logs[t].sum() for t in texts],
-                        "score": _attention_scores(weights.value, symbols),
+                        "rare": rare_words,
+                        "symbols": symbols,
                     }
                 )
-                yield pd.DataFrame(
-                    {"row": np.concatenate(rare_rows), "word": pd.Series(rare_words, dtype=object), "doc_id": None}
-                    | {"n_tokens": 0, "known": 0, "logs": 0.0, "score": 0.0}
-                )
 
-    kind = "row bigint, word string, doc_id bigint, n_tokens bigint, known bigint, logs double, score double"
-    rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint"), "text")
-    joined = skew_join(rows.mapInPandas(score, kind), counts, "word", "left")
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            symbols = [np.frombuffer(x, lexicon.value.stored_as) for x in batch.pop("symbols")]
+            yield batch.assign(score=_attention_scores(weights.value, symbols))
+
+    sums = "row bigint, doc_id bigint, n_tokens bigint, known bigint, logs double"
+    rows = documents.select(
+        F.monotonically_increasing_id().alias("row"),
+        F.col("doc_id").cast("bigint"),
+        F.coalesce(training, F.lit(False)).alias("training"),
+        "text",
+    )
+    split = rows.mapInPandas(read, f"{sums}, training boolean, rare string, symbols binary").checkpoint()
+    weights = spark.sparkContext.broadcast(train_attention(split.where("training"), lexicon))
+    scored = split.select("row", "doc_id", "n_tokens", "known", "logs", "symbols").mapInPandas(score, f"{sums}, score double")
+    rare = split.where("rare <> ''").select("row", F.explode(F.split("rare", " ")).alias("word"))
+    joined = skew_join(scored.unionByName(rare, allowMissingColumns=True), counts, "word", "left")
     smoothed = F.coalesce("n", F.lit(0)) + SMOOTHING
     is_word = F.col("word").isNotNull()
     return (
@@ -266,7 +277,7 @@ def score_documents(documents: DataFrame, training: Column, tokenizer_path: str)
         .agg(
             F.max("doc_id").alias("doc_id"),
             F.sum("n_tokens").alias("n_tokens"),
-            F.sum(F.col("known") + F.col("n").isNotNull().cast("bigint")).alias("n_known"),
+            F.sum(F.coalesce("known", F.col("n").isNotNull().cast("bigint"))).alias("n_known"),
             F.lit(int(total)).cast("bigint").alias("train_tokens"),
             F.sum(F.when(is_word, F.log10(smoothed / norm)).otherwise(F.col("logs"))).alias("base_score"),
             F.sum("score").alias("score"),
