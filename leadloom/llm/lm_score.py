@@ -71,9 +71,16 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 
 def _encode(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Subword ids of all words, one after the other, and how many each word has."""
+    """Subword ids of all words, one after the other, and how many each word has.
+
+    The tokenizer works on bytes and writes a space as \u0120. It never cuts
+    ASCII letters before it looks for subwords, so those words skip that step.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    ids = [e.ids for e in tokenizer.encode_batch_fast([" " + w for w in words], add_special_tokens=False)] if words else []
+    plain, subwords = [w.isascii() and w.isalpha() for w in words], tokenizer.model.tokenize
+    others = [" " + w for w, p in zip(words, plain, strict=True) if not p]
+    rest = iter(tokenizer.encode_batch_fast(others, add_special_tokens=False) if others else [])
+    ids = [[t.id for t in subwords("\u0120" + w)] if p else next(rest).ids for w, p in zip(words, plain, strict=True)]
     return np.array([i for x in ids for i in x], np.int64), np.array(list(map(len, ids)), np.int64)
 
 
@@ -160,7 +167,7 @@ def train_attention(texts: DataFrame, lexicon: Broadcast) -> dict[str, np.ndarra
                     seen, held, size = seen + len(inputs), [], 0
         if seen:
             before = attention.initial(len(known.shares), known.shares)
-            change = np.concatenate([(w - before[k]).ravel() for k, w in trainer.weights.items()])
+            change = np.concatenate([(trainer.weights[k] - before[k]).ravel() for k in attention.LEARNED])
             blocks = [change[at : at + BLOCK].tobytes() for at in range(0, len(change), BLOCK)]
             yield pd.DataFrame({"block": range(len(blocks)), "change": blocks, "seen": seen})
 
@@ -178,8 +185,9 @@ def train_attention(texts: DataFrame, lexicon: Broadcast) -> dict[str, np.ndarra
     mean = trained.repartition("block").mapInPandas(average, "block bigint, change binary").collect()
     if not mean:
         return first
-    flat, weights, at = np.frombuffer(b"".join(r["change"] for r in sorted(mean)), np.float32), {}, 0
-    for name, before in first.items():
+    flat, weights, at = np.frombuffer(b"".join(r["change"] for r in sorted(mean)), np.float32), dict(first), 0
+    for name in attention.LEARNED:
+        before = first[name]
         weights[name] = before + flat[at : at + before.size].reshape(before.shape)
         at += before.size
     return weights
